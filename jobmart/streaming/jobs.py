@@ -1 +1,235 @@
-"""Streaming jobs."""
+"""Continuous loads: landing files are picked up as they arrive and merged per micro-batch.
+
+A landing folder holds one CSV file per feed, zone and delivery day at
+``<landing>/<zone>/<yyyy-mm-dd>/<feed file>``.  Each job reads its feed as a file
+stream with a declared all-text schema (header names are checked), takes the
+delivery day from the file's folder, and merges every micro-batch into its
+table with the same replay used by the daily batch loads, so a micro-batch may
+hold one delivery or several, in date order.
+
+Exactly-once: the stream's checkpoint records which files were read, and every
+batch writes its result under its own batch id before it is recorded in the
+warehouse's commit log.  A batch re-run after a failure overwrites its own output
+and never reads it as prior state, so no row is lost or stored twice.
+
+* Insert-only tables (headcount snapshots, job skills, accepted job industries)
+  append only their new rows, one folder per batch.
+* Overwriting tables (postings, companies and their dimension) publish a new
+  version of the whole table per batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from jobmart import schemas
+from jobmart.operators import merge
+from jobmart.operators.tables import Warehouse
+from jobmart.plans import business as B
+from jobmart.plans import usage as U
+from jobmart.plans.reports import zone_of
+from jobmart.sources.files import CSV_READ, text_schema
+
+# Delivery day folder in a landed file's path.
+DAY_IN_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+
+
+def landing_glob(landing: str, feed: str) -> str:
+    return f"{landing.rstrip('/')}/*/*/{schemas.FEED_FILES[feed]}"
+
+
+def read_feed_stream(spark: SparkSession, landing: str, feed: str,
+                     files_per_batch: int = 1) -> DataFrame:
+    """Stream a feed's landed CSV files as text rows plus ``delivered_on`` from the folder name.
+
+    Files are taken oldest first, ``files_per_batch`` at a time.
+    """
+    cols = schemas.FEED_COLUMNS[feed]
+    opts = dict(CSV_READ, multiLine=feed in schemas.MULTILINE_FEEDS, enforceSchema=False,
+                maxFilesPerTrigger=files_per_batch)
+    opts.pop("mode", None)
+    df = spark.readStream.schema(text_schema(cols)).options(**opts).csv(landing_glob(landing, feed))
+    day = F.regexp_extract(F.col("_metadata.file_path"), DAY_IN_PATH, 1).cast("date")
+    return df.select(*cols, day.alias("delivered_on"))
+
+
+class BatchTable:
+    """A table fed by micro-batches: insert-only (one folder per batch) or whole versions."""
+
+    def __init__(self, wh: Warehouse, layer: str, name: str, schema: T.StructType,
+                 keys: Sequence[str], append_only: bool):
+        self.wh, self.layer, self.name = wh, layer, name
+        self.schema, self.keys, self.append_only = schema, list(keys), append_only
+        self.path = f"{wh.root}/{layer}/{name}/batches"
+
+    def state(self, before_batch: int | None = None) -> DataFrame | None:
+        """Current rows; for an insert-only table, those of batches before ``before_batch``."""
+        if not self.append_only:
+            return self.wh.read(self.layer, self.name)
+        with_batch = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        try:
+            df = self.wh.spark.read.schema(with_batch).parquet(self.path)
+            df.limit(0).collect()
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        if before_batch is not None:
+            df = df.filter(F.col("batch_id") < F.lit(before_batch))
+        return df.drop("batch_id")
+
+    def write(self, batch_id: int, rows: DataFrame, last_delivery=None) -> None:
+        """Store a batch's result: its own folder (insert-only) or a new table version."""
+        if self.append_only:
+            out = f"{self.path}/batch_id={batch_id}"
+            rows.write.mode("overwrite").parquet(out)
+            self.wh._log(self.layer, self.name, f"b{batch_id}", out, last_delivery)
+        else:
+            self.wh.publish(self.layer, self.name, rows, last_delivery)
+
+    def read(self) -> DataFrame | None:
+        return self.state()
+
+
+def _schema_copy(s: T.StructType) -> T.StructType:
+    return T.StructType(list(s.fields))
+
+
+def run_stream(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
+               name: str | None = None) -> None:
+    """Process everything available now in micro-batches, then stop (restartable)."""
+    q = (stream.writeStream.foreachBatch(on_batch)
+         .option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True))
+    if name:
+        q = q.queryName(name)
+    q.start().awaitTermination()
+
+
+def _last_day(batch: DataFrame):
+    return batch.agg(F.max("delivered_on")).first()[0]
+
+
+def insert_only_stream(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str,
+                       feed: str, table: str, load: Callable[[DataFrame, DataFrame | None],
+                                                             DataFrame],
+                       files_per_batch: int = 1) -> DataFrame:
+    """Append each batch's new keys to an insert-only business table; return the table."""
+    schema, keys = schemas.BUSINESS_TABLES[table]
+    tbl = BatchTable(wh, "bv", table, _schema_copy(schema), keys, append_only=True)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        prior = tbl.state(before_batch=batch_id)
+        loaded = load(batch, None)
+        new = loaded if prior is None else merge.insert_new(prior, loaded, keys)
+        tbl.write(batch_id, new, _last_day(batch))
+
+    run_stream(read_feed_stream(spark, landing, feed, files_per_batch), on_batch, checkpoint)
+    return tbl.read()
+
+
+def stream_employee_counts(spark, wh, landing, checkpoint, files_per_batch=1):
+    return insert_only_stream(spark, wh, landing, checkpoint, "headcount_feed",
+                              "employee_counts", B.load_employee_counts, files_per_batch)
+
+
+def stream_job_skills(spark, wh, landing, checkpoint, files_per_batch=1):
+    return insert_only_stream(spark, wh, landing, checkpoint, "job_skill_feed", "job_skills",
+                              B.load_job_skills, files_per_batch)
+
+
+def stream_job_industry_validation(spark, wh, landing, checkpoint, industry_lookup: DataFrame,
+                                   quarantine: str, files_per_batch=1) -> DataFrame:
+    """Route unknown industry ids to ``quarantine`` and append new accepted pairs."""
+    schema, keys = schemas.BUSINESS_TABLES["job_industries"]
+    tbl = BatchTable(wh, "bv", "job_industries", _schema_copy(schema), keys, append_only=True)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        accepted, rejects = B.load_job_industries(batch, industry_lookup)
+        rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        prior = tbl.state(before_batch=batch_id)
+        new = accepted if prior is None else merge.insert_new(prior, accepted, keys)
+        tbl.write(batch_id, new, _last_day(batch))
+
+    run_stream(read_feed_stream(spark, landing, "job_industry_feed", files_per_batch), on_batch,
+               checkpoint)
+    return tbl.read()
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    return spark.read.parquet(quarantine).drop("batch_id")
+
+
+def stream_job_postings_upsert(spark, wh, landing, checkpoint, files_per_batch=1):
+    """Merge each batch of posting files into the business postings table."""
+    tbl = BatchTable(wh, "bv", "job_postings", schemas.BV_JOB_POSTINGS, ["job_id", "work_type"],
+                     append_only=False)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        tbl.write(batch_id, B.load_job_postings(batch, tbl.state()), _last_day(batch))
+
+    run_stream(read_feed_stream(spark, landing, "posting_feed", files_per_batch), on_batch,
+               checkpoint)
+    return tbl.read()
+
+
+def stream_company_dimension(spark, wh, landing, checkpoint, files_per_batch=1):
+    """Per batch: merge company files into the business table, then upsert the dimension."""
+    bv = BatchTable(wh, "bv", "companies", schemas.BV_COMPANIES, ["company_id"], False)
+    uv = BatchTable(wh, "uv", "DimCompanies", schemas.UV_DIM_COMPANIES, ["company_id"], False)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        day = _last_day(batch)
+        bv.write(batch_id, B.load_companies(batch, bv.state()), day)
+        uv.write(batch_id, U.dim_companies(bv.read(), uv.state()), day)
+
+    run_stream(read_feed_stream(spark, landing, "company_feed", files_per_batch), on_batch,
+               checkpoint)
+    return uv.read()
+
+
+# ------------------------------------------------------------------ arrival gate
+
+LISTING_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("modification_time", T.TimestampType()),
+    T.StructField("length", T.LongType())])
+
+
+def stream_arrival_gate(spark: SparkSession, wh: Warehouse, listing_folder: str,
+                        checkpoint: str, expected: int = 9, files_per_batch: int = 1,
+                        lateness: str = "1 day") -> DataFrame:
+    """Count fresh files per zone and UTC day from a stream of file-listing records.
+
+    ``listing_folder`` receives JSON records (path, modification_time, length) as
+    files land.  Counts are kept per zone and one-day event-time window; a file
+    up to ``lateness`` late still counts for its own day, after which the day's
+    state is dropped.  Each batch's updated counts are upserted into the result.
+    """
+    stream = (spark.readStream.schema(LISTING_SCHEMA)
+              .option("maxFilesPerTrigger", files_per_batch).json(listing_folder))
+    base = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
+    fresh = (stream.filter(~(base.startswith("_") | base.startswith(".")))
+             .withWatermark("modification_time", lateness)
+             .groupBy(zone_of("path").alias("zone"), F.window("modification_time", "1 day"))
+             .agg(F.count(F.lit(1)).alias("fresh_files")))
+    out = BatchTable(wh, "uv", "arrival_gate", T.StructType([
+        T.StructField("zone", T.StringType()), T.StructField("run_date", T.DateType()),
+        T.StructField("fresh_files", T.LongType())]), ["zone", "run_date"], False)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        upd = batch.select("zone", F.to_date(F.col("window.start")).alias("run_date"),
+                           "fresh_files")
+        prior = out.state()
+        out.write(batch_id, upd if prior is None else merge.upsert(prior, upd, out.keys))
+
+    q = (fresh.writeStream.outputMode("update").foreachBatch(on_batch)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    res = out.read()
+    return res.select("zone", "run_date", "fresh_files",
+                      F.when(F.col("fresh_files") == expected, "OK").otherwise("Terminate")
+                      .alias("verdict"))
