@@ -61,6 +61,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.databases = {"bv": f"bv{suffix}", "uv": f"uv{suffix}", "ref": f"ref{suffix}"}
         self._seq = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
+        self._current: dict[tuple[str, str], tuple[str, dt.date | None]] | None = None
 
     # ----------------------------------------------------------- naming
 
@@ -101,6 +102,8 @@ class Warehouse:
         rec = self.spark.createDataFrame([(layer, table, version, path, day, self._seq)],
                                          COMMIT_SCHEMA)
         rec.coalesce(1).write.mode("append").json(f"{self.root}/{COMMIT_LOG}")
+        if self._current is not None:
+            self._current[(layer, table)] = (path, day)
 
     # ------------------------------------------------------------- read
 
@@ -113,14 +116,21 @@ class Warehouse:
             "version", "path", "last_delivery")])
 
     def current_paths(self) -> dict[tuple[str, str], tuple[str, dt.date | None]]:
-        """(layer, table) -> (path, last delivery) from the commit log (one row per table)."""
-        try:
-            rows = self.commits().collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return {}
-            raise
-        return {(r["layer"], r["table"]): (r["path"], r["last_delivery"]) for r in rows}
+        """(layer, table) -> (path, last delivery) from the commit log (one row per table).
+
+        The log is read once per warehouse object and then kept up to date by its
+        own commits; a warehouse has a single writer.
+        """
+        if self._current is None:
+            try:
+                rows = self.commits().collect()
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                rows = []
+            self._current = {(r["layer"], r["table"]): (r["path"], r["last_delivery"])
+                             for r in rows}
+        return dict(self._current)
 
     def read(self, layer: str, table: str) -> DataFrame | None:
         """Current state of a table read from its version folder, or None if never published."""
