@@ -122,9 +122,11 @@ def fact_employee_growth_literal(employee_counts: DataFrame,
 
     Maxima are those of the company's snapshots delivered up to the refresh.
     The refresh dates (one per delivery day) are broadcast after a size check.
+    Everything is an equi-join or an aggregate; no pairs of snapshots are formed.
     """
     ec = employee_counts
     days = ec.select(F.col("ingest_date").alias("refresh_date")).distinct()
+    last_day = days.agg(F.max("refresh_date")).scalar()
     days = bounded_broadcast(days, max_dates)
     first_with_followers = (ec.filter(F.col("follower_count").isNotNull())
                             .groupBy("follower_count")
@@ -133,8 +135,11 @@ def fact_employee_growth_literal(employee_counts: DataFrame,
             .filter(F.col("follower_count").isNull() | (F.col("ingest_date") == F.col("_first_day")))
             .filter(F.col("follower_count").isNotNull() | F.col("employee_count").isNotNull())
             .withColumn("refresh_date", F.col("ingest_date")))
+    # Snapshots without both counts come back at every later refresh: one row per
+    # calendar day from their delivery on, kept where a delivery (refresh) happened.
     repeated = (ec.filter(F.col("follower_count").isNull() & F.col("employee_count").isNull())
-                .join(days, F.col("refresh_date") >= F.col("ingest_date"), "inner"))
+                .withColumn("refresh_date", F.explode(F.sequence(F.col("ingest_date"), last_day)))
+                .join(days, "refresh_date", "left_semi"))
     inserted = once.select(ec.columns + ["refresh_date"]).unionByName(
         repeated.select(ec.columns + ["refresh_date"]))
     # Running maxima per company as of each refresh: per (company, day) maxima,

@@ -209,3 +209,33 @@ def load_job_industries(feed: pd.DataFrame, lookup_ids: set):
             else:
                 state.setdefault((job, ind), day)
     return {k + (d,) for k, d in state.items()}, rejects
+
+
+def fact_literal(business: set):
+    """Fold the compatibility-mode headcount fact, refreshing after every delivery day.
+
+    ``business`` holds load_employee_counts rows: (company_id, employee_count,
+    follower_count, time_recorded, date_time_recorded, date_recorded, ingest_date).
+    """
+    facts = []
+    for day in sorted({r[6] for r in business}):
+        visible = [r for r in business if r[6] <= day]
+        maxima = defaultdict(lambda: [None, None])
+        for r in visible:
+            m = maxima[r[0]]
+            if r[1] is not None and (m[0] is None or r[1] > m[0]):
+                m[0] = r[1]
+            if r[2] is not None and (m[1] is None or r[2] > m[1]):
+                m[1] = r[2]
+        stored_keys = {(f[3], f[0], f[1]) for f in facts if f[1] is not None}
+        stored_fol = {f[2] for f in facts if f[2] is not None}
+        new = []
+        for r in visible:
+            if r[1] is not None and (r[3], r[0], r[1]) in stored_keys:
+                continue
+            if r[2] is not None and r[2] in stored_fol:
+                continue
+            m = maxima[r[0]]
+            new.append((r[0], r[1], r[2], r[3], r[4], r[5], m[0], m[1], r[6]))
+        facts.extend(new)
+    return facts
