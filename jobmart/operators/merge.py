@@ -257,7 +257,7 @@ def insert_unless_any(target: DataFrame, source: DataFrame,
     out = source
     for ks in key_sets:
         out = out.join(target.select(*ks).distinct(), list(ks), "left_anti")
-    return out
+    return out.select(*source.columns)
 
 
 def change_points(source: DataFrame, keys: Sequence[str], tracked: Sequence[str], *,
