@@ -4,8 +4,9 @@ A layer table is an external Parquet table.  Publishing never rewrites files a
 reader may be scanning: the next state is written to a fresh version folder and
 the catalog entry is then pointed at it (one metadata switch), so readers see
 either the old or the new state.  Every publish also appends one small record to
-the warehouse's commit log: the table, its version folder and the last delivery
-it contains.  The log is the durable pointer a new session or a restarted job
+the warehouse's commit log (one small JSON folder per commit, so concurrent
+writers never share an output folder): the table, its version folder and the
+last delivery it contains.  The log is the durable pointer a new session or a restarted job
 uses to find current versions and to resume where it stopped.
 """
 
@@ -13,21 +14,33 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import threading
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_LOG = "_commits"
 COMMIT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()), T.StructField("table", T.StringType()),
-    T.StructField("version", T.StringType()), T.StructField("path", T.StringType()),
+    T.StructField("version", T.StringType()), T.StructField("kind", T.StringType()),
+    T.StructField("location", T.StringType()), T.StructField("path", T.StringType()),
     T.StructField("last_delivery", T.DateType()), T.StructField("seq", T.LongType()),
 ])
 
 
+@dataclass(frozen=True)
+class TableState:
+    """A table as committed: its registered folder, the data folders in it, its last delivery."""
+    location: str
+    paths: tuple[str, ...]
+    last_delivery: dt.date | None
+    seq: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for job state: the session's checkpoint directory.
 
@@ -61,7 +74,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.databases = {"bv": f"bv{suffix}", "uv": f"uv{suffix}", "ref": f"ref{suffix}"}
         self._seq = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
-        self._current: dict[tuple[str, str], tuple[str, dt.date | None]] | None = None
+        self._log_rows: list | None = None
+        self._databases_ready = False
+        self._lock = threading.RLock()
 
     # ----------------------------------------------------------- naming
 
@@ -69,73 +84,136 @@ class Warehouse:
         return f"{self.databases[layer]}.{table}"
 
     def create_databases(self) -> None:
+        if self._databases_ready:
+            return
         for layer, db in self.databases.items():
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/{layer}'")
+        self._databases_ready = True
 
     # ---------------------------------------------------------- publish
 
+    def _next_seq(self) -> int:
+        with self._lock:
+            self._seq += 1
+            return self._seq
+
+    def _version(self) -> str:
+        return f"v{self._next_seq()}-{uuid.uuid4().hex[:8]}"
+
     def publish(self, layer: str, table: str, df: DataFrame,
-                last_delivery: dt.date | str | None = None) -> str:
-        """Write ``df`` as the table's next version and switch the table to it."""
-        self._seq += 1
-        version = f"v{self._seq}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{layer}/{table}/{version}"
-        df.write.mode("errorifexists").parquet(path)
-        self.register(layer, table, df.schema, path)
-        self._log(layer, table, version, path, last_delivery)
+                last_delivery: dt.date | str | None = None, replace_schema: bool = False,
+                name: str | None = None) -> str:
+        """Write ``df`` as the table's next full version and switch the table to it.
+
+        ``name`` fixes the version's folder name, so a retried publish overwrites its
+        own unfinished attempt; otherwise every version gets a new folder.
+        """
+        version = name or self._version()
+        location = f"{self.root}/{layer}/{table}/{version}"
+        path = f"{location}/base"
+        df.write.mode("overwrite" if name else "errorifexists").parquet(path)
+        self.register(layer, table, df.schema, location, replace_schema)
+        self._log(layer, table, version, "full", location, path, last_delivery)
+        return path
+
+    def append(self, layer: str, table: str, df: DataFrame,
+               last_delivery: dt.date | str | None = None, name: str | None = None) -> str:
+        """Add ``df``'s rows to the table as one more folder of its current version.
+
+        Only the new rows are written.  The folder counts as part of the table once
+        its commit is logged, so a failed append is invisible and is simply redone;
+        ``name`` makes a retried append overwrite its own earlier attempt.
+        """
+        cur = self.state().get((layer, table))
+        if cur is None:
+            return self.publish(layer, table, df, last_delivery)
+        version = name or self._version()
+        path = f"{cur.location}/append-{version}"
+        df.write.mode("overwrite").parquet(path)
+        self.spark.catalog.refreshTable(self.name(layer, table))
+        self._log(layer, table, version, "append", cur.location, path, last_delivery)
         return path
 
-    def register(self, layer: str, table: str, schema: T.StructType, path: str,
+    def register(self, layer: str, table: str, schema: T.StructType, location: str,
                  replace_schema: bool = False) -> None:
-        """Point the catalog table at ``path``, creating it (and its database) if absent."""
+        """Point the catalog table at ``location``, creating it (and its database) if absent.
+
+        The table reads its folder recursively, base and appended folders alike.
+        """
         self.create_databases()
         name = self.name(layer, table)
         if self.spark.catalog.tableExists(name) and not replace_schema:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({ddl(schema)}) USING parquet LOCATION '{path}'")
+            self.spark.sql(f"CREATE TABLE {name} ({ddl(schema)}) USING parquet "
+                           f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'")
         self.spark.catalog.refreshTable(name)
 
-    def _log(self, layer, table, version, path, last_delivery) -> None:
+    def _log(self, layer, table, version, kind, location, path, last_delivery) -> None:
         day = (dt.date.fromisoformat(str(last_delivery)) if last_delivery is not None else None)
-        rec = self.spark.createDataFrame([(layer, table, version, path, day, self._seq)],
-                                         COMMIT_SCHEMA)
-        rec.coalesce(1).write.mode("append").json(f"{self.root}/{COMMIT_LOG}")
-        if self._current is not None:
-            self._current[(layer, table)] = (path, day)
+        row = Row(layer=layer, table=table, version=version, kind=kind, location=location,
+                  path=path, last_delivery=day, seq=self._next_seq())
+        rec = self.spark.createDataFrame([tuple(row)], COMMIT_SCHEMA)
+        rec.coalesce(1).write.mode("errorifexists").json(
+            f"{self.root}/{COMMIT_LOG}/{row['seq']:020d}-{uuid.uuid4().hex[:8]}")
+        with self._lock:
+            if self._log_rows is not None:
+                self._log_rows.append(row)
 
     # ------------------------------------------------------------- read
 
-    def commits(self) -> DataFrame:
-        """Latest commit per table: layer, table, version, path, last_delivery."""
-        log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/{COMMIT_LOG}")
-        latest = log.groupBy("layer", "table").agg(
-            F.max(F.struct("seq", "version", "path", "last_delivery")).alias("_c"))
-        return latest.select("layer", "table", *[F.col("_c")[c].alias(c) for c in (
-            "version", "path", "last_delivery")])
+    def log(self) -> list:
+        """All commit records, oldest first (read once, then kept up to date in memory).
 
-    def current_paths(self) -> dict[tuple[str, str], tuple[str, dt.date | None]]:
-        """(layer, table) -> (path, last delivery) from the commit log (one row per table).
-
-        The log is read once per warehouse object and then kept up to date by its
-        own commits; a warehouse has a single writer.
+        One small record per table write; a warehouse has a single writer.
         """
-        if self._current is None:
+        with self._lock:
+            return self._read_log()
+
+    def _read_log(self) -> list:
+        if self._log_rows is None:
             try:
-                rows = self.commits().collect()
+                rows = (self.spark.read.schema(COMMIT_SCHEMA)
+                        .json(f"{self.root}/{COMMIT_LOG}/*").orderBy("seq").collect())
             except Exception as err:
                 if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                     raise
                 rows = []
-            self._current = {(r["layer"], r["table"]): (r["path"], r["last_delivery"])
-                             for r in rows}
-        return dict(self._current)
-
-    def read(self, layer: str, table: str) -> DataFrame | None:
-        """Current state of a table read from its version folder, or None if never published."""
-        cur = self.current_paths().get((layer, table))
-        return None if cur is None else self.spark.read.parquet(cur[0])
+            self._log_rows = list(rows)
+        return list(self._log_rows)
+
+    def state(self, upto_seq: int | None = None) -> dict[tuple[str, str], TableState]:
+        """(layer, table) -> committed state, from the commit log (up to a commit number)."""
+        out: dict[tuple[str, str], TableState] = {}
+        for r in self.log():
+            if upto_seq is not None and r["seq"] > upto_seq:
+                break
+            key = (r["layer"], r["table"])
+            prev = out.get(key)
+            paths = (r["path"],) if r["kind"] == "full" or prev is None else prev.paths + (r["path"],)
+            out[key] = TableState(r["location"], paths, r["last_delivery"], r["seq"])
+        return out
+
+    def current_paths(self) -> dict[tuple[str, str], tuple[tuple[str, ...], dt.date | None]]:
+        """(layer, table) -> (data folders, last delivery) of every committed table."""
+        return {k: (v.paths, v.last_delivery) for k, v in self.state().items()}
+
+    def read(self, layer: str, table: str, state: TableState | None = None) -> DataFrame | None:
+        """Current rows of a table from its committed folders, or None if never published."""
+        st = state or self.state().get((layer, table))
+        return None if st is None else self.spark.read.parquet(*st.paths)
+
+    def read_before(self, layer: str, table: str, day: dt.date) -> DataFrame | None:
+        """The table as of its last commit holding only deliveries before ``day``."""
+        best = None
+        for r in self.log():
+            if (r["layer"], r["table"]) == (layer, table) and r["last_delivery"] is not None \
+                    and r["last_delivery"] < day:
+                best = r["seq"]
+        if best is None:
+            return None
+        return self.read(layer, table, self.state(upto_seq=best).get((layer, table)))
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
@@ -150,12 +228,13 @@ class Warehouse:
         survives the drop because the tables are external.
         """
         self.create_databases()
-        current = self.current_paths()
+        current = self.state()
         out = []
         for table, (layer, schema) in tables.items():
-            path = current.get((layer, table), (f"{self.root}/{layer}/{table}/empty", None))[0]
-            self.register(layer, table, schema, path, replace_schema=True)
-            out.append((self.databases[layer], table, path, ddl(schema)))
+            st = current.get((layer, table))
+            location = st.location if st else f"{self.root}/{layer}/{table}/empty"
+            self.register(layer, table, schema, location, replace_schema=True)
+            out.append((self.databases[layer], table, location, ddl(schema)))
         return self.spark.createDataFrame(
             out, "database string, table_name string, location string, columns string")
 
@@ -167,24 +246,17 @@ class Warehouse:
 
     def clear(self, layer: str, table: str, schema: T.StructType) -> str:
         """Delete every row, keeping the schema and registration (publishes an empty version)."""
-        empty = self.spark.createDataFrame([], schema)
-        return self.publish(layer, table, empty, None)
+        return self.publish(layer, table, self.spark.createDataFrame([], schema), None)
 
     def widen(self, layer: str, table: str, columns: dict[str, str]) -> str:
         """Change stored column types to wider ones: rewrite, re-register, refresh metadata."""
-        df = self.read(layer, table)
-        if df is None:
+        cur = self.state().get((layer, table))
+        if cur is None:
             raise ValueError(f"{layer}.{table} has never been published")
-        cur = self.current_paths()[(layer, table)]
+        df = self.read(layer, table, cur)
         widened = df.select(*[F.col(c).cast(columns[c]).alias(c) if c in columns else F.col(c)
                               for c in df.columns])
-        self._seq += 1
-        version = f"v{self._seq}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{layer}/{table}/{version}"
-        widened.write.mode("errorifexists").parquet(path)
-        self.register(layer, table, widened.schema, path, replace_schema=True)
-        self._log(layer, table, version, path, cur[1])
-        return path
+        return self.publish(layer, table, widened, cur.last_delivery, replace_schema=True)
 
 
 def same_rows(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -469,11 +469,10 @@ def refresh_business_layer(spark, folder, zone: str | None = None, run_date: str
 
 
 def refresh_usage_layer(spark, folder):
-    """Load the business layer, then refresh the usage layer twice (the second run is a no-op)."""
+    """Load the business layer up to the last day, then refresh the usage layer from it."""
     wh = new_warehouse(spark)
     bl, ul = _layers(spark, folder, wh)
     bl.run(LAST_DAY)
-    ul.run()
     return ul.run()
 
 
@@ -526,7 +525,6 @@ def backfill_late_delivery(spark, folder, late_day: str = "2024-03-05"):
     bl.run(LAST_DAY, tables=order)
     bl.feeds = all_feeds
     bl.backfill(late_day, LAST_DAY, tables=order)
-    cur = wh.current_paths()
     return LY.row_counts(spark, {
-        t: same_rows(spark.read.parquet(cur[("bv", t)][0]), LY.SIMPLE_LOADS[t](all_feeds[f]))
+        t: same_rows(wh.read("bv", t), LY.SIMPLE_LOADS[t](all_feeds[f]))
         for t, f in tables.items()}).withColumnRenamed("row_count", "mismatched_rows")

@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart import schemas
-from jobmart.operators.tables import COMMIT_LOG, COMMIT_SCHEMA, Warehouse, same_rows
+from jobmart.operators import merge
+from jobmart.operators.tables import Warehouse, same_rows
 from jobmart.plans import business as B
 from jobmart.plans import usage as U
 from jobmart.plans.reports import arrival_gate
@@ -45,6 +47,17 @@ SIMPLE_LOADS: dict[str, Callable[[DataFrame, DataFrame | None], DataFrame]] = {
 }
 
 
+# Insert-only tables: a daily load appends just its new keys instead of rewriting the table.
+INSERT_ONLY = {"company_industries", "company_specialities", "employee_counts",
+               "job_industries", "job_skills"}
+
+
+def in_parallel(fn: Callable[[str], object], names: list[str], workers: int = 9) -> list:
+    """Run independent table jobs as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=min(workers, max(1, len(names)))) as pool:
+        return list(pool.map(fn, names))
+
+
 class StopRequested(RuntimeError):
     """Raised when a run is told to stop after a number of table writes."""
 
@@ -98,33 +111,52 @@ class BusinessLayer:
         the run after that many table writes, as an outage would.
         """
         day = dt.date.fromisoformat(str(run_date))
-        current = self.wh.current_paths()
-        writes = 0
-        for table in tables or BUSINESS_ORDER:
-            path, last = current.get((BV, table), (None, None))
+        current = self.wh.state()
+
+        def apply(table: str) -> bool:
+            st = current.get((BV, table))
+            last = st.last_delivery if st else None
             feed = self.feeds[schemas.TABLE_FEED[table]]
             todo = feed.filter(F.col("delivered_on") <= F.lit(day))
             if since is not None:
                 todo = todo.filter(F.col("delivered_on") >= F.lit(since).cast("date"))
             elif last is not None and not reapply:
                 if last >= day:
-                    continue
+                    return False
                 todo = todo.filter(F.col("delivered_on") > F.lit(last))
-            target = self.wh.spark.read.parquet(path) if path else None
-            nxt, rejects = self.load_table(table, todo, target)
-            if rejects is not None and self.rejects_path:
-                write_csv(rejects, f"{self.rejects_path}/run_date={day.isoformat()}")
-            self.wh.publish(BV, table, nxt, last_delivery=max(day, last) if last else day)
-            writes += 1
-            if stop_after_writes is not None and writes >= stop_after_writes:
-                raise StopRequested(f"stopped after {writes} table writes")
+            target = self.wh.read(BV, table, st) if st else None
+            done = max(day, last) if last else day
+            if table in INSERT_ONLY and target is not None and since is None:
+                loaded, rejects = self.load_table(table, todo, None)
+                keys = schemas.BUSINESS_TABLES[table][1]
+                self._write_rejects(rejects, f"run_date={day.isoformat()}")
+                self.wh.append(BV, table, merge.insert_new(target.select(*keys), loaded, keys),
+                               last_delivery=done)
+            else:
+                nxt, rejects = self.load_table(table, todo, target)
+                self._write_rejects(rejects, f"run_date={day.isoformat()}")
+                self.wh.publish(BV, table, nxt, last_delivery=done)
+            return True
+
+        order = tables or BUSINESS_ORDER
+        if stop_after_writes is None:
+            in_parallel(apply, order)
+        else:
+            writes = 0
+            for table in order:
+                writes += apply(table)
+                if writes >= stop_after_writes:
+                    raise StopRequested(f"stopped after {writes} table writes")
         return self.counts()
 
+    def _write_rejects(self, rejects: DataFrame | None, folder: str) -> None:
+        if rejects is not None and self.rejects_path:
+            write_csv(rejects, f"{self.rejects_path}/{folder}")
+
     def counts(self) -> DataFrame:
-        cur = self.wh.current_paths()
+        cur = self.wh.state()
         return row_counts(self.wh.spark, {
-            t: self.wh.spark.read.parquet(cur[(BV, t)][0]) for t in BUSINESS_ORDER
-            if (BV, t) in cur})
+            t: self.wh.read(BV, t, cur[(BV, t)]) for t in BUSINESS_ORDER if (BV, t) in cur})
 
     def backfill(self, late_day: str, run_date: str, tables: list[str] | None = None
                  ) -> DataFrame:
@@ -136,25 +168,15 @@ class BusinessLayer:
         late = dt.date.fromisoformat(str(late_day))
         day = dt.date.fromisoformat(str(run_date))
         for table in tables or BUSINESS_ORDER:
-            base = self.version_before(BV, table, late)
+            base = self.wh.read_before(BV, table, late)
             feed = self.feeds[schemas.TABLE_FEED[table]]
             todo = feed.filter((F.col("delivered_on") >= F.lit(late))
                                & (F.col("delivered_on") <= F.lit(day)))
-            target = self.wh.spark.read.parquet(base) if base else None
-            nxt, rejects = self.load_table(table, todo, target)
-            if rejects is not None and self.rejects_path:
-                write_csv(rejects, f"{self.rejects_path}/backfill={late.isoformat()}")
+            nxt, rejects = self.load_table(table, todo, base)
+            self._write_rejects(rejects, f"backfill={late.isoformat()}")
             self.wh.publish(BV, table, nxt, last_delivery=day)
         return self.counts()
 
-    def version_before(self, layer: str, table: str, day: dt.date) -> str | None:
-        """Path of the latest committed version whose last delivery is before ``day``."""
-        log = self.wh.spark.read.schema(COMMIT_SCHEMA).json(f"{self.wh.root}/{COMMIT_LOG}")
-        row = (log.filter((F.col("layer") == layer) & (F.col("table") == table)
-                          & (F.col("last_delivery") < F.lit(day)))
-               .agg(F.max_by("path", F.struct("last_delivery", "seq")).alias("p")).first())
-        return row["p"] if row else None
-
 
 class UsageLayer:
     """Refreshes the usage tables and views of ``warehouse`` from its business tables."""
@@ -165,10 +187,9 @@ class UsageLayer:
         self.skill_lookup = skill_lookup
 
     def run(self) -> DataFrame:
-        spark = self.wh.spark
-        cur = self.wh.current_paths()
-        bv = {t: spark.read.parquet(cur[(BV, t)][0]) for t in BUSINESS_ORDER if (BV, t) in cur}
-        uv = lambda t: spark.read.parquet(cur[(UV, t)][0]) if (UV, t) in cur else None
+        cur = self.wh.state()
+        bv = {t: self.wh.read(BV, t, cur[(BV, t)]) for t in BUSINESS_ORDER if (BV, t) in cur}
+        uv = lambda t: self.wh.read(UV, t, cur[(UV, t)]) if (UV, t) in cur else None
         builds = {
             "DimCompanies": lambda: U.dim_companies(bv["companies"], uv("DimCompanies")),
             "DimCompanyIndustries": lambda: U.dim_company_industries(
@@ -183,18 +204,16 @@ class UsageLayer:
             "DimJobSkills": lambda: U.dim_job_skills(
                 bv["job_skills"], self.skill_lookup, uv("DimJobSkills")),
         }
-        for table in USAGE_ORDER:
-            self.wh.publish(UV, table, builds[table]())
+        in_parallel(lambda t: self.wh.publish(UV, t, builds[t]()), USAGE_ORDER)
         for view, source in schemas.USAGE_VIEWS.items():
             if (BV, source) in cur:
-                self.wh.register(BV, source, bv[source].schema, cur[(BV, source)][0])
+                self.wh.register(BV, source, bv[source].schema, cur[(BV, source)].location)
             self.wh.create_view(UV, view, BV, source)
         return self.counts()
 
     def counts(self) -> DataFrame:
-        cur = self.wh.current_paths()
-        tables = {t: self.wh.spark.read.parquet(cur[(UV, t)][0]) for t in USAGE_ORDER
-                  if (UV, t) in cur}
+        cur = self.wh.state()
+        tables = {t: self.wh.read(UV, t, cur[(UV, t)]) for t in USAGE_ORDER if (UV, t) in cur}
         for view in schemas.USAGE_VIEWS:
             tables[view] = self.wh.table(UV, view)
         return row_counts(self.wh.spark, tables)
@@ -202,9 +221,8 @@ class UsageLayer:
 
 def snapshot(wh: Warehouse) -> dict[str, DataFrame]:
     """Current business and usage tables, read from their version folders."""
-    spark = wh.spark
-    return {table: spark.read.parquet(path) for (layer, table), (path, _) in
-            wh.current_paths().items() if layer in (BV, UV)}
+    return {table: wh.read(layer, table, st) for (layer, table), st in wh.state().items()
+            if layer in (BV, UV)}
 
 
 def changed_rows(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:

@@ -58,38 +58,35 @@ def read_feed_stream(spark: SparkSession, landing: str, feed: str,
 
 
 class BatchTable:
-    """A table fed by micro-batches: insert-only (one folder per batch) or whole versions."""
+    """A warehouse table fed by micro-batches, each written once under its batch id.
+
+    Insert-only tables append the batch's new rows as one folder; others publish a
+    new version of the whole table.  A batch whose commit is already in the log
+    (a re-run after a restart) is skipped.
+    """
 
     def __init__(self, wh: Warehouse, layer: str, name: str, schema: T.StructType,
-                 keys: Sequence[str], append_only: bool):
+                 keys: Sequence[str], append_only: bool, query: str = ""):
         self.wh, self.layer, self.name = wh, layer, name
         self.schema, self.keys, self.append_only = schema, list(keys), append_only
-        self.path = f"{wh.root}/{layer}/{name}/batches"
-
-    def state(self, before_batch: int | None = None) -> DataFrame | None:
-        """Current rows; for an insert-only table, those of batches before ``before_batch``."""
-        if not self.append_only:
-            return self.wh.read(self.layer, self.name)
-        with_batch = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        try:
-            df = self.wh.spark.read.schema(with_batch).parquet(self.path)
-            df.limit(0).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        if before_batch is not None:
-            df = df.filter(F.col("batch_id") < F.lit(before_batch))
-        return df.drop("batch_id")
+        self.query = query or name
+
+    def tag(self, batch_id: int) -> str:
+        return f"{self.query}-b{batch_id}"
+
+    def done(self, batch_id: int) -> bool:
+        tag = self.tag(batch_id)
+        return any(r["version"] == tag and (r["layer"], r["table"]) == (self.layer, self.name)
+                   for r in self.wh.log())
+
+    def state(self) -> DataFrame | None:
+        return self.wh.read(self.layer, self.name)
 
     def write(self, batch_id: int, rows: DataFrame, last_delivery=None) -> None:
-        """Store a batch's result: its own folder (insert-only) or a new table version."""
-        if self.append_only:
-            out = f"{self.path}/batch_id={batch_id}"
-            rows.write.mode("overwrite").parquet(out)
-            self.wh._log(self.layer, self.name, f"b{batch_id}", out, last_delivery)
+        if self.append_only and self.state() is not None:
+            self.wh.append(self.layer, self.name, rows, last_delivery, name=self.tag(batch_id))
         else:
-            self.wh.publish(self.layer, self.name, rows, last_delivery)
+            self.wh.publish(self.layer, self.name, rows, last_delivery, name=self.tag(batch_id))
 
     def read(self) -> DataFrame | None:
         return self.state()
@@ -123,7 +120,9 @@ def insert_only_stream(spark: SparkSession, wh: Warehouse, landing: str, checkpo
     tbl = BatchTable(wh, "bv", table, _schema_copy(schema), keys, append_only=True)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        prior = tbl.state(before_batch=batch_id)
+        if tbl.done(batch_id):
+            return
+        prior = tbl.state()
         loaded = load(batch, None)
         new = loaded if prior is None else merge.insert_new(prior, loaded, keys)
         tbl.write(batch_id, new, _last_day(batch))
@@ -149,9 +148,11 @@ def stream_job_industry_validation(spark, wh, landing, checkpoint, industry_look
     tbl = BatchTable(wh, "bv", "job_industries", _schema_copy(schema), keys, append_only=True)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if tbl.done(batch_id):
+            return
         accepted, rejects = B.load_job_industries(batch, industry_lookup)
         rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        prior = tbl.state(before_batch=batch_id)
+        prior = tbl.state()
         new = accepted if prior is None else merge.insert_new(prior, accepted, keys)
         tbl.write(batch_id, new, _last_day(batch))
 
@@ -170,7 +171,8 @@ def stream_job_postings_upsert(spark, wh, landing, checkpoint, files_per_batch=1
                      append_only=False)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tbl.write(batch_id, B.load_job_postings(batch, tbl.state()), _last_day(batch))
+        if not tbl.done(batch_id):
+            tbl.write(batch_id, B.load_job_postings(batch, tbl.state()), _last_day(batch))
 
     run_stream(read_feed_stream(spark, landing, "posting_feed", files_per_batch), on_batch,
                checkpoint)
@@ -184,8 +186,10 @@ def stream_company_dimension(spark, wh, landing, checkpoint, files_per_batch=1):
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         day = _last_day(batch)
-        bv.write(batch_id, B.load_companies(batch, bv.state()), day)
-        uv.write(batch_id, U.dim_companies(bv.read(), uv.state()), day)
+        if not bv.done(batch_id):
+            bv.write(batch_id, B.load_companies(batch, bv.state()), day)
+        if not uv.done(batch_id):
+            uv.write(batch_id, U.dim_companies(bv.read(), uv.state()), day)
 
     run_stream(read_feed_stream(spark, landing, "company_feed", files_per_batch), on_batch,
                checkpoint)
@@ -221,6 +225,8 @@ def stream_arrival_gate(spark: SparkSession, wh: Warehouse, listing_folder: str,
         T.StructField("fresh_files", T.LongType())]), ["zone", "run_date"], False)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if out.done(batch_id):
+            return
         upd = batch.select("zone", F.to_date(F.col("window.start")).alias("run_date"),
                            "fresh_files")
         prior = out.state()
