@@ -10,7 +10,7 @@ Two families live here:
   (``_ord = 0``) followed by the delivered rows (``_ord = 1``) ordered by delivery
   date, and read the final state off that sequence.  This is exactly what folding
   the one-day merge over the deliveries produces, but costs one shuffle on the
-  key however many days are applied, so a first load, a daily load, a backfill
+  key (plus one for the per-delivery reduction) however many days are applied, so a first load, a daily load, a backfill
   and a replay of old days are the same code.
 * **Single-step merges** (``insert_new``, ``update_changed``, ``upsert``,
   ``merge_conditional``, ``insert_unless_any``) are the one-delivery merge shapes
@@ -59,13 +59,12 @@ def _sequence(source: DataFrame, keys: Sequence[str], cols: Sequence[str], date_
 def _greatest_per_day(seq: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Keep one row per key and delivery: the greatest by ``cols`` in order, NULL lowest.
 
-    Uses a single window partitioned by the key only, so later windows and the
-    final aggregate reuse its shuffle.
+    An aggregate (``max`` over a struct) with map-side combine, so a key repeated
+    many times within a delivery is reduced inside each task before any shuffle.
+    The windows that follow see at most one row per key and delivery.
     """
-    w = Window.partitionBy(*keys).orderBy(ORD, DAY, *[F.col(c).desc_nulls_last() for c in cols])
-    prev = F.lag(F.struct(ORD, DAY)).over(w)
-    return (seq.withColumn("_first", prev.isNull() | (prev != F.struct(ORD, DAY)))
-            .filter("_first").drop("_first"))
+    return (seq.groupBy(*keys, ORD, DAY).agg(F.max(F.struct(*cols)).alias("_g"))
+            .select(*keys, *[F.col("_g")[c].alias(c) for c in cols], ORD, DAY))
 
 
 def replay_scd1(source: DataFrame, keys: Sequence[str], tracked: Sequence[str], *,

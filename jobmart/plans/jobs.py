@@ -528,3 +528,12 @@ def backfill_late_delivery(spark, folder, late_day: str = "2024-03-05"):
     return LY.row_counts(spark, {
         t: same_rows(wh.read("bv", t), LY.SIMPLE_LOADS[t](all_feeds[f]))
         for t, f in tables.items()}).withColumnRenamed("row_count", "mismatched_rows")
+
+
+def posting_salary_coverage(spark, folder):
+    return R.posting_salary_coverage(load_job_postings(spark, folder),
+                                     load_job_salaries(spark, folder))
+
+
+def late_headcount_snapshots(spark, folder, late_days: int = 7):
+    return R.late_headcount_snapshots(load_employee_counts(spark, folder), late_days)

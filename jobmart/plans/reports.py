@@ -418,3 +418,34 @@ def gate_verdict(n: str | Column, expected: int = 9) -> Column:
 def files_modified_on_day(listing: DataFrame, day: str | dt.date,
                           modified: str = "modification_time") -> DataFrame:
     return listing.filter(utc_date(modified) == F.lit(str(day)).cast("date"))
+
+
+# ------------------------------------------------------------ feed health
+
+def posting_salary_coverage(postings: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Per work type: stored postings, how many have a salary row for their job, and the share.
+
+    Salaries and postings arrive in separate feeds; a drop in coverage points at a
+    broken or late salary delivery.  A semi-join on the distinct salaried jobs.
+    """
+    salaried = salaries.select("job_id").distinct().withColumn("_paid", F.lit(1))
+    joined = postings.select("job_id", "work_type").join(salaried, "job_id", "left")
+    return (joined.groupBy("work_type")
+            .agg(F.count(F.lit(1)).alias("postings"),
+                 F.count("_paid").alias("with_salary"))
+            .withColumn("share", F.col("with_salary") / F.col("postings")))
+
+
+def late_headcount_snapshots(employee_counts: DataFrame, late_days: int = 7) -> DataFrame:
+    """Per delivery day: snapshots stored, those recorded more than ``late_days`` before it.
+
+    Measures how far behind the headcount feed runs; snapshots without a record
+    time count as stored but not as late.
+    """
+    lag = F.datediff(F.col("ingest_date"), F.col("date_recorded"))
+    return (employee_counts.groupBy("ingest_date")
+            .agg(F.count(F.lit(1)).alias("snapshots"),
+                 F.count_if(lag > late_days).alias("late_snapshots"),
+                 F.count_distinct(F.when(lag > late_days, F.col("company_id")))
+                 .alias("late_companies"),
+                 F.max(lag).cast("int").alias("max_lag_days")))
