@@ -61,66 +61,136 @@ def _skill_lookup(spark, folder, run_date=LOOKUP_RUN_DATE):
 
 
 # ----------------------------------------------------------- business loads
+#
+# The load jobs replay every delivery, oldest first, into an empty business
+# table, publish it in a new warehouse and return the published table.  The
+# ``_rows`` helpers compute the same table without publishing it; the reports
+# build on those.
+
+def published(spark: SparkSession, layer: str, table: str, df: DataFrame) -> DataFrame:
+    """Publish ``df`` as ``layer.table`` of a new warehouse and read it back."""
+    wh = new_warehouse(spark)
+    wh.publish(layer, table, df)
+    return wh.read(layer, table)
 
-def load_companies(spark, folder):
+
+def _load_companies_rows(spark, folder):
     return B.load_companies(feed(spark, folder, "company_feed"))
 
 
+def _load_company_industries_rows(spark, folder):
+    return B.load_company_industries(feed(spark, folder, "company_industry_feed"))
+
+
+def _load_company_specialities_rows(spark, folder):
+    return B.load_company_specialities(feed(spark, folder, "company_speciality_feed"))
+
+
+def _load_employee_counts_rows(spark, folder):
+    return B.load_employee_counts(feed(spark, folder, "headcount_feed"))
+
+
+def _load_job_benefits_rows(spark, folder):
+    return B.load_job_benefits(feed(spark, folder, "benefit_feed"))
+
+
+def _load_job_industries_rows(spark, folder):
+    return B.load_job_industries(feed(spark, folder, "job_industry_feed"),
+                                 _industry_lookup(spark, folder))[0]
+
+
+def _load_job_salaries_rows(spark, folder):
+    return B.load_job_salaries(feed(spark, folder, "salary_feed"))
+
+
+def _load_job_skills_rows(spark, folder):
+    return B.load_job_skills(feed(spark, folder, "job_skill_feed"))
+
+
+def _load_job_postings_rows(spark, folder):
+    return B.load_job_postings(feed(spark, folder, "posting_feed"))
+
+
+def load_companies(spark, folder):
+    return published(spark, "bv", "companies", _load_companies_rows(spark, folder))
+
+
+def load_companies_landed(spark, landing: str):
+    """Company load from landed multi-line CSV files, read by header name."""
+    from jobmart.sources.landing import read_landed
+    return published(spark, "bv", "companies",
+                     B.load_companies(read_landed(spark, landing, "company_feed")))
+
+
+def load_job_postings_landed(spark, landing: str):
+    """Posting load from landed multi-line CSV files, read by header name."""
+    from jobmart.sources.landing import read_landed
+    return published(spark, "bv", "job_postings",
+                     B.load_job_postings(read_landed(spark, landing, "posting_feed")))
+
+
 def load_companies_literal(spark, folder):
-    return B.load_companies(feed(spark, folder, "company_feed"), compat=True)
+    return published(spark, "bv", "companies",
+                     B.load_companies(feed(spark, folder, "company_feed"), compat=True))
 
 
 def load_company_industries(spark, folder):
-    return B.load_company_industries(feed(spark, folder, "company_industry_feed"))
+    return published(spark, "bv", "company_industries",
+                     _load_company_industries_rows(spark, folder))
 
 
 def load_company_specialities(spark, folder):
-    return B.load_company_specialities(feed(spark, folder, "company_speciality_feed"))
+    return published(spark, "bv", "company_specialities",
+                     _load_company_specialities_rows(spark, folder))
 
 
 def load_employee_counts(spark, folder):
-    return B.load_employee_counts(feed(spark, folder, "headcount_feed"))
+    return published(spark, "bv", "employee_counts", _load_employee_counts_rows(spark, folder))
 
 
 def load_job_benefits(spark, folder):
-    return B.load_job_benefits(feed(spark, folder, "benefit_feed"))
+    return published(spark, "bv", "job_benefits", _load_job_benefits_rows(spark, folder))
 
 
 def load_job_benefits_literal(spark, folder):
-    return B.load_job_benefits(feed(spark, folder, "benefit_feed"), compat=True)
+    return published(spark, "bv", "job_benefits",
+                     B.load_job_benefits(feed(spark, folder, "benefit_feed"), compat=True))
 
 
-def load_job_industries(spark, folder, rejects_path: str | None = None):
-    """Accepted job-industry pairs; rejects are written as header CSV to ``rejects_path``."""
+def load_job_industries(spark, folder):
+    """Accepted job-industry pairs, published; the rejects go to a header CSV folder beside them."""
+    wh = new_warehouse(spark)
     accepted, rejects = B.load_job_industries(feed(spark, folder, "job_industry_feed"),
                                               _industry_lookup(spark, folder))
-    if rejects_path:
-        files.write_csv(rejects, rejects_path)
-    return accepted
+    files.write_csv(rejects, f"{wh.root}/rejects/job_industries")
+    wh.publish("bv", "job_industries", accepted)
+    return wh.read("bv", "job_industries")
 
 
 def load_job_salaries(spark, folder):
-    return B.load_job_salaries(feed(spark, folder, "salary_feed"))
+    return published(spark, "bv", "job_salaries", _load_job_salaries_rows(spark, folder))
 
 
 def load_job_skills(spark, folder):
-    return B.load_job_skills(feed(spark, folder, "job_skill_feed"))
+    return published(spark, "bv", "job_skills", _load_job_skills_rows(spark, folder))
 
 
 def load_job_postings(spark, folder):
-    return B.load_job_postings(feed(spark, folder, "posting_feed"))
+    return published(spark, "bv", "job_postings", _load_job_postings_rows(spark, folder))
 
 
 def job_industry_rejects(spark, folder, rejects_path: str | None = None):
-    """Rejected job-industry rows with their reason, written as header CSV when a path is given."""
+    """Rejected job-industry rows with their reason, written to a header CSV rejects folder.
+
+    Returns the rejects read back from that folder.
+    """
     _, rejects = B.split_job_industries(feed(spark, folder, "job_industry_feed"),
                                         feed(spark, folder, "industry_list"))
-    if rejects_path:
-        files.write_csv(rejects, rejects_path)
-        return files.read_csv_text(spark, rejects_path, multiline=False).select(
-            F.col("job_id").cast("bigint"), F.col("industry_id").cast("bigint"),
-            F.col("delivered_on").cast("date"), "reason")
-    return rejects
+    path = rejects_path or f"{new_warehouse(spark).root}/rejects/job_industries"
+    files.write_csv(rejects, path)
+    return files.read_csv_text(spark, path, multiline=False).select(
+        F.col("job_id").cast("bigint"), F.col("industry_id").cast("bigint"),
+        F.col("delivered_on").cast("date"), "reason")
 
 
 # ------------------------------------------------------------------ lookups
@@ -136,9 +206,18 @@ def industry_lookup_refresh(spark, folder, run_date=LOOKUP_RUN_DATE, url=None, p
     return wh.read("ref", "industries")
 
 
-def skill_lookup_refresh(spark, folder, run_date=LOOKUP_RUN_DATE, url=None, properties=None):
-    """Flatten the skill list, replace the skill lookup whole and read it back."""
-    df = _skill_lookup(spark, folder, run_date)
+def skill_lookup_refresh(spark, folder, run_date=LOOKUP_RUN_DATE, url=None, properties=None,
+                         skills_json: str | None = None):
+    """Flatten the skill list, replace the skill lookup whole and read it back.
+
+    With ``skills_json`` the list is read from that nested JSON document against
+    its declared schema; otherwise from ``<folder>/skill_list.parquet``.
+    """
+    if skills_json:
+        raw = files.read_nested_json(spark, schemas.SKILLS_JSON, skills_json)
+        df = LK.skill_lookup(raw, run_date)
+    else:
+        df = _skill_lookup(spark, folder, run_date)
     if url:
         jdbc.replace_table(df, url, "skills", properties or {}, schemas.LOOKUP_SKILLS_DDL)
         return jdbc.read_table(spark, url, "skills", properties or {})
@@ -149,71 +228,69 @@ def skill_lookup_refresh(spark, folder, run_date=LOOKUP_RUN_DATE, url=None, prop
 
 # ----------------------------------------------------------------- usage layer
 
-def _companies(spark, folder):
-    return B.load_companies(feed(spark, folder, "company_feed"))
-
-
 def _dim_companies(spark, folder):
-    return U.dim_companies(_companies(spark, folder))
+    return U.dim_companies(_load_companies_rows(spark, folder))
 
 
 def _dim_company_industries(spark, folder):
-    return U.dim_company_industries(load_company_industries(spark, folder))
+    return U.dim_company_industries(_load_company_industries_rows(spark, folder))
 
 
 def _dim_company_specialities(spark, folder):
-    return U.dim_company_specialities(load_company_specialities(spark, folder))
+    return U.dim_company_specialities(_load_company_specialities_rows(spark, folder))
 
 
 def _fact(spark, folder):
-    return U.fact_employee_growth(load_employee_counts(spark, folder))
+    return U.fact_employee_growth(_load_employee_counts_rows(spark, folder))
 
 
 def _dim_job_industries(spark, folder):
-    return U.dim_job_industries(load_job_industries(spark, folder),
+    return U.dim_job_industries(_load_job_industries_rows(spark, folder),
                                 _industry_lookup(spark, folder))
 
 
 def _dim_job_skills(spark, folder):
-    return U.dim_job_skills(load_job_skills(spark, folder), _skill_lookup(spark, folder))
+    return U.dim_job_skills(_load_job_skills_rows(spark, folder), _skill_lookup(spark, folder))
 
 
 def dim_companies(spark, folder):
-    return _dim_companies(spark, folder)
+    return published(spark, "uv", "DimCompanies", _dim_companies(spark, folder))
 
 
 def dim_company_industries(spark, folder):
-    return _dim_company_industries(spark, folder)
+    return published(spark, "uv", "DimCompanyIndustries", _dim_company_industries(spark, folder))
 
 
 def dim_company_specialities(spark, folder):
-    return _dim_company_specialities(spark, folder)
+    return published(spark, "uv", "DimCompanySpecialities", _dim_company_specialities(spark, folder))
 
 
 def dim_job_benefits(spark, folder):
-    return U.dim_job_benefits(load_job_benefits(spark, folder))
+    return published(spark, "uv", "DimJobBenefits",
+                     U.dim_job_benefits(_load_job_benefits_rows(spark, folder)))
 
 
 def dim_job_industries(spark, folder):
-    return _dim_job_industries(spark, folder)
+    return published(spark, "uv", "DimJobIndustries", _dim_job_industries(spark, folder))
 
 
 def dim_job_skills(spark, folder):
-    return _dim_job_skills(spark, folder)
+    return published(spark, "uv", "DimJobSkills", _dim_job_skills(spark, folder))
 
 
 def fact_employee_growth(spark, folder):
-    return _fact(spark, folder)
+    return published(spark, "uv", "FactCompanyEmployeeGrowth", _fact(spark, folder))
 
 
 def fact_employee_growth_literal(spark, folder):
-    return U.fact_employee_growth_literal(load_employee_counts(spark, folder))
+    return published(spark, "uv", "FactCompanyEmployeeGrowth",
+                     U.fact_employee_growth_literal(_load_employee_counts_rows(spark, folder)))
 
 
 def dim_salaries_view(spark, folder):
     """Publish the salary table in the business layer and serve it through a usage view."""
     wh = new_warehouse(spark)
-    wh.publish("bv", "job_salaries", load_job_salaries(spark, folder))
+    wh.publish("bv", "job_salaries", _load_job_salaries_rows(spark, folder))
     wh.create_view("uv", "DimSalaries", "bv", "job_salaries")
     return wh.table("uv", "DimSalaries")
 
@@ -221,7 +298,7 @@ def dim_salaries_view(spark, folder):
 def fact_job_postings_view(spark, folder):
     """Publish the postings table in the business layer and serve it through a usage view."""
     wh = new_warehouse(spark)
-    wh.publish("bv", "job_postings", load_job_postings(spark, folder))
+    wh.publish("bv", "job_postings", _load_job_postings_rows(spark, folder))
     wh.create_view("uv", "FactJobPostings", "bv", "job_postings")
     return wh.table("uv", "FactJobPostings")
 
@@ -248,11 +325,11 @@ def skill_demand_ranking(spark, folder):
 
 def industry_posting_counts(spark, folder):
     return R.industry_posting_counts(_dim_job_industries(spark, folder),
-                                     load_job_postings(spark, folder))
+                                     _load_job_postings_rows(spark, folder))
 
 
 def yearly_salary_by_industry(spark, folder):
-    return R.yearly_salary_by_industry(load_job_salaries(spark, folder),
+    return R.yearly_salary_by_industry(_load_job_salaries_rows(spark, folder),
                                        _dim_job_industries(spark, folder))
 
 
@@ -262,15 +339,15 @@ def industry_skill_matrix(spark, folder):
 
 
 def unmatched_job_skills(spark, folder):
-    return R.unmatched_job_skills(load_job_skills(spark, folder), _skill_lookup(spark, folder))
+    return R.unmatched_job_skills(_load_job_skills_rows(spark, folder), _skill_lookup(spark, folder))
 
 
 def skills_per_job(spark, folder):
-    return R.skills_per_job(load_job_skills(spark, folder))
+    return R.skills_per_job(_load_job_skills_rows(spark, folder))
 
 
 def benefit_prevalence(spark, folder):
-    return R.benefit_prevalence(load_job_benefits(spark, folder))
+    return R.benefit_prevalence(_load_job_benefits_rows(spark, folder))
 
 
 def latest_headcount(spark, folder):
@@ -285,7 +362,7 @@ def company_profile(spark, folder):
     fact = _fact(spark, folder)
     return R.company_profile(_dim_companies(spark, folder), _dim_company_industries(spark, folder),
                              _dim_company_specialities(spark, folder), R.latest_headcount(fact),
-                             load_job_postings(spark, folder))
+                             _load_job_postings_rows(spark, folder))
 
 
 def follower_leaders(spark, folder):
@@ -298,36 +375,37 @@ def company_headcount_history(spark, folder, company_id: int = 1):
 
 
 def fact_grain_duplicates(spark, folder):
-    return R.fact_grain_duplicates(fact_employee_growth_literal(spark, folder))
+    return R.fact_grain_duplicates(
+        U.fact_employee_growth_literal(_load_employee_counts_rows(spark, folder)))
 
 
 def remote_share_by_company_size(spark, folder):
-    return R.remote_share_by_company_size(load_job_postings(spark, folder),
+    return R.remote_share_by_company_size(_load_job_postings_rows(spark, folder),
                                           _dim_companies(spark, folder))
 
 
 def top_hiring_companies(spark, folder, n: int = 10):
-    return R.top_hiring_companies(load_job_postings(spark, folder), _dim_companies(spark, folder), n)
+    return R.top_hiring_companies(_load_job_postings_rows(spark, folder), _dim_companies(spark, folder), n)
 
 
 def engagement_by_experience_level(spark, folder):
-    return R.engagement_by_experience_level(load_job_postings(spark, folder))
+    return R.engagement_by_experience_level(_load_job_postings_rows(spark, folder))
 
 
 def postings_by_listed_month(spark, folder):
-    return R.postings_by_listed_month(load_job_postings(spark, folder))
+    return R.postings_by_listed_month(_load_job_postings_rows(spark, folder))
 
 
 def posting_company_orphans(spark, folder):
-    return R.posting_company_orphans(load_job_postings(spark, folder), _companies(spark, folder))
+    return R.posting_company_orphans(_load_job_postings_rows(spark, folder), _load_companies_rows(spark, folder))
 
 
 def work_type_domain(spark, folder):
-    return R.work_type_domain(load_job_postings(spark, folder))
+    return R.work_type_domain(_load_job_postings_rows(spark, folder))
 
 
 def first_postings(spark, folder, n: int = 100):
-    return R.first_postings(load_job_postings(spark, folder), n)
+    return R.first_postings(_load_job_postings_rows(spark, folder), n)
 
 
 def salary_imputation_summary(spark, folder):
@@ -340,7 +418,7 @@ def salary_job_id_fits_int(spark, folder):
 
 
 def approx_salary_quantiles(spark, folder):
-    return R.approx_salary_quantiles(load_job_salaries(spark, folder))
+    return R.approx_salary_quantiles(_load_job_salaries_rows(spark, folder))
 
 
 def approx_jobs_per_skill(spark, folder):
@@ -408,7 +486,7 @@ def create_layer_tables(spark, folder):
     wh = new_warehouse(spark)
     tables = {t: ("bv", s) for t, (s, _) in schemas.BUSINESS_TABLES.items()}
     tables.update({t: ("uv", s) for t, (s, _) in schemas.USAGE_TABLES.items()})
-    wh.publish("bv", "job_skills", load_job_skills(spark, folder))
+    wh.publish("bv", "job_skills", _load_job_skills_rows(spark, folder))
     wh.create_layer_tables(tables)
     return wh.create_layer_tables(tables)
 
@@ -416,7 +494,7 @@ def create_layer_tables(spark, folder):
 def clear_business_table(spark, folder):
     """Load the job-skills table, then delete all its rows keeping schema and registration."""
     wh = new_warehouse(spark)
-    wh.publish("bv", "job_skills", load_job_skills(spark, folder))
+    wh.publish("bv", "job_skills", _load_job_skills_rows(spark, folder))
     wh.clear("bv", "job_skills", schemas.BV_JOB_SKILLS)
     return wh.table("bv", "job_skills")
 
@@ -424,7 +502,7 @@ def clear_business_table(spark, folder):
 def widen_headcount_column(spark, folder):
     """Load employee counts, then widen both count columns from int to bigint."""
     wh = new_warehouse(spark)
-    wh.publish("bv", "employee_counts", load_employee_counts(spark, folder))
+    wh.publish("bv", "employee_counts", _load_employee_counts_rows(spark, folder))
     wh.widen("bv", "employee_counts", {"employee_count": "bigint", "follower_count": "bigint"})
     return wh.table("bv", "employee_counts")
 
@@ -438,7 +516,7 @@ def lookup_rename_propagation(spark, folder, renamed_list: DataFrame,
     only and keeps every row's date.
     """
     wh = new_warehouse(spark)
-    pairs = load_job_industries(spark, folder)
+    pairs = _load_job_industries_rows(spark, folder)
     wh.publish("ref", "industries", _industry_lookup(spark, folder, run_date))
     wh.publish("uv", "DimJobIndustries", U.dim_job_industries(pairs, wh.read("ref", "industries")))
     wh.publish("ref", "industries", LK.industry_lookup(renamed_list, run_date))
@@ -531,9 +609,9 @@ def backfill_late_delivery(spark, folder, late_day: str = "2024-03-05"):
 
 
 def posting_salary_coverage(spark, folder):
-    return R.posting_salary_coverage(load_job_postings(spark, folder),
-                                     load_job_salaries(spark, folder))
+    return R.posting_salary_coverage(_load_job_postings_rows(spark, folder),
+                                     _load_job_salaries_rows(spark, folder))
 
 
 def late_headcount_snapshots(spark, folder, late_days: int = 7):
-    return R.late_headcount_snapshots(load_employee_counts(spark, folder), late_days)
+    return R.late_headcount_snapshots(_load_employee_counts_rows(spark, folder), late_days)

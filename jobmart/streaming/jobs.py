@@ -33,14 +33,7 @@ from jobmart.plans import business as B
 from jobmart.plans import usage as U
 from jobmart.plans.reports import zone_of
 from jobmart.sources.files import CSV_READ, text_schema
-
-# Delivery day folder in a landed file's path.
-DAY_IN_PATH = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
-
-
-def landing_glob(landing: str, feed: str) -> str:
-    return f"{landing.rstrip('/')}/*/*/{schemas.FEED_FILES[feed]}"
-
+from jobmart.sources.landing import delivery_day, landing_glob
 
 def read_feed_stream(spark: SparkSession, landing: str, feed: str,
                      files_per_batch: int = 1) -> DataFrame:
@@ -53,8 +46,7 @@ def read_feed_stream(spark: SparkSession, landing: str, feed: str,
                 maxFilesPerTrigger=files_per_batch)
     opts.pop("mode", None)
     df = spark.readStream.schema(text_schema(cols)).options(**opts).csv(landing_glob(landing, feed))
-    day = F.regexp_extract(F.col("_metadata.file_path"), DAY_IN_PATH, 1).cast("date")
-    return df.select(*cols, day.alias("delivered_on"))
+    return df.select(*cols, delivery_day().alias("delivered_on"))
 
 
 class BatchTable:
