@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Reader and writer options for quoted CSV whose fields may hold commas, quotes
-# (doubled inside a quoted field) and newlines.  Whitespace is kept as is.
+# (doubled inside a quoted field) and newlines.  Whitespace is kept as is.  The
+# writer puts NULL as an unquoted empty field and an empty string as "".  The
+# reader's null token is a control character that never occurs in text, so an
+# unquoted empty field still reads as NULL while "" stays an empty string.
+NULL_TOKEN = "\u0000"
 CSV_READ = {"header": True, "quote": '"', "escape": '"', "multiLine": True,
             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
-            "mode": "FAILFAST"}
+            "nullValue": NULL_TOKEN, "mode": "FAILFAST"}
 CSV_WRITE = {"header": True, "quote": '"', "escape": '"',
              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
