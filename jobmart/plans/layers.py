@@ -187,24 +187,56 @@ class UsageLayer:
         self.skill_lookup = skill_lookup
 
     def run(self) -> DataFrame:
+        """Bring every usage table up to date with the business layer; return row counts.
+
+        Dimensions keyed by company or job are rebuilt and merged.  The headcount
+        fact and the two job-pair dimensions grow with the data, so once stored
+        they only append the business rows they lack; a pair dimension is merged
+        in full only when the lookup renamed one of its codes.
+        """
         cur = self.wh.state()
         bv = {t: self.wh.read(BV, t, cur[(BV, t)]) for t in BUSINESS_ORDER if (BV, t) in cur}
         uv = lambda t: self.wh.read(UV, t, cur[(UV, t)]) if (UV, t) in cur else None
+        as_of = max((st.last_delivery for (layer, _), st in cur.items()
+                     if layer == BV and st.last_delivery is not None), default=None)
         builds = {
             "DimCompanies": lambda: U.dim_companies(bv["companies"], uv("DimCompanies")),
             "DimCompanyIndustries": lambda: U.dim_company_industries(
                 bv["company_industries"], uv("DimCompanyIndustries")),
             "DimCompanySpecialities": lambda: U.dim_company_specialities(
                 bv["company_specialities"], uv("DimCompanySpecialities")),
-            "FactCompanyEmployeeGrowth": lambda: U.fact_employee_growth(
-                bv["employee_counts"], uv("FactCompanyEmployeeGrowth")),
             "DimJobBenefits": lambda: U.dim_job_benefits(bv["job_benefits"], uv("DimJobBenefits")),
-            "DimJobIndustries": lambda: U.dim_job_industries(
-                bv["job_industries"], self.industry_lookup, uv("DimJobIndustries")),
-            "DimJobSkills": lambda: U.dim_job_skills(
-                bv["job_skills"], self.skill_lookup, uv("DimJobSkills")),
         }
-        in_parallel(lambda t: self.wh.publish(UV, t, builds[t]()), USAGE_ORDER)
+        pair_dims = {
+            "DimJobIndustries": ("job_industries", self.industry_lookup, "industry_id",
+                                 "industry_name", U.dim_job_industries,
+                                 schemas.UV_DIM_JOB_INDUSTRIES),
+            "DimJobSkills": ("job_skills", self.skill_lookup, "skill_abr", "skill_name",
+                             U.dim_job_skills, schemas.UV_DIM_JOB_SKILLS),
+        }
+
+        def refresh(table: str) -> None:
+            target = uv(table)
+            if table in builds:
+                self.wh.publish(UV, table, builds[table](), as_of)
+            elif table == "FactCompanyEmployeeGrowth":
+                if target is None:
+                    self.wh.publish(UV, table, U.fact_employee_growth(bv["employee_counts"]), as_of)
+                else:
+                    self.wh.append(UV, table, U.new_fact_snapshots(bv["employee_counts"], target),
+                                   as_of)
+            else:
+                source, lookup, code, name, full, schema = pair_dims[table]
+                lookup = lookup.withColumn(code, F.col(code).cast(
+                    schema[code].dataType))
+                keys = schemas.USAGE_TABLES[table][1]
+                if target is not None and U.renamed_codes(target, lookup, code, name).isEmpty():
+                    self.wh.append(UV, table, U.new_enriched_pairs(
+                        bv[source], lookup, target, keys, code, name, schema), as_of)
+                else:
+                    self.wh.publish(UV, table, full(bv[source], lookup, target), as_of)
+
+        in_parallel(refresh, USAGE_ORDER)
         for view, source in schemas.USAGE_VIEWS.items():
             if (BV, source) in cur:
                 self.wh.register(BV, source, bv[source].schema, cur[(BV, source)].location)

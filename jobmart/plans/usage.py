@@ -161,3 +161,42 @@ def fact_employee_growth_literal(employee_counts: DataFrame,
         & (running["_to"].isNull() | (running["_to"] > inserted["refresh_date"])),
         "left").drop(running["company_id"])
     return conform(out, schemas.UV_FACT_EMPLOYEE_GROWTH)
+
+
+# ------------------------------------------------------- incremental refreshes
+
+def renamed_codes(target: DataFrame, lookup: DataFrame, code: str, name: str) -> DataFrame:
+    """Codes whose stored name differs (NULL-safely) from the lookup's current name.
+
+    Reads only the code and name columns of the stored dimension and reduces them
+    to distinct pairs map-side; an unknown code (no lookup row) stays NULL on both
+    sides and is not a change.
+    """
+    stored = target.select(code, name).distinct()
+    current = lookup.select(code, F.col(name).alias("_current")).dropDuplicates([code])
+    return (stored.join(bounded_broadcast(current), code, "left")
+            .filter(~F.col(name).eqNullSafe(F.col("_current"))).select(code).distinct())
+
+
+def new_enriched_pairs(pairs: DataFrame, lookup: DataFrame, target: DataFrame,
+                       keys: list[str], code: str, name: str, schema) -> DataFrame:
+    """Business pairs not yet in the stored dimension, enriched with the lookup name."""
+    fresh = merge.insert_new(target.select(*keys), pairs, keys)
+    look = lookup.select(code, name).dropDuplicates([code])
+    return conform(lookup_enrich(fresh, look, code, [name]), schema)
+
+
+def new_fact_snapshots(employee_counts: DataFrame, target: DataFrame) -> DataFrame:
+    """Snapshots not yet in the stored fact, with their companies' maxima at load time.
+
+    Only the stored fact's key columns are read, and the maxima are taken over
+    the snapshots of the companies that have new ones.
+    """
+    keys = ["company_id", "time_recorded"]
+    fresh = merge.insert_new(target.select(*keys), employee_counts, keys)
+    touched = fresh.select("company_id").distinct()
+    maxima = (employee_counts.join(touched, "company_id", "left_semi")
+              .groupBy("company_id")
+              .agg(F.max("employee_count").alias("total_employees_as_of_now"),
+                   F.max("follower_count").alias("total_followers_as_of_now")))
+    return conform(fresh.join(maxima, "company_id", "left"), schemas.UV_FACT_EMPLOYEE_GROWTH)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobmart import schemas
-from jobmart.operators.tables import Warehouse
+from jobmart.operators.tables import Warehouse, same_rows
 from jobmart.plans import jobs
 from jobmart.plans import layers as LY
 from jobmart.plans import lookups as LK
@@ -92,3 +92,32 @@ def test_partitioned_archive_prunes_by_day(spark, data_dir):
     assert out.count() == want
     assert "PartitionFilters: [isnotnull(delivered_on" in out._jdf.queryExecution(
     ).executedPlan().toString() or "delivered_on" in str(out._jdf.queryExecution().executedPlan())
+
+
+def test_usage_refresh_in_two_steps_equals_one_build(spark, data_dir, wh):
+    folder = f"{data_dir}/odd"
+    ind = LK.industry_lookup(files.read_table(spark, folder, "industry_list"), "2024-03-14")
+    sk = LK.skill_lookup(files.read_table(spark, folder, "skill_list"), "2024-03-14")
+    bl = LY.BusinessLayer(wh, jobs.feeds(spark, folder), ind)
+    ul = LY.UsageLayer(wh, ind, sk)
+    bl.run("2024-03-07")
+    ul.run()
+    bl.run("2024-03-14")
+    ul.run()
+    renamed = ind.withColumn("industry_name", F.when(F.col("industry_id") == 1, F.lit("Renamed"))
+                             .otherwise(F.col("industry_name")))
+    LY.UsageLayer(wh, renamed, sk).run()
+    stepwise = LY.snapshot(wh)
+
+    other = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), suffix="_once")
+    LY.BusinessLayer(other, jobs.feeds(spark, folder), ind).run("2024-03-14")
+    LY.UsageLayer(other, renamed, sk).run()
+    once = LY.snapshot(other)
+    # A changed speciality or benefit list keeps its stored date, and stored fact
+    # rows keep the maxima of their own load, so those are compared without them.
+    without = {"DimCompanySpecialities": ["ingest_date"], "DimJobBenefits": ["ingest_date"],
+               "FactCompanyEmployeeGrowth": ["total_employees_as_of_now",
+                                             "total_followers_as_of_now"]}
+    for table in LY.USAGE_ORDER:
+        cols = [c for c in once[table].columns if c not in without.get(table, [])]
+        assert same_rows(stepwise[table], once[table], cols).count() == 0, table
