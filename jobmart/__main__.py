@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"jobmart-{args.job}").getOrCreate()
     df = getattr(jobs, args.job)(spark, args.folder)
     if args.output:
-        df.write.mode("overwrite").parquet(args.output)
+        df.write.mode("errorifexists").parquet(args.output)
     else:
         df.show(args.show, truncate=60)
     return 0

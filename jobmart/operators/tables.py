@@ -105,13 +105,14 @@ class Warehouse:
                 name: str | None = None) -> str:
         """Write ``df`` as the table's next full version and switch the table to it.
 
-        ``name`` fixes the version's folder name, so a retried publish overwrites its
-        own unfinished attempt; otherwise every version gets a new folder.
+        ``name`` tags the commit (a stream batch, say) so a retry can see it is done.
+        Every attempt writes a new folder and nothing is ever overwritten; a folder
+        whose commit was never logged is not part of the table.
         """
         version = name or self._version()
-        location = f"{self.root}/{layer}/{table}/{version}"
+        location = f"{self.root}/{layer}/{table}/{version}-{uuid.uuid4().hex[:8]}"
         path = f"{location}/base"
-        df.write.mode("overwrite" if name else "errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         self.register(layer, table, df.schema, location, replace_schema)
         self._log(layer, table, version, "full", location, path, last_delivery)
         return path
@@ -121,15 +122,15 @@ class Warehouse:
         """Add ``df``'s rows to the table as one more folder of its current version.
 
         Only the new rows are written.  The folder counts as part of the table once
-        its commit is logged, so a failed append is invisible and is simply redone;
-        ``name`` makes a retried append overwrite its own earlier attempt.
+        its commit is logged, so a failed append is invisible to the library's
+        readers and is simply redone in a new folder; ``name`` tags the commit.
         """
         cur = self.state().get((layer, table))
         if cur is None:
             return self.publish(layer, table, df, last_delivery)
         version = name or self._version()
-        path = f"{cur.location}/append-{version}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{cur.location}/append-{version}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
         self.spark.catalog.refreshTable(self.name(layer, table))
         self._log(layer, table, version, "append", cur.location, path, last_delivery)
         return path

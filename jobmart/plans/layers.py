@@ -15,6 +15,7 @@ and posting tables as views.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -150,8 +151,9 @@ class BusinessLayer:
         return self.counts()
 
     def _write_rejects(self, rejects: DataFrame | None, folder: str) -> None:
+        """Rejected rows as header CSV, in a new folder per run under the day's folder."""
         if rejects is not None and self.rejects_path:
-            write_csv(rejects, f"{self.rejects_path}/{folder}")
+            write_csv(rejects, f"{self.rejects_path}/{folder}/run-{uuid.uuid4().hex[:12]}")
 
     def counts(self) -> DataFrame:
         cur = self.wh.state()

@@ -71,7 +71,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                     F.col("length")))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
               partition_by: Sequence[str] = ()) -> None:
     """Write quoted header CSV that :func:`read_csv_text` reads back unchanged."""
     w = df.write.mode(mode).options(**CSV_WRITE)
@@ -80,7 +80,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
     w.csv(path)
 
 
-def write_files(df: DataFrame, fmt: str, path: str, mode: str = "overwrite",
+def write_files(df: DataFrame, fmt: str, path: str, mode: str = "errorifexists",
                 partition_by: Sequence[str] = (), **options) -> None:
     """Write ``df`` in any format and save mode (header on for text formats)."""
     w = df.write.format(fmt).mode(mode).options(**options)

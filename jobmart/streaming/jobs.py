@@ -134,16 +134,23 @@ def stream_job_skills(spark, wh, landing, checkpoint, files_per_batch=1):
 
 
 def stream_job_industry_validation(spark, wh, landing, checkpoint, industry_lookup: DataFrame,
-                                   quarantine: str, files_per_batch=1) -> DataFrame:
-    """Route unknown industry ids to ``quarantine`` and append new accepted pairs."""
+                                   files_per_batch=1) -> DataFrame:
+    """Route unknown industry ids to the quarantine table and append new accepted pairs.
+
+    The quarantine is the warehouse table ``bv.job_industry_rejects``; each batch
+    appends its rejects there under the same batch tag as its accepted pairs.
+    """
     schema, keys = schemas.BUSINESS_TABLES["job_industries"]
     tbl = BatchTable(wh, "bv", "job_industries", _schema_copy(schema), keys, append_only=True)
+    quarantine = BatchTable(wh, "bv", "job_industry_rejects", schemas.JOB_INDUSTRY_REJECTS, [],
+                            append_only=True)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        accepted, rejects = B.load_job_industries(batch, industry_lookup)
+        if not quarantine.done(batch_id):
+            quarantine.write(batch_id, rejects)
         if tbl.done(batch_id):
             return
-        accepted, rejects = B.load_job_industries(batch, industry_lookup)
-        rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         prior = tbl.state()
         new = accepted if prior is None else merge.insert_new(prior, accepted, keys)
         tbl.write(batch_id, new, _last_day(batch))
@@ -153,8 +160,9 @@ def stream_job_industry_validation(spark, wh, landing, checkpoint, industry_look
     return tbl.read()
 
 
-def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return spark.read.parquet(quarantine).drop("batch_id")
+def read_quarantine(wh: Warehouse) -> DataFrame | None:
+    """Every row the job-industry stream quarantined, as committed."""
+    return wh.read("bv", "job_industry_rejects")
 
 
 def stream_job_postings_upsert(spark, wh, landing, checkpoint, files_per_batch=1):
