@@ -187,9 +187,9 @@ class Warehouse:
     def state(self, upto_seq: int | None = None) -> dict[tuple[str, str], TableState]:
         """(layer, table) -> committed state, from the commit log (up to a commit number)."""
         out: dict[tuple[str, str], TableState] = {}
-        for r in self.log():
+        for r in sorted(self.log(), key=lambda r: r["seq"]):
             if upto_seq is not None and r["seq"] > upto_seq:
-                break
+                continue
             key = (r["layer"], r["table"])
             prev = out.get(key)
             paths = (r["path"],) if r["kind"] == "full" or prev is None else prev.paths + (r["path"],)
