@@ -17,6 +17,11 @@ from jobmart.operators.lookup import bounded_broadcast, lookup_enrich
 from jobmart.operators.reshape import partition_max, rollup_list
 
 
+def name_per_code(lookup: DataFrame, code: str, name: str) -> DataFrame:
+    """One row per lookup code; should a code appear twice, its greatest name wins."""
+    return lookup.groupBy(code).agg(F.max(name).alias(name))
+
+
 def dim_companies(companies: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Company dimension: the business row plus its size band; every company is upserted."""
     src = conform(companies.withColumn("formatted_company_size", size_band("company_size")),
@@ -79,7 +84,7 @@ def dim_job_industries(job_industries: DataFrame, industry_lookup: DataFrame,
 def dim_job_skills(job_skills: DataFrame, skill_lookup: DataFrame,
                    target: DataFrame | None = None) -> DataFrame:
     """Job-skill pairs with the skill name (NULL for unknown codes, matched exactly)."""
-    lookup = skill_lookup.select("skill_abr", "skill_name").dropDuplicates(["skill_abr"])
+    lookup = name_per_code(skill_lookup, "skill_abr", "skill_name")
     src = lookup_enrich(job_skills, lookup, "skill_abr", ["skill_name"])
     keys = ["job_id", "skill_abr"]
     out = merge.replay_scd1(src, keys, ["skill_name"], date_col="ingest_date", target=target)
@@ -173,7 +178,7 @@ def renamed_codes(target: DataFrame, lookup: DataFrame, code: str, name: str) ->
     sides and is not a change.
     """
     stored = target.select(code, name).distinct()
-    current = lookup.select(code, F.col(name).alias("_current")).dropDuplicates([code])
+    current = name_per_code(lookup, code, name).withColumnRenamed(name, "_current")
     return (stored.join(bounded_broadcast(current), code, "left")
             .filter(~F.col(name).eqNullSafe(F.col("_current"))).select(code).distinct())
 
@@ -182,7 +187,7 @@ def new_enriched_pairs(pairs: DataFrame, lookup: DataFrame, target: DataFrame,
                        keys: list[str], code: str, name: str, schema) -> DataFrame:
     """Business pairs not yet in the stored dimension, enriched with the lookup name."""
     fresh = merge.insert_new(target.select(*keys), pairs, keys)
-    look = lookup.select(code, name).dropDuplicates([code])
+    look = name_per_code(lookup, code, name)
     return conform(lookup_enrich(fresh, look, code, [name]), schema)
 
 

@@ -31,6 +31,7 @@ from jobmart.operators import merge
 from jobmart.operators.tables import Warehouse
 from jobmart.plans import business as B
 from jobmart.plans import usage as U
+from jobmart.functions.cleanse import utc_date
 from jobmart.plans.reports import zone_of
 from jobmart.sources.files import CSV_READ, text_schema
 from jobmart.sources.landing import delivery_day, landing_glob
@@ -227,7 +228,7 @@ def stream_arrival_gate(spark: SparkSession, wh: Warehouse, listing_folder: str,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if out.done(batch_id):
             return
-        upd = batch.select("zone", F.to_date(F.col("window.start")).alias("run_date"),
+        upd = batch.select("zone", utc_date(F.col("window.start")).alias("run_date"),
                            "fresh_files")
         prior = out.state()
         out.write(batch_id, upd if prior is None else merge.upsert(prior, upd, out.keys))
