@@ -81,14 +81,18 @@ class BusinessLayer:
     ``feeds`` maps feed names to all their delivered rows (with ``delivered_on``);
     ``industry_lookup`` is the current industry lookup; rejected job-industry rows
     are written as header CSV under ``rejects_path``, one folder per run date.
+    Insert-only tables append their new rows as one folder per load; once a table
+    has ``max_folders`` folders its next load writes a full, compacted version.
     """
 
     def __init__(self, warehouse: Warehouse, feeds: Mapping[str, DataFrame],
-                 industry_lookup: DataFrame, rejects_path: str | None = None):
+                 industry_lookup: DataFrame, rejects_path: str | None = None,
+                 max_folders: int = 32):
         self.wh = warehouse
         self.feeds = feeds
         self.industry_lookup = industry_lookup
         self.rejects_path = rejects_path
+        self.max_folders = max_folders
 
     def gate(self, listing: DataFrame, zone: str, run_date: str) -> str:
         """Arrival verdict for one zone and day ('OK' or 'Terminate')."""
@@ -127,7 +131,8 @@ class BusinessLayer:
                 todo = todo.filter(F.col("delivered_on") > F.lit(last))
             target = self.wh.read(BV, table, st) if st else None
             done = max(day, last) if last else day
-            if table in INSERT_ONLY and target is not None and since is None:
+            appendable = st is not None and len(st.paths) < self.max_folders
+            if table in INSERT_ONLY and appendable and since is None:
                 loaded, rejects = self.load_table(table, todo, None)
                 keys = schemas.BUSINESS_TABLES[table][1]
                 self._write_rejects(rejects, f"run_date={day.isoformat()}")

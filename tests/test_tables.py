@@ -121,3 +121,15 @@ def test_usage_refresh_in_two_steps_equals_one_build(spark, data_dir, wh):
     for table in LY.USAGE_ORDER:
         cols = [c for c in once[table].columns if c not in without.get(table, [])]
         assert same_rows(stepwise[table], once[table], cols).count() == 0, table
+
+
+def test_insert_only_tables_append_then_compact(spark, data_dir, wh):
+    folder = f"{data_dir}/sf0.001"
+    ind = LK.industry_lookup(files.read_table(spark, folder, "industry_list"), "2024-03-14")
+    bl = LY.BusinessLayer(wh, jobs.feeds(spark, folder), ind, max_folders=3)
+    for day in ("2024-03-02", "2024-03-04", "2024-03-06", "2024-03-14"):
+        bl.run(day, tables=["job_skills"])
+    kinds = [r["kind"] for r in wh.log() if r["table"] == "job_skills"]
+    assert kinds == ["full", "append", "append", "full"]
+    want = jobs._load_job_skills_rows(spark, folder)
+    assert same_rows(wh.read("bv", "job_skills"), want).count() == 0
