@@ -511,7 +511,7 @@ def lookup_rename_propagation(spark, folder, renamed_list: DataFrame,
                               run_date=LOOKUP_RUN_DATE):
     """Rebuild the job-industry dimension after the lookup was replaced by ``renamed_list``.
 
-    The dimension is first built with the original lookup and published; the
+    The dimension is first built with the current lookup and published; the
     lookup is then replaced and the dimension merged again, which updates names
     only and keeps every row's date.
     """
