@@ -133,3 +133,18 @@ def test_insert_only_tables_append_then_compact(spark, data_dir, wh):
     assert kinds == ["full", "append", "append", "full"]
     want = jobs._load_job_skills_rows(spark, folder)
     assert same_rows(wh.read("bv", "job_skills"), want).count() == 0
+
+
+def test_refresh_returns_nothing_when_the_gate_fails(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    # No zone receives exactly nine files on a day outside the deliveries.
+    out = jobs.refresh_business_layer(spark, folder, run_date="2024-01-01")
+    assert out.count() == 0
+
+
+def test_command_line_lists_runnable_jobs(capsys):
+    from jobmart.__main__ import job_names, main
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert listed == job_names() and "load_companies" in listed
+    assert "lookup_rename_propagation" not in listed  # needs a renamed lookup argument
