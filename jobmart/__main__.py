@@ -41,7 +41,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print without --output")
     args = p.parse_args(argv)
     if args.cmd == "list":
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:32s} {doc[0] if doc else ''}".rstrip())
         return 0
     spark = SparkSession.builder.appName(f"jobmart-{args.job}").getOrCreate()
     df = getattr(jobs, args.job)(spark, args.folder)

@@ -112,6 +112,7 @@ def _load_job_postings_rows(spark, folder):
 
 
 def load_companies(spark, folder):
+    """Companies table: every delivery replayed, sentinels cleaned, changed companies overwritten."""
     return published(spark, "bv", "companies", _load_companies_rows(spark, folder))
 
 
@@ -130,29 +131,35 @@ def load_job_postings_landed(spark, landing: str):
 
 
 def load_companies_literal(spark, folder):
+    """Companies table in compatibility mode: changes to or from NULL are not seen."""
     return published(spark, "bv", "companies",
                      B.load_companies(feed(spark, folder, "company_feed"), compat=True))
 
 
 def load_company_industries(spark, folder):
+    """Distinct company-industry pairs with the day each was first delivered."""
     return published(spark, "bv", "company_industries",
                      _load_company_industries_rows(spark, folder))
 
 
 def load_company_specialities(spark, folder):
+    """Distinct company-speciality pairs with the day each was first delivered."""
     return published(spark, "bv", "company_specialities",
                      _load_company_specialities_rows(spark, folder))
 
 
 def load_employee_counts(spark, folder):
+    """Headcount snapshots keyed by company and raw time text, first delivery wins."""
     return published(spark, "bv", "employee_counts", _load_employee_counts_rows(spark, folder))
 
 
 def load_job_benefits(spark, folder):
+    """Job benefits keyed by (job, type); a changed inferred flag is updated."""
     return published(spark, "bv", "job_benefits", _load_job_benefits_rows(spark, folder))
 
 
 def load_job_benefits_literal(spark, folder):
+    """Job benefits in compatibility mode: a changed flag only moves the date."""
     return published(spark, "bv", "job_benefits",
                      B.load_job_benefits(feed(spark, folder, "benefit_feed"), compat=True))
 
@@ -168,14 +175,17 @@ def load_job_industries(spark, folder):
 
 
 def load_job_salaries(spark, folder):
+    """Salaries with an imputed median, overwritten when any amount or label changes."""
     return published(spark, "bv", "job_salaries", _load_job_salaries_rows(spark, folder))
 
 
 def load_job_skills(spark, folder):
+    """Distinct job-skill pairs with the day each was first delivered."""
     return published(spark, "bv", "job_skills", _load_job_skills_rows(spark, folder))
 
 
 def load_job_postings(spark, folder):
+    """Postings keyed by (job, work type): trimmed, defaulted, latest delivery wins."""
     return published(spark, "bv", "job_postings", _load_job_postings_rows(spark, folder))
 
 
@@ -254,35 +264,43 @@ def _dim_job_skills(spark, folder):
 
 
 def dim_companies(spark, folder):
+    """Company dimension: the companies table plus a size band."""
     return published(spark, "uv", "DimCompanies", _dim_companies(spark, folder))
 
 
 def dim_company_industries(spark, folder):
+    """One row per company with its sorted industries joined by ', '."""
     return published(spark, "uv", "DimCompanyIndustries", _dim_company_industries(spark, folder))
 
 
 def dim_company_specialities(spark, folder):
+    """One row per company with its sorted specialities joined by ','."""
     return published(spark, "uv", "DimCompanySpecialities", _dim_company_specialities(spark, folder))
 
 
 def dim_job_benefits(spark, folder):
+    """One row per job and inferred flag with its sorted benefit types."""
     return published(spark, "uv", "DimJobBenefits",
                      U.dim_job_benefits(_load_job_benefits_rows(spark, folder)))
 
 
 def dim_job_industries(spark, folder):
+    """Job-industry pairs with the industry name from the lookup."""
     return published(spark, "uv", "DimJobIndustries", _dim_job_industries(spark, folder))
 
 
 def dim_job_skills(spark, folder):
+    """Job-skill pairs with the skill name from the lookup (NULL when unknown)."""
     return published(spark, "uv", "DimJobSkills", _dim_job_skills(spark, folder))
 
 
 def fact_employee_growth(spark, folder):
+    """Headcount fact: every snapshot with its company's highest counts."""
     return published(spark, "uv", "FactCompanyEmployeeGrowth", _fact(spark, folder))
 
 
 def fact_employee_growth_literal(spark, folder):
+    """Headcount fact in compatibility mode, refreshed after every delivery."""
     return published(spark, "uv", "FactCompanyEmployeeGrowth",
                      U.fact_employee_growth_literal(_load_employee_counts_rows(spark, folder)))
 
@@ -306,59 +324,72 @@ def fact_job_postings_view(spark, folder):
 # ------------------------------------------------------------------- reports
 
 def companies_with_speciality(spark, folder):
+    """Company dimension rows of companies that list a speciality."""
     return R.companies_with_speciality(_dim_companies(spark, folder),
                                        _dim_company_specialities(spark, folder))
 
 
 def companies_without_industry(spark, folder):
+    """Companies in the dimension with no industry listed."""
     return R.companies_without_industry(_dim_companies(spark, folder),
                                         _dim_company_industries(spark, folder))
 
 
 def company_size_distribution(spark, folder):
+    """Companies per size band."""
     return R.company_size_distribution(_dim_companies(spark, folder))
 
 
 def skill_demand_ranking(spark, folder):
+    """Skill codes ranked by distinct jobs asking for them (ties share a rank)."""
     return R.skill_demand_ranking(_dim_job_skills(spark, folder))
 
 
 def industry_posting_counts(spark, folder):
+    """Jobs and hiring companies per industry."""
     return R.industry_posting_counts(_dim_job_industries(spark, folder),
                                      _load_job_postings_rows(spark, folder))
 
 
 def yearly_salary_by_industry(spark, folder):
+    """Yearly salary ranges and mean median per industry."""
     return R.yearly_salary_by_industry(_load_job_salaries_rows(spark, folder),
                                        _dim_job_industries(spark, folder))
 
 
 def industry_skill_matrix(spark, folder):
+    """Jobs per (industry, skill) pair occurring on the same job."""
     return R.industry_skill_matrix(_dim_job_industries(spark, folder),
                                    _dim_job_skills(spark, folder))
 
 
 def unmatched_job_skills(spark, folder):
+    """Loaded skill codes the skill lookup does not know, with pair and job counts."""
     return R.unmatched_job_skills(_load_job_skills_rows(spark, folder), _skill_lookup(spark, folder))
 
 
 def skills_per_job(spark, folder):
+    """Each job's distinct skill codes as a sorted array."""
     return R.skills_per_job(_load_job_skills_rows(spark, folder))
 
 
 def benefit_prevalence(spark, folder):
+    """Share of jobs with benefits that list each benefit type."""
     return R.benefit_prevalence(_load_job_benefits_rows(spark, folder))
 
 
 def latest_headcount(spark, folder):
+    """Each company's most recent headcount snapshot by record time."""
     return R.latest_headcount(_fact(spark, folder))
 
 
 def headcount_changes(spark, folder):
+    """Change in employees between each company's consecutive snapshots."""
     return R.headcount_changes(_fact(spark, folder))
 
 
 def company_profile(spark, folder):
+    """One wide row per company: band, industries, specialities, headcount, jobs."""
     fact = _fact(spark, folder)
     return R.company_profile(_dim_companies(spark, folder), _dim_company_industries(spark, folder),
                              _dim_company_specialities(spark, folder), R.latest_headcount(fact),
@@ -366,72 +397,88 @@ def company_profile(spark, folder):
 
 
 def follower_leaders(spark, folder):
+    """Top companies by latest follower count."""
     return R.follower_leaders(R.latest_headcount(_fact(spark, folder)),
                               _dim_companies(spark, folder))
 
 
 def company_headcount_history(spark, folder, company_id: int = 1):
+    """One company's headcount snapshots with its highest counts."""
     return R.company_headcount_history(_fact(spark, folder), company_id)
 
 
 def fact_grain_duplicates(spark, folder):
+    """Company and record-time keys the compatibility fact stores more than once."""
     return R.fact_grain_duplicates(
         U.fact_employee_growth_literal(_load_employee_counts_rows(spark, folder)))
 
 
 def remote_share_by_company_size(spark, folder):
+    """Share of remote postings per company size band."""
     return R.remote_share_by_company_size(_load_job_postings_rows(spark, folder),
                                           _dim_companies(spark, folder))
 
 
 def top_hiring_companies(spark, folder, n: int = 10):
+    """Top companies by distinct jobs posted."""
     return R.top_hiring_companies(_load_job_postings_rows(spark, folder), _dim_companies(spark, folder), n)
 
 
 def engagement_by_experience_level(spark, folder):
+    """Views, applications and apply rate per experience level."""
     return R.engagement_by_experience_level(_load_job_postings_rows(spark, folder))
 
 
 def postings_by_listed_month(spark, folder):
+    """Stored postings per UTC month of first listing."""
     return R.postings_by_listed_month(_load_job_postings_rows(spark, folder))
 
 
 def posting_company_orphans(spark, folder):
+    """Postings naming a company the companies table lacks."""
     return R.posting_company_orphans(_load_job_postings_rows(spark, folder), _load_companies_rows(spark, folder))
 
 
 def work_type_domain(spark, folder):
+    """Distinct stored work types with their posting counts."""
     return R.work_type_domain(_load_job_postings_rows(spark, folder))
 
 
 def first_postings(spark, folder, n: int = 100):
+    """The first postings by key, a checkable preview."""
     return R.first_postings(_load_job_postings_rows(spark, folder), n)
 
 
 def salary_imputation_summary(spark, folder):
+    """Stored salaries per pay period, with imputed and missing medians."""
     raw = feed(spark, folder, "salary_feed")
     return R.salary_imputation_summary(B.load_job_salaries(raw), B.clean_salaries(raw))
 
 
 def salary_job_id_fits_int(spark, folder):
+    """Per salary row, whether its job id fits a 32-bit integer."""
     return R.salary_job_id_fits_int(feed(spark, folder, "salary_feed"))
 
 
 def approx_salary_quantiles(spark, folder):
+    """Estimated median and 90th percentile of maximum salary per pay period."""
     return R.approx_salary_quantiles(_load_job_salaries_rows(spark, folder))
 
 
 def approx_jobs_per_skill(spark, folder):
+    """Estimated distinct jobs per skill code (HyperLogLog++)."""
     return R.approx_distinct_per(feed(spark, folder, "job_skill_feed"), "skill_abr", "job_id",
                                  "jobs_estimate")
 
 
 def approx_companies_per_industry(spark, folder):
+    """Estimated distinct companies per industry text (HyperLogLog++)."""
     return R.approx_distinct_per(feed(spark, folder, "company_industry_feed"), "industry",
                                  "company_id", "companies_estimate")
 
 
 def company_change_counts(spark, folder):
+    """Per company: deliveries, changes between deliveries, last change day."""
     from jobmart.operators.merge import change_points
     keys = ["company_id"]
     attrs = [f.name for f in schemas.BV_COMPANIES.fields if f.name not in ("company_id",
@@ -444,18 +491,22 @@ def company_change_counts(spark, folder):
 
 
 def feed_volume_by_day(spark, folder):
+    """Rows and distinct rows per feed and delivery day."""
     return R.feed_volume_by_day(feeds(spark, folder))
 
 
 def feed_duplicate_keys(spark, folder):
+    """Merge keys a single delivery repeats, per feed."""
     return R.feed_duplicate_keys(feeds(spark, folder, list(R.FEED_KEYS)))
 
 
 def arrival_gate(spark, folder, first_day=FIRST_DAY, last_day=LAST_DAY):
+    """Per landing zone and day: fresh files and the OK/Terminate verdict."""
     return R.arrival_gate(feed(spark, folder, "landed_files"), first_day, last_day)
 
 
 def files_modified_on_day(spark, folder, day: str = "2024-03-05"):
+    """Landed files modified on a given UTC day."""
     return R.files_modified_on_day(feed(spark, folder, "landed_files"), day)
 
 
@@ -609,9 +660,11 @@ def backfill_late_delivery(spark, folder, late_day: str = "2024-03-05"):
 
 
 def posting_salary_coverage(spark, folder):
+    """Per work type, stored postings and the share whose job has a salary."""
     return R.posting_salary_coverage(_load_job_postings_rows(spark, folder),
                                      _load_job_salaries_rows(spark, folder))
 
 
 def late_headcount_snapshots(spark, folder, late_days: int = 7):
+    """Per delivery day, snapshots stored and those recorded over a week earlier."""
     return R.late_headcount_snapshots(_load_employee_counts_rows(spark, folder), late_days)

@@ -145,6 +145,6 @@ def test_refresh_returns_nothing_when_the_gate_fails(spark, data_dir):
 def test_command_line_lists_runnable_jobs(capsys):
     from jobmart.__main__ import job_names, main
     assert main(["list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == job_names() and "load_companies" in listed
     assert "lookup_rename_propagation" not in listed  # needs a renamed lookup argument
