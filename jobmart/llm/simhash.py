@@ -4,11 +4,11 @@ Two fingerprints within ``d`` bits of each other have a value between them that
 ``d / 2`` bits of both.  So every fingerprint lists all variants within half the distance, and
 fingerprints that list the same variant are near-duplicates.
 
-A 64-bit fingerprint has 2,081 variants within two bits, too many for every document.  The
-same trick on parts of the bits finds out first who can have a neighbour: with the 64 bits in
-three blocks, four differing bits leave some two blocks with at most two of them, so those 43
-bits have a common variant within one bit (44 variants per pair of blocks).  Only fingerprints
-that meet another one there list their full variants.  No link is lost.
+A 64-bit fingerprint has 2,081 variants within two bits, too many for every document.  So the
+variants are listed in two steps.  With the 64 bits in three blocks, four differing bits leave
+some two blocks with at most two of them, and those 43 bits have a common variant within one
+bit (44 variants for each pair of blocks).  Only where fingerprints meet there does the third
+block's part of their variants follow.  No link is lost.
 """
 
 from __future__ import annotations
@@ -82,8 +82,16 @@ def variants(bits: Column, positions: list[int], most: int) -> Column:
     return F.transform(F.lit(flips(positions, most)), lambda f: bits.bitwiseAND(mask).bitwiseXOR(f))
 
 
-def with_neighbours(prints: DataFrame, max_bits: int) -> DataFrame:
-    """The fingerprints that may have another one within ``max_bits``, and surely all that do."""
+def spread(df: DataFrame, column: str) -> DataFrame:
+    """Short rows that are about to multiply, dealt over all shuffle partitions."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+
+
+def meetings(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(fingerprint, part, variant)`` wherever two blocks of fingerprints share a variant.
+
+    ``part`` is the block left out.  Two fingerprints within ``max_bits`` meet at least once.
+    """
     fewest = -(-max_bits // len(BLOCKS))  # some block holds at least this many differences
     reach = -(-(max_bits - fewest) // 2)
 
@@ -93,39 +101,40 @@ def with_neighbours(prints: DataFrame, max_bits: int) -> DataFrame:
             F.lit(skipped).alias("part"), v.alias("variant")))
 
     listed = [without(skipped) for skipped in range(len(BLOCKS))]
-    met = prints.select("fingerprint", F.explode(F.concat(*listed)).alias("v")) \
+    met = spread(prints.select("fingerprint"), "fingerprint") \
+        .select("fingerprint", F.explode(F.concat(*listed)).alias("v")) \
         .select("fingerprint", "v.part", "v.variant")
     # Only the smallest and largest fingerprint per variant travel, however many meet there.
     shared = materialize(met.groupBy("part", "variant").agg(
         F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
         .filter("low < high").select("part", "variant"))
-    return met.join(shared, ["part", "variant"], "left_semi").select("fingerprint").distinct()
+    return met.join(bounded_broadcast(shared), ["part", "variant"], "left_semi")
 
 
 def links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``(a, b)``, a > b, that connect all fingerprints within ``max_bits`` of each other.
 
-    ``prints`` has distinct fingerprints.  Of those that share a variant each is linked to the
-    smallest one; with an odd distance the pairs are checked by their real distance.  At most
-    2,081 fingerprints can share a variant when the distance is 4, whatever the table's size.
+    ``prints`` has distinct fingerprints.  Those that share a full variant are within
+    ``max_bits`` of each other, so each is linked to the smallest one only.  However large the
+    table, at most 2,081 fingerprints can share a variant when the distance is 4.
     """
-    near = materialize(with_neighbours(prints, max_bits))
-    listed = near.select("fingerprint", F.explode(
-        variants(F.col("fingerprint"), list(range(64)), max_bits // 2)).alias("variant"))
     if max_bits % 2:
-        wide = near.select("fingerprint", F.explode(
-            variants(F.col("fingerprint"), list(range(64)), max_bits // 2 + 1)).alias("variant"))
-        pairs = listed.join(wide.withColumnRenamed("fingerprint", "other"), "variant") \
-            .filter(F.col("fingerprint") != F.col("other"))
-        pairs = pairs.select(F.greatest("fingerprint", "other").alias("a"),
-                             F.least("fingerprint", "other").alias("b"))
-    else:
-        groups = listed.groupBy("variant").agg(F.collect_set("fingerprint").alias("met")) \
-            .filter(F.size("met") > 1)
-        pairs = groups.select(F.array_min("met").alias("b"), F.explode("met").alias("a")) \
-            .filter("a > b")
-    return pairs.select("a", "b").distinct() \
-        .filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+        raise ValueError("max_bits must be even: an odd distance has no value in its middle")
+    half = max_bits // 2
+    near = materialize(meetings(prints, max_bits))
+    listed = F.lit(None).cast("array<bigint>")
+    for part, block in enumerate(BLOCKS):
+        kept = F.lit(signed(sum(1 << b for j, other in enumerate(BLOCKS) if j != part
+                                for b in other)))
+        used = F.bit_count(F.col("fingerprint").bitwiseAND(kept).bitwiseXOR(F.col("variant")))
+        for spent in range(half + 1):  # what the first step used up of half the distance
+            listed = F.when((F.col("part") == part) & (used == spent), F.transform(
+                variants(F.col("fingerprint"), list(block), half - spent),
+                lambda v: v.bitwiseOR(F.col("variant")))).otherwise(listed)
+    groups = spread(near, "fingerprint").select("fingerprint", F.explode(listed).alias("full")) \
+        .groupBy("full").agg(F.collect_set("fingerprint").alias("met")).filter(F.size("met") > 1)
+    return groups.select(F.array_min("met").alias("b"), F.explode("met").alias("a")) \
+        .filter("a > b").select("a", "b").distinct()
 
 
 def components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
