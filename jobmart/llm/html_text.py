@@ -93,7 +93,6 @@ def parse(page: str | None) -> tuple[list[str], list[list[int]], list[int]]:
     def close_last(tags: set[str] | frozenset[str], within: frozenset[str]) -> None:
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in tags:
-                flush()
                 close(len(stack) - depth)
                 return
             if stack[depth].tag in within:

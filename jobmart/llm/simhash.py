@@ -148,11 +148,12 @@ def components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     before = None
     for _ in range(max_rounds):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        # Stored, so that the rows of a node with very many neighbours can be split in the join.
+        low = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
         large = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"),
                                                            F.col("low").alias("b"))
         large = materialize(large.filter("a > b").distinct())
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        low = materialize(large.groupBy("a").agg(F.min("b").alias("low")))
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = materialize(small.unionByName(low.withColumnRenamed("low", "b"))
                             .filter("a > b").distinct())
@@ -177,7 +178,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left") \
         .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     rooted = materialize(rooted)
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     classes = materialize(rooted.join(named, "root").select("fingerprint", "component_id"))
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
