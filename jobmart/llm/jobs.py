@@ -85,7 +85,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences, one row per piece."""
-    return packing.pack(table(spark, folder, "documents")).drop("ids")
+    return packing.pack(table(spark, folder, "documents"), with_ids=False)
 
 
 def text_of_pages(spark: SparkSession, folder: str) -> DataFrame:

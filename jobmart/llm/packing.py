@@ -27,6 +27,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 END_ID = 1
 SEQUENCES_PER_TASK = 1 << 40
+IDS_AT_ONCE = 500_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -110,12 +111,13 @@ class Packer:
         return self.size if remaining >= self.size else 1 << max(0, remaining.bit_length() - 1)
 
 
-def pack(docs: DataFrame, vocabulary_folder: str | None = None, size: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, vocabulary_folder: str | None = None, size: int = 2048,
+         with_ids: bool = True) -> DataFrame:
     """One row per piece of a document in a training sequence.
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``,
     ``ids_crc32`` (of the piece's ids as little-endian 32-bit numbers), ``doc_tokens``,
-    ``sequence_id``, ``offset`` and ``ids``.  Each document ends with id 1, so a null or empty
+    ``sequence_id``, ``offset`` and, unless turned off, ``ids``.  Each document ends with id 1, so a null or empty
     text is that single id.  Documents longer than a window are cut into full windows first.
 
     Every task packs its own input partition, which keeps the job free of shuffles; sequence
@@ -127,12 +129,12 @@ def pack(docs: DataFrame, vocabulary_folder: str | None = None, size: int = 2048
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")) \
-        .mapInPandas(_packing_task(lambda: ranks.value, size),
+        .mapInPandas(_packing_task(lambda: ranks.value, size, with_ids),
                      f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
-                     "sequence_id long, offset long, ids array<int>")
+                     "sequence_id long, offset long" + ", ids array<int>" * with_ids)
 
 
-def _packing_task(ranks: Callable[[], bytes], size: int) -> Callable:
+def _packing_task(ranks: Callable[[], bytes], size: int, with_ids: bool) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = functools.partial(tokenizer(ranks()).encode, allowed_special="all")
         packer, first = Packer(size), TaskContext.get().partitionId() * SEQUENCES_PER_TASK
@@ -145,18 +147,27 @@ def _packing_task(ranks: Callable[[], bytes], size: int) -> Callable:
                 "ids_crc32": [zlib.crc32(ids.tobytes()) for _, _, ids, *_ in pieces],
                 "doc_tokens": [doc[1] for doc, *_ in pieces],
                 "sequence_id": [first + sequence for *_, sequence, _ in pieces],
-                "offset": [offset for *_, offset in pieces],
-                "ids": [ids for _, _, ids, *_ in pieces]})
+                "offset": [offset for *_, offset in pieces]}
+                | ({"ids": [ids for _, _, ids, *_ in pieces]} if with_ids else {}))
 
+        # Pieces leave in small tables: a batch of long documents would not fit otherwise.
+        done: list[tuple] = []
+        waiting = 0
         for batch in batches:
-            done: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.array([*encode(text), END_ID], dtype="<u4")
                 done += packer.add((None if pd.isna(doc_id) else int(doc_id)
                                     if isinstance(doc_id, float) else doc_id, len(ids)), ids)
-            if done:
+                waiting += len(ids)
+                if waiting > IDS_AT_ONCE and done:
+                    yield rows(done)
+                    done, waiting = [], 0
+        for piece in packer.close():
+            done.append(piece)
+            if len(done) > IDS_AT_ONCE // size:
                 yield rows(done)
-        if done := list(packer.close()):
+                done = []
+        if done:
             yield rows(done)
 
     return run
