@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from jobmart.llm.common import materialize, text_or_empty
 from jobmart.operators.lookup import bounded_broadcast
 
-# Positions that count, in windows of at most 12 words.  Each mask keeps six words, so that
-# common words alone rarely collide, and no two masks share a spacing.
-MASKS = ((0, 1, 2, 5, 7, 8), (0, 1, 3, 4, 8, 11), (0, 2, 3, 6, 10, 11))
+# Each mask keeps three pairs of neighbouring words in a window of 12 and ignores the rest;
+# the numbers are where the pairs start.  Six words rarely collide by chance, even common ones,
+# and masks that share pairs cost one hash per pair.
+MASKS = ((0, 4, 8), (0, 3, 10), (0, 6, 9))
+WINDOW = 12
 
 
 def word_hashes(text: Column) -> Column:
@@ -25,16 +27,22 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seeds(words: Column, masks: tuple[tuple[int, ...], ...] = MASKS) -> Column:
-    """``array<struct<at, seed>>``: every mask's hash at every position where it fits."""
-    def of(mask: tuple[int, ...], number: int) -> Column:
-        return F.when(F.size(words) > mask[-1], F.transform(
-            F.sequence(F.lit(0), F.size(words) - mask[-1] - 1),
-            lambda i: F.struct(i.alias("at"), F.xxhash64(
-                F.lit(number), *[F.get(words, i + o if o else i) for o in mask]).alias("seed")))) \
-            .otherwise(F.array().cast("array<struct<at:int,seed:bigint>>"))
+def seeds(df: DataFrame, words: str) -> DataFrame:
+    """``df`` without its ``words``, one row per mask and window: ``at`` and ``seed``."""
+    # No filter on the length: it would be pushed down and hash every word twice.
+    some = F.size(words) >= WINDOW
+    pairs = F.when(some, F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.xxhash64(
+        F.get(words, i), F.get(words, i + 1))))
+    paired = df.select(*[c for c in df.columns if c != words], pairs.alias("pairs"),
+                       F.when(some, F.size(words) - (WINDOW - 1)).alias("windows"))
 
-    return F.concat(*[of(m, n) for n, m in enumerate(masks)])
+    def of(number: int, mask: tuple[int, ...]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col("windows") - 1), lambda i: F.xxhash64(
+            F.lit(number), *[F.get("pairs", i + start if start else i) for start in mask]))
+
+    return paired.select(*[c for c in paired.columns if c != "pairs"], F.posexplode(
+        F.concat(*[of(n, m) for n, m in enumerate(MASKS)])).alias("place", "seed")) \
+        .withColumn("at", F.col("place") % F.col("windows")).drop("place", "windows")
 
 
 def best_overlap(equal: Column, span: int) -> Column:
@@ -54,21 +62,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, span: int = 15,
     ``item_words``.  A pair is reported if some ``span`` neighbouring words of the item, or all
     of a shorter item, agree in at least ``similarity`` of their positions.
 
-    Items with fewer words than a mask spans (12) carry no seed for it and can be missed.  Null
-    texts are empty.  Null ids match nothing but themselves; repeated rows are reported once.
+    Items of fewer than 12 words fill no window and are not searched for.  Null texts are empty.  Null ids match nothing but themselves; repeated rows are reported once.
     Other columns of either table are ignored.
     """
     items = materialize(benchmark.select("item_id", word_hashes(text_or_empty()).alias("item"))
                         .filter(F.size("item") > 0).distinct())
     item_seeds = bounded_broadcast(
-        items.select("item_id", F.size("item").alias("n"), F.explode(seeds(F.col("item"))).alias("s"))
-        .select("item_id", F.col("s.at").alias("item_at"), F.col("s.seed").alias("seed")).distinct())
+        seeds(items, "item").withColumnRenamed("at", "item_at").distinct())
     # Only keys and seeds leave the scan; the words of the few hit documents are read again.
     keyed = docs.select("doc_id", text_or_empty().alias("text"))
     key = F.xxhash64("text").alias("text_key")
-    hits = keyed.select("doc_id", key, word_hashes(F.col("text")).alias("words")) \
-        .select("doc_id", "text_key", F.explode(seeds(F.col("words"))).alias("s")) \
-        .select("doc_id", "text_key", F.col("s.at").alias("at"), F.col("s.seed").alias("seed")) \
+    hits = seeds(keyed.select("doc_id", key, word_hashes(F.col("text")).alias("words")), "words") \
         .join(item_seeds, "seed") \
         .select("doc_id", "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")) \
         .distinct()
