@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from jobmart.llm import spans as S
 from jobmart.llm.common import materialize, text_or_empty
-from jobmart.operators.lookup import bounded_broadcast
 
 # Where a run can start is fixed by what stands before it, so long runs are read once only.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"
@@ -116,10 +115,12 @@ def disclosing_terms(docs: DataFrame, nearby: DataFrame, min_contexts: int,
         .groupBy("entity", "term").agg(F.count("*").alias("n_both"))
     holders = nearby.groupBy("entity", "row_id").agg(F.lit(1).alias("one")) \
         .groupBy("entity").agg(F.count("*").alias("n_entity"))
-    wanted = bounded_broadcast(pairs.select("term").distinct())
-    n_term = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower(text_or_empty()), F.lit(TERM), F.lit(0)))).alias("term")) \
-        .join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    # Counting before joining keeps a frequent term to one row per task; hashes keep it short.
+    n_term = docs.select(F.explode(F.transform(F.array_distinct(F.regexp_extract_all(
+        F.lower(text_or_empty()), F.lit(TERM), F.lit(0))), lambda t: F.xxhash64(t))).alias("key")) \
+        .groupBy("key").agg(F.count("*").alias("n_term"))
+    n_term = pairs.select("term", F.xxhash64("term").alias("key")).distinct().join(n_term, "key") \
+        .select("term", "n_term")
     total = docs.agg(F.count("*").alias("n_docs"))
     scored = together.join(holders, "entity").join(n_term, "term") \
         .join(F.broadcast(total), F.lit(True)).filter(F.col("n_docs") > F.col("n_entity"))
