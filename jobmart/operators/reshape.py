@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.operators.tables import stored_once
+
 
 def sorted_distinct(c: str | Column) -> Column:
     """Aggregate: the distinct non-NULL values as an array sorted by code point."""
@@ -40,8 +42,9 @@ def partition_max(df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str]
     """Put each entity's maximum of some columns on every one of its rows.
 
     Computed as a grouped aggregate joined back on the key rather than a window
-    over the whole partition: the aggregate combines map-side, and the join of
-    one row per entity is broadcast or skew-split by adaptive execution.
+    over the whole partition.  The aggregate combines map-side.  It is stored before the
+    join, because adaptive execution splits the rows of a hot entity only when neither side
+    of the join is itself an aggregate.
     """
     maxima = df.groupBy(*keys).agg(*[F.max(src).alias(out) for out, src in outputs.items()])
-    return df.join(maxima, list(keys), "left")
+    return df.join(stored_once(maxima), list(keys), "left")

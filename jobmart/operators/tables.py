@@ -58,6 +58,13 @@ def shared_folder(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back, cutting its lineage."""
+    path = f"{shared_folder(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -112,6 +119,8 @@ class Warehouse:
         version = name or self._version()
         location = f"{self.root}/{layer}/{table}/{version}-{uuid.uuid4().hex[:8]}"
         path = f"{location}/base"
+        if not replace_schema:
+            df = self._as_stored(layer, table, df)
         df.write.mode("errorifexists").parquet(path)
         self.register(layer, table, df.schema, location, replace_schema)
         self._log(layer, table, version, "full", location, path, last_delivery)
@@ -130,11 +139,23 @@ class Warehouse:
             return self.publish(layer, table, df, last_delivery)
         version = name or self._version()
         path = f"{cur.location}/append-{version}-{uuid.uuid4().hex[:8]}"
+        df = self._as_stored(layer, table, df)
         df.write.mode("errorifexists").parquet(path)
-        self.spark.catalog.refreshTable(self.name(layer, table))
+        # A new session's catalog may not know the table yet.
+        self.register(layer, table, df.schema, cur.location)
         self._log(layer, table, version, "append", cur.location, path, last_delivery)
         return path
 
+    def _as_stored(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """``df`` with the types the table already has, so that a widened column stays wide."""
+        stored = self.read(layer, table)
+        if stored is None:
+            return df
+        kinds = {f.name: f.dataType for f in stored.schema.fields}
+        return df.select(*[F.col(f.name).cast(kinds[f.name]).alias(f.name)
+                           if kinds.get(f.name, f.dataType) != f.dataType else F.col(f.name)
+                           for f in df.schema.fields])
+
     def register(self, layer: str, table: str, schema: T.StructType, location: str,
                  replace_schema: bool = False) -> None:
         """Point the catalog table at ``location``, creating it (and its database) if absent.
@@ -205,8 +226,8 @@ class Warehouse:
         st = state or self.state().get((layer, table))
         return None if st is None else self.spark.read.parquet(*st.paths)
 
-    def read_before(self, layer: str, table: str, day: dt.date) -> DataFrame | None:
-        """The table as of its last commit holding only deliveries before ``day``."""
+    def state_before(self, layer: str, table: str, day: dt.date) -> TableState | None:
+        """The table's last committed state that holds only deliveries before ``day``."""
         best = None
         for r in self.log():
             if (r["layer"], r["table"]) == (layer, table) and r["last_delivery"] is not None \
@@ -214,7 +235,7 @@ class Warehouse:
                 best = r["seq"]
         if best is None:
             return None
-        return self.read(layer, table, self.state(upto_seq=best).get((layer, table)))
+        return self.state(upto_seq=best).get((layer, table))
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))

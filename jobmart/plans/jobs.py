@@ -14,6 +14,7 @@ in :mod:`jobmart.plans.reports`, layer jobs in :mod:`jobmart.plans.layers`.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 from collections.abc import Sequence
 
@@ -299,10 +300,18 @@ def fact_employee_growth(spark, folder):
     return published(spark, "uv", "FactCompanyEmployeeGrowth", _fact(spark, folder))
 
 
+def _headcounts_and_refreshes(spark, folder):
+    """The headcount table, and the days on which a delivery refreshed the layers."""
+    return (_load_employee_counts_rows(spark, folder),
+            feed(spark, folder, "headcount_feed").select(
+                F.col("delivered_on").alias("refresh_date")).distinct())
+
+
 def fact_employee_growth_literal(spark, folder):
     """Headcount fact in compatibility mode, refreshed after every delivery."""
     return published(spark, "uv", "FactCompanyEmployeeGrowth",
-                     U.fact_employee_growth_literal(_load_employee_counts_rows(spark, folder)))
+                     U.fact_employee_growth_literal(
+                         *_headcounts_and_refreshes(spark, folder)))
 
 
 def dim_salaries_view(spark, folder):
@@ -410,7 +419,8 @@ def company_headcount_history(spark, folder, company_id: int = 1):
 def fact_grain_duplicates(spark, folder):
     """Company and record-time keys the compatibility fact stores more than once."""
     return R.fact_grain_duplicates(
-        U.fact_employee_growth_literal(_load_employee_counts_rows(spark, folder)))
+        U.fact_employee_growth_literal(
+                         *_headcounts_and_refreshes(spark, folder)))
 
 
 def remote_share_by_company_size(spark, folder):
@@ -578,6 +588,12 @@ def lookup_rename_propagation(spark, folder, renamed_list: DataFrame,
 
 # ------------------------------------------------------------------- layer jobs
 
+def newest_delivery(tables) -> str:
+    """The last day on which any of the feeds was delivered."""
+    days = [df.agg(F.max("delivered_on").alias("day")) for df in tables.values()]
+    return str(functools.reduce(DataFrame.unionByName, days).agg(F.max("day")).first()[0])
+
+
 def _layers(spark, folder, wh):
     ind = _industry_lookup(spark, folder)
     bl = LY.BusinessLayer(wh, feeds(spark, folder), ind, f"{wh.root}/rejects/job_industries")
@@ -601,7 +617,7 @@ def refresh_usage_layer(spark, folder):
     """Load the business layer up to the last day, then refresh the usage layer from it."""
     wh = new_warehouse(spark)
     bl, ul = _layers(spark, folder, wh)
-    bl.run(LAST_DAY)
+    bl.run(newest_delivery(bl.feeds))
     return ul.run()
 
 
@@ -609,10 +625,10 @@ def replay_delivery_idempotent(spark, folder):
     """Re-apply every loaded delivery with its own run date and count the rows that change."""
     wh = new_warehouse(spark)
     bl, ul = _layers(spark, folder, wh)
-    bl.run(LAST_DAY)
+    bl.run(newest_delivery(bl.feeds))
     ul.run()
     before = LY.snapshot(wh)
-    bl.run(LAST_DAY, reapply=True)
+    bl.run(newest_delivery(bl.feeds), reapply=True)
     ul.run()
     return LY.changed_rows(before, LY.snapshot(wh))
 
@@ -632,7 +648,7 @@ def resume_after_stop(spark, folder, stop_day: str = "2024-03-07", stop_after_wr
     restarted = Warehouse(spark, wh.root, suffix=wh.databases["bv"][2:])
     bl2, _ = _layers(spark, folder, restarted)
     bl2.run(stop_day)
-    return bl2.run(LAST_DAY)
+    return bl2.run(newest_delivery(bl2.feeds))
 
 
 def backfill_late_delivery(spark, folder, late_day: str = "2024-03-05"):
@@ -651,9 +667,10 @@ def backfill_late_delivery(spark, folder, late_day: str = "2024-03-05"):
     withheld = {n: df.filter(F.col("delivered_on") != F.lit(late)) for n, df in all_feeds.items()}
     bl = LY.BusinessLayer(wh, withheld, _industry_lookup(spark, folder))
     bl.run((late - dt.timedelta(days=1)).isoformat(), tables=order)
-    bl.run(LAST_DAY, tables=order)
+    newest = newest_delivery(all_feeds)
+    bl.run(newest, tables=order)
     bl.feeds = all_feeds
-    bl.backfill(late_day, LAST_DAY, tables=order)
+    bl.backfill(late_day, newest, tables=order)
     return LY.row_counts(spark, {
         t: same_rows(wh.read("bv", t), LY.SIMPLE_LOADS[t](all_feeds[f]))
         for t, f in tables.items()}).withColumnRenamed("row_count", "mismatched_rows")

@@ -106,13 +106,14 @@ class BusinessLayer:
             return B.load_job_industries(deliveries, self.industry_lookup, target)
         return SIMPLE_LOADS[table](deliveries, target), None
 
-    def run(self, run_date: str, *, since: str | None = None, reapply: bool = False,
+    def run(self, run_date: str, *, reapply: bool = False,
             stop_after_writes: int | None = None, tables: list[str] | None = None
             ) -> DataFrame:
         """Bring each business table up to ``run_date``; return its row counts.
 
-        A table applies the deliveries after the last one it committed (all of them
-        with ``reapply``, or those from ``since`` on).  ``stop_after_writes`` stops
+        A table applies the deliveries after the last one it committed.  With ``reapply`` it
+        applies all of them again, up to the newest day it holds, so that re-running an old
+        day never rolls a table back.  ``stop_after_writes`` stops
         the run after that many table writes, as an outage would.
         """
         day = dt.date.fromisoformat(str(run_date))
@@ -122,17 +123,15 @@ class BusinessLayer:
             st = current.get((BV, table))
             last = st.last_delivery if st else None
             feed = self.feeds[schemas.TABLE_FEED[table]]
-            todo = feed.filter(F.col("delivered_on") <= F.lit(day))
-            if since is not None:
-                todo = todo.filter(F.col("delivered_on") >= F.lit(since).cast("date"))
-            elif last is not None and not reapply:
+            done = max(day, last) if last else day
+            todo = feed.filter(F.col("delivered_on") <= F.lit(done))
+            if last is not None and not reapply:
                 if last >= day:
                     return False
                 todo = todo.filter(F.col("delivered_on") > F.lit(last))
             target = self.wh.read(BV, table, st) if st else None
-            done = max(day, last) if last else day
             appendable = st is not None and len(st.paths) < self.max_folders
-            if table in INSERT_ONLY and appendable and since is None:
+            if table in INSERT_ONLY and appendable:
                 loaded, rejects = self.load_table(table, todo, None)
                 keys = schemas.BUSINESS_TABLES[table][1]
                 self._write_rejects(rejects, f"run_date={day.isoformat()}")
@@ -170,16 +169,22 @@ class BusinessLayer:
         """Load a delivery that arrived after later days were loaded.
 
         Each table restarts from its last version holding only deliveries before
-        ``late_day`` and re-applies every delivery from ``late_day`` to ``run_date``.
+        ``late_day`` and applies every delivery after that version's own last one, up to
+        ``run_date`` or the newest day the table holds.
         """
         late = dt.date.fromisoformat(str(late_day))
-        day = dt.date.fromisoformat(str(run_date))
+        current = self.wh.state()
         for table in tables or BUSINESS_ORDER:
-            base = self.wh.read_before(BV, table, late)
-            feed = self.feeds[schemas.TABLE_FEED[table]]
-            todo = feed.filter((F.col("delivered_on") >= F.lit(late))
-                               & (F.col("delivered_on") <= F.lit(day)))
-            nxt, rejects = self.load_table(table, todo, base)
+            st = current.get((BV, table))
+            day = max(dt.date.fromisoformat(str(run_date)),
+                      st.last_delivery if st and st.last_delivery else late)
+            base = self.wh.state_before(BV, table, late)
+            todo = self.feeds[schemas.TABLE_FEED[table]].filter(
+                F.col("delivered_on") <= F.lit(day))
+            if base is not None:
+                todo = todo.filter(F.col("delivered_on") > F.lit(base.last_delivery))
+            nxt, rejects = self.load_table(
+                table, todo, self.wh.read(BV, table, base) if base else None)
             self._write_rejects(rejects, f"backfill={late.isoformat()}")
             self.wh.publish(BV, table, nxt, last_delivery=day)
         return self.counts()

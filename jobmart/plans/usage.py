@@ -111,7 +111,7 @@ def fact_employee_growth(employee_counts: DataFrame,
     return target.unionByName(merge.insert_new(target, src, keys))
 
 
-def fact_employee_growth_literal(employee_counts: DataFrame,
+def fact_employee_growth_literal(employee_counts: DataFrame, refreshes: DataFrame,
                                  max_dates: int = 100_000) -> DataFrame:
     """Headcount fact in compatibility mode, refreshed after every delivery, in closed form.
 
@@ -126,11 +126,12 @@ def fact_employee_growth_literal(employee_counts: DataFrame,
       later refresh when its employee count is NULL too (nothing can match it).
 
     Maxima are those of the company's snapshots delivered up to the refresh.
-    The refresh dates (one per delivery day) are broadcast after a size check.
+    ``refreshes`` has one ``refresh_date`` per delivery, also of deliveries that brought no
+    new snapshot; it is broadcast after a size check.
     Everything is an equi-join or an aggregate; no pairs of snapshots are formed.
     """
     ec = employee_counts
-    days = ec.select(F.col("ingest_date").alias("refresh_date")).distinct()
+    days = refreshes.select("refresh_date").distinct()
     last_day = days.agg(F.max("refresh_date")).scalar()
     days = bounded_broadcast(days, max_dates)
     first_with_followers = (ec.filter(F.col("follower_count").isNotNull())

@@ -35,12 +35,13 @@ def read_csv_text(spark: SparkSession, paths: str | Sequence[str],
                   columns: Sequence[str] | None = None, multiline: bool = True) -> DataFrame:
     """Read header CSV file(s) with every column as text, selecting ``columns`` by name.
 
-    Fails when a required column is missing from the header.  ``multiline``
+    Fails when a required column is missing, or when a file's header has other columns or
+    another order than the first file's: values are never matched by place.  ``multiline``
     allows quoted newlines but reads each file in a single task, so it is only
     worth enabling for feeds whose text can span lines.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    opts = dict(CSV_READ, multiLine=multiline, inferSchema=False)
+    opts = dict(CSV_READ, multiLine=multiline, inferSchema=False, enforceSchema=False)
     df = spark.read.options(**opts).csv(paths)
     if columns is None:
         return df

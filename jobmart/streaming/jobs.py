@@ -20,6 +20,7 @@ and never reads it as prior state, so no row is lost or stored twice.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,6 @@ def read_feed_stream(spark: SparkSession, landing: str, feed: str,
     cols = schemas.FEED_COLUMNS[feed]
     opts = dict(CSV_READ, multiLine=feed in schemas.MULTILINE_FEEDS, enforceSchema=False,
                 maxFilesPerTrigger=files_per_batch)
-    opts.pop("mode", None)
     df = spark.readStream.schema(text_schema(cols)).options(**opts).csv(landing_glob(landing, feed))
     return df.select(*cols, delivery_day().alias("delivered_on"))
 
@@ -59,13 +59,18 @@ class BatchTable:
     """
 
     def __init__(self, wh: Warehouse, layer: str, name: str, schema: T.StructType,
-                 keys: Sequence[str], append_only: bool, query: str = ""):
+                 keys: Sequence[str], append_only: bool, checkpoint: str):
         self.wh, self.layer, self.name = wh, layer, name
         self.schema, self.keys, self.append_only = schema, list(keys), append_only
-        self.query = query or name
+        self.checkpoint = checkpoint
+
+    @functools.cached_property
+    def query(self) -> str:
+        """The streaming query's own id: a new checkpoint counts its batches from 0 again."""
+        return self.wh.spark.read.json(f"{self.checkpoint}/metadata").first()["id"]
 
     def tag(self, batch_id: int) -> str:
-        return f"{self.query}-b{batch_id}"
+        return f"{self.name}-{self.query}-b{batch_id}"
 
     def done(self, batch_id: int) -> bool:
         tag = self.tag(batch_id)
@@ -85,10 +90,6 @@ class BatchTable:
         return self.state()
 
 
-def _schema_copy(s: T.StructType) -> T.StructType:
-    return T.StructType(list(s.fields))
-
-
 def run_stream(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
                name: str | None = None) -> None:
     """Process everything available now in micro-batches, then stop (restartable)."""
@@ -110,7 +111,7 @@ def insert_only_stream(spark: SparkSession, wh: Warehouse, landing: str, checkpo
                        files_per_batch: int = 1) -> DataFrame:
     """Append each batch's new keys to an insert-only business table; return the table."""
     schema, keys = schemas.BUSINESS_TABLES[table]
-    tbl = BatchTable(wh, "bv", table, _schema_copy(schema), keys, append_only=True)
+    tbl = BatchTable(wh, "bv", table, schema, keys, append_only=True, checkpoint=checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if tbl.done(batch_id):
@@ -142,9 +143,9 @@ def stream_job_industry_validation(spark, wh, landing, checkpoint, industry_look
     appends its rejects there under the same batch tag as its accepted pairs.
     """
     schema, keys = schemas.BUSINESS_TABLES["job_industries"]
-    tbl = BatchTable(wh, "bv", "job_industries", _schema_copy(schema), keys, append_only=True)
+    tbl = BatchTable(wh, "bv", "job_industries", schema, keys, append_only=True, checkpoint=checkpoint)
     quarantine = BatchTable(wh, "bv", "job_industry_rejects", schemas.JOB_INDUSTRY_REJECTS, [],
-                            append_only=True)
+                            append_only=True, checkpoint=checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         accepted, rejects = B.load_job_industries(batch, industry_lookup)
@@ -169,7 +170,7 @@ def read_quarantine(wh: Warehouse) -> DataFrame | None:
 def stream_job_postings_upsert(spark, wh, landing, checkpoint, files_per_batch=1):
     """Merge each batch of posting files into the business postings table."""
     tbl = BatchTable(wh, "bv", "job_postings", schemas.BV_JOB_POSTINGS, ["job_id", "work_type"],
-                     append_only=False)
+                     append_only=False, checkpoint=checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if not tbl.done(batch_id):
@@ -182,8 +183,10 @@ def stream_job_postings_upsert(spark, wh, landing, checkpoint, files_per_batch=1
 
 def stream_company_dimension(spark, wh, landing, checkpoint, files_per_batch=1):
     """Per batch: merge company files into the business table, then upsert the dimension."""
-    bv = BatchTable(wh, "bv", "companies", schemas.BV_COMPANIES, ["company_id"], False)
-    uv = BatchTable(wh, "uv", "DimCompanies", schemas.UV_DIM_COMPANIES, ["company_id"], False)
+    bv = BatchTable(wh, "bv", "companies", schemas.BV_COMPANIES, ["company_id"], False,
+                    checkpoint)
+    uv = BatchTable(wh, "uv", "DimCompanies", schemas.UV_DIM_COMPANIES, ["company_id"], False,
+                    checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         day = _last_day(batch)
@@ -223,7 +226,7 @@ def stream_arrival_gate(spark: SparkSession, wh: Warehouse, listing_folder: str,
              .agg(F.count(F.lit(1)).alias("fresh_files")))
     out = BatchTable(wh, "uv", "arrival_gate", T.StructType([
         T.StructField("zone", T.StringType()), T.StructField("run_date", T.DateType()),
-        T.StructField("fresh_files", T.LongType())]), ["zone", "run_date"], False)
+        T.StructField("fresh_files", T.LongType())]), ["zone", "run_date"], False, checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if out.done(batch_id):

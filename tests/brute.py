@@ -211,14 +211,14 @@ def load_job_industries(feed: pd.DataFrame, lookup_ids: set):
     return {k + (d,) for k, d in state.items()}, rejects
 
 
-def fact_literal(business: set):
-    """Fold the compatibility-mode headcount fact, refreshing after every delivery day.
+def fact_literal(business: set, days):
+    """Fold the compatibility-mode headcount fact, refreshing on each of ``days``, the delivery days.
 
     ``business`` holds load_employee_counts rows: (company_id, employee_count,
     follower_count, time_recorded, date_time_recorded, date_recorded, ingest_date).
     """
     facts = []
-    for day in sorted({r[6] for r in business}):
+    for day in sorted(days):
         visible = [r for r in business if r[6] <= day]
         maxima = defaultdict(lambda: [None, None])
         for r in visible:

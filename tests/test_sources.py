@@ -38,6 +38,15 @@ def test_missing_header_column_fails(spark):
         files.read_csv_text(spark, path, ["company_id", "name"])
 
 
+@pytest.mark.parametrize("second", ["name string, company_id string", "company_id string"])
+def test_a_later_file_with_another_header_fails(spark, second):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    files.write_csv(spark.createDataFrame([("1", "a")], "company_id string, name string"), f"{folder}/1")
+    files.write_csv(spark.createDataFrame([("b", "2")[:second.count(",") + 1]], second), f"{folder}/2")
+    with pytest.raises(Exception, match="(?i)header"):
+        files.read_csv_text(spark, [f"{folder}/1", f"{folder}/2"], ["company_id", "name"]).collect()
+
+
 def test_landed_feed_takes_day_from_folder(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     cols = schemas.FEED_COLUMNS["job_skill_feed"]

@@ -1,8 +1,11 @@
 """Streaming loads over a landing folder built by the test, with a restart in between."""
 
 import datetime as dt
+import os
 import tempfile
 
+import pytest
+
 from jobmart.operators.tables import Warehouse
 from jobmart.plans import business as B
 from jobmart.sources import files
@@ -40,3 +43,23 @@ def test_headcount_stream_restarts_without_loss_or_duplicates(spark):
     want = B.load_employee_counts(batch)
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert out.count() == 5  # (2, NULL time) is re-sent on the 3rd: the same key
+
+
+def test_headcount_stream_with_a_new_checkpoint_keeps_new_files(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    wh = Warehouse(spark, f"{root}/wh", suffix="_s2")
+    land(spark, f"{root}/landing", "2024-03-01", [("1", "10", "5", "1700000000")])
+    streams.stream_employee_counts(spark, wh, f"{root}/landing", f"{root}/first")
+    land(spark, f"{root}/landing", "2024-03-02", [("2", "10", "5", "1700000000")])
+    out = streams.stream_employee_counts(spark, wh, f"{root}/landing", f"{root}/second")
+    assert sorted(r.company_id for r in out.collect()) == [1, 2]
+
+
+def test_a_cut_off_row_stops_the_stream(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(f"{root}/landing/z/2024-03-01")
+    with open(f"{root}/landing/z/2024-03-01/employee_counts.csv", "w") as file:
+        file.write("company_id,employee_count,follower_count,time_recorded\n1,2,3,1700000000\n2\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        streams.stream_employee_counts(spark, Warehouse(spark, f"{root}/wh", suffix="_s3"),
+                                       f"{root}/landing", f"{root}/checkpoint")

@@ -72,6 +72,38 @@ def test_backfill_and_replay_change_nothing(spark, data_dir):
     assert all(r[1] == 0 for r in jobs.replay_delivery_idempotent(spark, folder).collect())
 
 
+@pytest.mark.parametrize("loads", [["2024-03-14"], ["2024-03-03", "2024-03-09", "2024-03-14"]])
+def test_late_and_repeated_days_end_as_an_in_order_load(spark, data_dir, wh, loads):
+    folder = f"{data_dir}/sf0.001"
+    ind = LK.industry_lookup(files.read_table(spark, folder, "industry_list"), "2024-03-14")
+    complete, late = jobs.feeds(spark, folder), dt.date(2024, 3, 5)
+    bl = LY.BusinessLayer(wh, {n: df.filter(F.col("delivered_on") != F.lit(late))
+                               for n, df in complete.items()}, ind)
+    for day in loads:
+        bl.run(day)
+    bl.feeds = complete
+    bl.backfill("2024-03-05", "2024-03-05")
+    other = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), suffix="_in_order")
+    LY.BusinessLayer(other, complete, ind).run("2024-03-14")
+    for table in LY.BUSINESS_ORDER:
+        assert same_rows(wh.read("bv", table), other.read("bv", table)).count() == 0, table
+    bl.run("2024-03-05", reapply=True)
+    for table in LY.BUSINESS_ORDER:
+        assert same_rows(wh.read("bv", table), other.read("bv", table)).count() == 0, table
+
+
+def test_a_new_session_appends_to_a_widened_table(spark, wh):
+    row = (1, 2147483647, -5, "1", None, None, dt.date(2024, 3, 1))
+    wh.publish("bv", "employee_counts", spark.createDataFrame([row], schemas.BV_EMPLOYEE_COUNTS))
+    wh.widen("bv", "employee_counts", {"employee_count": "bigint"})
+    later = Warehouse(spark, wh.root, suffix="_later")  # its catalog knows no table yet
+    more = spark.createDataFrame([(2, *row[1:])], schemas.BV_EMPLOYEE_COUNTS)
+    later.append("bv", "employee_counts", more)
+    t = later.table("bv", "employee_counts")
+    assert dict(t.dtypes)["employee_count"] == "bigint"
+    assert sorted(map(tuple, t.collect())) == [row, (2, *row[1:])]
+
+
 def test_gate_failure_writes_nothing(spark, data_dir, wh):
     folder = f"{data_dir}/sf0.001"
     listing = spark.createDataFrame([("/landing/z/2024-03-14/a.csv", dt.datetime(2024, 3, 14), 1)],

@@ -16,9 +16,13 @@ from tests.test_loads import norm, pdf, sdf
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_fact_employee_growth_literal_matches_fold(spark, data_dir, folder):
     business = brute.load_employee_counts(pdf(data_dir, folder, "headcount_feed"))
-    want = Counter(tuple(norm(v) for v in r) for r in brute.fact_literal(business))
+    deliveries = sdf(spark, data_dir, folder, "headcount_feed").select("delivered_on").distinct()
+    want = Counter(tuple(norm(v) for v in r) for r in brute.fact_literal(
+        business, {r.delivered_on for r in deliveries.collect()}))
     ec = B.load_employee_counts(sdf(spark, data_dir, folder, "headcount_feed"))
-    got = Counter(tuple(norm(v) for v in r) for r in U.fact_employee_growth_literal(ec).collect())
+    refreshes = deliveries.withColumnRenamed("delivered_on", "refresh_date")
+    got = Counter(tuple(norm(v) for v in r)
+                  for r in U.fact_employee_growth_literal(ec, refreshes).collect())
     assert got == want
 
 
@@ -31,8 +35,10 @@ def test_fact_literal_drops_shared_follower_count_and_repeats_empty_snapshots(sp
         (3, None, None, "200", ts, ts.date(), d1),  # nothing to match: inserted at each refresh
     ]
     ec = spark.createDataFrame(rows, schemas.BV_EMPLOYEE_COUNTS)
-    out = U.fact_employee_growth_literal(ec).orderBy("company_id", "ingest_date").collect()
-    assert [r["company_id"] for r in out] == [1, 3, 3]
+    # The third delivery brings no new snapshot and still refreshes the fact.
+    refreshes = spark.createDataFrame([(d1,), (d2,), (dt.date(2024, 3, 3),)], "refresh_date date")
+    out = U.fact_employee_growth_literal(ec, refreshes).orderBy("company_id", "ingest_date").collect()
+    assert [r["company_id"] for r in out] == [1, 3, 3, 3]
 
 
 def test_fact_keeps_every_snapshot_and_company_maxima(spark):
