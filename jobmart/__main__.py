@@ -3,6 +3,7 @@
     python -m jobmart list
     python -m jobmart run load_companies /data/feeds --output /data/out/companies
     python -m jobmart run top_hiring_companies /data/feeds --show 10
+    python -m jobmart daily /data/warehouse /data/landing/zone1 2024-03-14 --lookups /data/lookups
 
 The session is taken from ``spark-submit``/``pyspark`` settings; set
 ``spark.checkpoint.dir`` to a folder every executor can reach for the jobs that
@@ -17,7 +18,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from jobmart.plans import jobs
+from jobmart.plans import daily, jobs
+from jobmart.sources.files import read_table
 
 
 def job_names() -> list[str]:
@@ -39,12 +41,26 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding <table>.parquet inputs")
     run.add_argument("--output", help="write the result here (Parquet)")
     run.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    day = sub.add_parser("daily", help="load a day's landed files into a lasting warehouse")
+    day.add_argument("warehouse", help="the warehouse's folder; created by the first run")
+    day.add_argument("landing", help="folder holding <yyyy-mm-dd>/<feed file>.csv")
+    day.add_argument("run_date", help="yyyy-mm-dd")
+    day.add_argument("--lookups", required=True,
+                     help="folder holding industry_list.parquet and skill_list.parquet")
     args = p.parse_args(argv)
     if args.cmd == "list":
         for name in job_names():
             doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}".rstrip())
         return 0
+    if args.cmd == "daily":
+        spark = SparkSession.builder.appName("jobmart-daily").getOrCreate()
+        done = daily.run_day(spark, args.warehouse, args.landing, args.run_date,
+                             read_table(spark, args.lookups, "industry_list"),
+                             read_table(spark, args.lookups, "skill_list")).collect()
+        for row in done:
+            print(*row, sep="\t")
+        return 0 if done[0]["verdict"] == "OK" else 1
     spark = SparkSession.builder.appName(f"jobmart-{args.job}").getOrCreate()
     df = getattr(jobs, args.job)(spark, args.folder)
     if args.output:

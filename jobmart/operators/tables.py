@@ -127,16 +127,21 @@ class Warehouse:
         return path
 
     def append(self, layer: str, table: str, df: DataFrame,
-               last_delivery: dt.date | str | None = None, name: str | None = None) -> str:
+               last_delivery: dt.date | str | None = None, name: str | None = None,
+               max_folders: int = 32) -> str:
         """Add ``df``'s rows to the table as one more folder of its current version.
 
         Only the new rows are written.  The folder counts as part of the table once
         its commit is logged, so a failed append is invisible to the library's
         readers and is simply redone in a new folder; ``name`` tags the commit.
+        A table of ``max_folders`` folders is written anew as one full version instead.
         """
         cur = self.state().get((layer, table))
         if cur is None:
-            return self.publish(layer, table, df, last_delivery)
+            return self.publish(layer, table, df, last_delivery, name=name)
+        if len(cur.paths) >= max_folders:
+            rows = self.read(layer, table, cur).unionByName(self._as_stored(layer, table, df))
+            return self.publish(layer, table, rows, last_delivery, name=name)
         version = name or self._version()
         path = f"{cur.location}/append-{version}-{uuid.uuid4().hex[:8]}"
         df = self._as_stored(layer, table, df)

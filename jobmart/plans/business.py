@@ -215,7 +215,9 @@ def clean_postings(feed: DataFrame) -> DataFrame:
     count = lambda c: F.when(F.col(c).isNull(), F.lit(0)).otherwise(truncated(c, "int"))
     df = df.withColumns({
         "job_id": F.col("job_id").try_cast("bigint"),
-        "company_id": F.coalesce(F.col("company_id").try_cast("bigint"), F.lit(0).cast("bigint")),
+        # Only a missing id means "unknown company" (0); text that is not a number stays NULL.
+        "company_id": F.when(F.col("company_id").isNull(), F.lit(0).cast("bigint")).otherwise(
+            F.coalesce(F.col("company_id").try_cast("bigint"), truncated("company_id", "bigint"))),
         "applies": count("applies"),
         "views": count("views"),
         "remote_allowed": F.coalesce(F.col("remote_allowed"), F.lit("0")),

@@ -130,13 +130,12 @@ class BusinessLayer:
                     return False
                 todo = todo.filter(F.col("delivered_on") > F.lit(last))
             target = self.wh.read(BV, table, st) if st else None
-            appendable = st is not None and len(st.paths) < self.max_folders
-            if table in INSERT_ONLY and appendable:
+            if table in INSERT_ONLY and st is not None:
                 loaded, rejects = self.load_table(table, todo, None)
                 keys = schemas.BUSINESS_TABLES[table][1]
                 self._write_rejects(rejects, f"run_date={day.isoformat()}")
                 self.wh.append(BV, table, merge.insert_new(target.select(*keys), loaded, keys),
-                               last_delivery=done)
+                               last_delivery=done, max_folders=self.max_folders)
             else:
                 nxt, rejects = self.load_table(table, todo, target)
                 self._write_rejects(rejects, f"run_date={day.isoformat()}")

@@ -38,14 +38,17 @@ from jobmart.sources.files import CSV_READ, text_schema
 from jobmart.sources.landing import delivery_day, landing_glob
 
 def read_feed_stream(spark: SparkSession, landing: str, feed: str,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Stream a feed's landed CSV files as text rows plus ``delivered_on`` from the folder name.
 
-    Files are taken oldest first, ``files_per_batch`` at a time.
+    A batch takes all files that have landed, so a delivery split over several files is merged
+    as one.  ``files_per_batch`` takes that many at a time, oldest first; set it only where
+    every delivery is one file.
     """
     cols = schemas.FEED_COLUMNS[feed]
-    opts = dict(CSV_READ, multiLine=feed in schemas.MULTILINE_FEEDS, enforceSchema=False,
-                maxFilesPerTrigger=files_per_batch)
+    opts = dict(CSV_READ, multiLine=feed in schemas.MULTILINE_FEEDS, enforceSchema=False)
+    if files_per_batch is not None:
+        opts["maxFilesPerTrigger"] = files_per_batch
     df = spark.readStream.schema(text_schema(cols)).options(**opts).csv(landing_glob(landing, feed))
     return df.select(*cols, delivery_day().alias("delivered_on"))
 
@@ -108,7 +111,7 @@ def _last_day(batch: DataFrame):
 def insert_only_stream(spark: SparkSession, wh: Warehouse, landing: str, checkpoint: str,
                        feed: str, table: str, load: Callable[[DataFrame, DataFrame | None],
                                                              DataFrame],
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Append each batch's new keys to an insert-only business table; return the table."""
     schema, keys = schemas.BUSINESS_TABLES[table]
     tbl = BatchTable(wh, "bv", table, schema, keys, append_only=True, checkpoint=checkpoint)
@@ -125,18 +128,18 @@ def insert_only_stream(spark: SparkSession, wh: Warehouse, landing: str, checkpo
     return tbl.read()
 
 
-def stream_employee_counts(spark, wh, landing, checkpoint, files_per_batch=1):
+def stream_employee_counts(spark, wh, landing, checkpoint, files_per_batch=None):
     return insert_only_stream(spark, wh, landing, checkpoint, "headcount_feed",
                               "employee_counts", B.load_employee_counts, files_per_batch)
 
 
-def stream_job_skills(spark, wh, landing, checkpoint, files_per_batch=1):
+def stream_job_skills(spark, wh, landing, checkpoint, files_per_batch=None):
     return insert_only_stream(spark, wh, landing, checkpoint, "job_skill_feed", "job_skills",
                               B.load_job_skills, files_per_batch)
 
 
 def stream_job_industry_validation(spark, wh, landing, checkpoint, industry_lookup: DataFrame,
-                                   files_per_batch=1) -> DataFrame:
+                                   files_per_batch=None) -> DataFrame:
     """Route unknown industry ids to the quarantine table and append new accepted pairs.
 
     The quarantine is the warehouse table ``bv.job_industry_rejects``; each batch
@@ -167,7 +170,7 @@ def read_quarantine(wh: Warehouse) -> DataFrame | None:
     return wh.read("bv", "job_industry_rejects")
 
 
-def stream_job_postings_upsert(spark, wh, landing, checkpoint, files_per_batch=1):
+def stream_job_postings_upsert(spark, wh, landing, checkpoint, files_per_batch=None):
     """Merge each batch of posting files into the business postings table."""
     tbl = BatchTable(wh, "bv", "job_postings", schemas.BV_JOB_POSTINGS, ["job_id", "work_type"],
                      append_only=False, checkpoint=checkpoint)
@@ -181,7 +184,7 @@ def stream_job_postings_upsert(spark, wh, landing, checkpoint, files_per_batch=1
     return tbl.read()
 
 
-def stream_company_dimension(spark, wh, landing, checkpoint, files_per_batch=1):
+def stream_company_dimension(spark, wh, landing, checkpoint, files_per_batch=None):
     """Per batch: merge company files into the business table, then upsert the dimension."""
     bv = BatchTable(wh, "bv", "companies", schemas.BV_COMPANIES, ["company_id"], False,
                     checkpoint)

@@ -63,3 +63,14 @@ def test_a_cut_off_row_stops_the_stream(spark):
     with pytest.raises(Exception, match="(?i)malformed"):
         streams.stream_employee_counts(spark, Warehouse(spark, f"{root}/wh", suffix="_s3"),
                                        f"{root}/landing", f"{root}/checkpoint")
+
+
+def test_a_delivery_split_over_files_is_merged_as_one(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    rows = [("1", "10", "5", "1700000000"), ("1", "30", "5", "1700000000"),
+            ("1", "20", "5", "1700000000")]
+    path = f"{root}/landing/z/2024-03-01/employee_counts.csv"
+    files.write_csv(spark.createDataFrame(rows, HEADCOUNT).repartition(3, "employee_count"), path)
+    out = streams.stream_employee_counts(spark, Warehouse(spark, f"{root}/wh", suffix="_s4"),
+                                         f"{root}/landing", f"{root}/checkpoint")
+    assert [(r.company_id, r.employee_count) for r in out.collect()] == [(1, 30)]

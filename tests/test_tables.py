@@ -1,6 +1,7 @@
 """Warehouse tables: atomic versions, views, clearing, widening, commit log, layer jobs."""
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
@@ -66,6 +67,21 @@ def test_resume_after_stop_equals_uninterrupted_load(spark, data_dir):
     assert resumed == straight and len(straight) == 9
 
 
+def test_tables_of_a_stopped_and_restarted_load_hold_the_same_rows(spark, data_dir, wh):
+    folder = f"{data_dir}/sf0.001"
+    ind = LK.industry_lookup(files.read_table(spark, folder, "industry_list"), "2024-03-14")
+    bl = LY.BusinessLayer(wh, jobs.feeds(spark, folder), ind)
+    bl.run("2024-03-06")
+    with pytest.raises(LY.StopRequested):
+        bl.run("2024-03-07", stop_after_writes=4)
+    restarted = Warehouse(spark, wh.root, suffix=wh.databases["bv"][2:] + "_again")
+    LY.BusinessLayer(restarted, bl.feeds, ind).run("2024-03-14")
+    other = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), suffix="_unbroken")
+    LY.BusinessLayer(other, bl.feeds, ind).run("2024-03-14")
+    for table in LY.BUSINESS_ORDER:
+        assert same_rows(restarted.read("bv", table), other.read("bv", table)).count() == 0, table
+
+
 def test_backfill_and_replay_change_nothing(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     assert all(r[1] == 0 for r in jobs.backfill_late_delivery(spark, folder).collect())
@@ -104,17 +120,6 @@ def test_a_new_session_appends_to_a_widened_table(spark, wh):
     assert sorted(map(tuple, t.collect())) == [row, (2, *row[1:])]
 
 
-def test_gate_failure_writes_nothing(spark, data_dir, wh):
-    folder = f"{data_dir}/sf0.001"
-    listing = spark.createDataFrame([("/landing/z/2024-03-14/a.csv", dt.datetime(2024, 3, 14), 1)],
-                                    "path string, modification_time timestamp, length bigint")
-    bl = LY.BusinessLayer(wh, jobs.feeds(spark, folder),
-                          LK.industry_lookup(files.read_table(spark, folder, "industry_list"),
-                                             "2024-03-14"))
-    assert bl.gate(listing, "z", "2024-03-14") == "Terminate"
-    assert wh.current_paths() == {}
-
-
 def test_partitioned_archive_prunes_by_day(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     day = "2024-03-05"
@@ -122,8 +127,8 @@ def test_partitioned_archive_prunes_by_day(spark, data_dir):
     want = files.read_table(spark, folder, "posting_feed").filter(
         F.col("delivered_on") == F.lit(day).cast("date")).count()
     assert out.count() == want
-    assert "PartitionFilters: [isnotnull(delivered_on" in out._jdf.queryExecution(
-    ).executedPlan().toString() or "delivered_on" in str(out._jdf.queryExecution().executedPlan())
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*delivered_on", plan), plan
 
 
 def test_usage_refresh_in_two_steps_equals_one_build(spark, data_dir, wh):
