@@ -39,6 +39,16 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def row_key() -> Column:
+    """A document's id together with a hash of its text, never null.
+
+    Ids may be missing or repeated, so an id alone does not tell which row is meant.  Rows with
+    an id sort before those without.
+    """
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
+                    F.xxhash64(text_or_empty()).alias("text_key"))
+
+
 def bounded_share(df: DataFrame, key: str, max_rows: int) -> DataFrame:
     """About ``max_rows`` rows of ``df``, picked by a hash of ``key``; all rows if there are fewer.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.common import materialize, text_or_empty
+from jobmart.llm.common import materialize, row_key, text_or_empty
 from jobmart.operators.lookup import bounded_broadcast
 
 # Each mask keeps three pairs of neighbouring words in a window of 12 and ignores the rest;
@@ -105,8 +105,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, span: int = 15,
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = 15,
                       similarity: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; all columns stay."""
+    """``docs`` without the documents that hold a benchmark passage; all columns stay.
+
+    Each row is judged by its own text, also where a ``doc_id`` is missing or repeated.
+    """
+    keyed = docs.select(row_key().alias("doc_id"), "text")
     gone = bounded_broadcast(materialize(
-        contaminated(docs, benchmark, span, similarity)
-        .select(F.col("doc_id").alias("gone_id")).distinct()))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+        contaminated(keyed, benchmark, span, similarity)
+        .select(F.col("doc_id").alias("gone")).distinct()))
+    return docs.join(gone, row_key() == gone["gone"], "left_anti")

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.common import materialize
+from jobmart.llm.common import materialize, row_key
 from jobmart.operators.lookup import bounded_broadcast
 
 SEED = 42
@@ -186,16 +186,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 def keep_one_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates; all columns stay.
 
-    The document with the smallest ``doc_id`` stays.  Of rows that repeat this id one stays.
-    Rows without a ``doc_id`` stay only if their group has no other document.
+    The document with the smallest ``doc_id`` stays, and one row of it if it is repeated.
+    Different texts that share a ``doc_id``, or have none, are different documents.  A row
+    without a ``doc_id`` stays only if its group has no other document.
     """
-    classes = materialize(near_duplicates(docs, shingle_words, max_bits))
-    gone = classes.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .select(F.col("doc_id").alias("gone_id")).distinct()
+    classes = materialize(near_duplicates(docs.select(row_key().alias("doc_id"), "text"),
+                                          shingle_words, max_bits))
+    gone = classes.filter("doc_id != component_id").select(F.col("doc_id").alias("gone")).distinct()
     gone = bounded_broadcast(materialize(gone))
-    kept = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
-    repeated = classes.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
+    kept = docs.join(gone, row_key() == gone["gone"], "left_anti")
+    repeated = classes.filter("doc_id = component_id") \
         .groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
     if repeated.isEmpty():
         return kept
-    return kept.dropDuplicates(["doc_id"])
+    return kept.withColumn("_row_key", row_key()).dropDuplicates(["_row_key"]).drop("_row_key")

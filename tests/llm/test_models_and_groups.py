@@ -65,6 +65,14 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_stay_though_their_ids_are_missing_or_equal(spark):
+    other, third = " ".join(reversed(PROSE.split())), " ".join(sorted(PROSE.split()))
+    rows = [(1, PROSE), (None, PROSE), (None, other), (None, other), (5, third), (5, "one more text"), (5, third)]
+    kept = simhash.keep_one_each(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted(
+        [(1, PROSE), (0, other), (5, third), (5, "one more text")])
+
+
 def test_quality_rules_measure_and_decide(spark):
     line = "one two three four five six\n"
     rows = [*ODD, (20, PROSE + "\n" + PROSE), (21, line + "a b c\n" + line + "\n\n"), (22, "ab* " * 3 + PROSE)]

@@ -143,3 +143,10 @@ def test_edited_benchmark_passages_are_found(spark):
     kept = decontaminate.drop_contaminated(documents(spark, rows), bench)
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
     assert kept.columns == documents(spark, rows).columns
+
+
+def test_clean_documents_stay_beside_a_contaminated_one_with_their_id(spark):
+    rows = [(None, "so " + PROSE), (None, "a clean text without an id"), (7, PROSE), (7, "another clean text")]
+    bench = spark.createDataFrame([(10, PROSE)], "item_id long, text string")
+    kept = decontaminate.drop_contaminated(documents(spark, rows), bench)
+    assert sorted(r.text for r in kept.collect()) == ["a clean text without an id", "another clean text"]
