@@ -1,6 +1,8 @@
 """Operators made of column functions, against brute force in plain Python."""
 
 import hashlib
+import itertools
+import math
 import re
 from collections import Counter
 
@@ -145,6 +147,29 @@ def test_edited_benchmark_passages_are_found(spark):
     assert kept.columns == documents(spark, rows).columns
 
 
+def test_masks_leave_no_accepted_edit_out():
+    for words in range(1, 21):
+        edits = words - math.ceil(words * 0.8)
+        kept = [{at + p for p in mask} for mask in decontaminate.masks_for(words, 0.8)
+                for at in range(words - mask[-1])]
+        for changed in itertools.combinations(range(words), edits):
+            # In a long item, some 15 neighbours have to agree in 12 places.
+            if words <= 15 or any(sum(at <= c < at + 15 for c in changed) <= 3 for at in range(words - 14)):
+                assert any(k.isdisjoint(changed) for k in kept), (words, changed)
+
+
+def test_short_items_are_found_with_and_without_edits(spark):
+    words = PROSE.split()
+    rows = [(n, "well " + " ".join(words[:n]) + " then") for n in (3, 9, 10, 12)]
+    rows += [(112, " ".join(["changed", *words[1:12]])), (109, " ".join([*words[:4], "changed", *words[5:9]])),
+             (209, " ".join([*words[:3], "two", "changed", *words[5:9]]))]
+    for n, expected in [(3, {3, 9, 10, 12, 109, 209}), (9, {9, 10, 12, 109, 112}), (12, {10, 12, 112})]:
+        bench = spark.createDataFrame([(n, " ".join(words[:n])), (99, "of words that stand nowhere")],
+                                      "item_id long, text string")
+        got = decontaminate.contaminated(documents(spark, rows), bench).collect()
+        assert {(r.doc_id, r.item_id) for r in got} == {(d, n) for d in expected}
+
+
 def test_clean_documents_stay_beside_a_contaminated_one_with_their_id(spark):
     rows = [(None, "so " + PROSE), (None, "a clean text without an id"), (7, PROSE), (7, "another clean text")]
     bench = spark.createDataFrame([(10, PROSE)], "item_id long, text string")
