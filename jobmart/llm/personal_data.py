@@ -6,6 +6,9 @@ documents that hold value ``e`` and ``p(e|t)`` the same share among documents wi
 ``t`` discloses ``1 - log p(e|t) / log p(e)`` of the information in ``e``: 0 for an unrelated
 term, 1 for a term that occurs with ``e`` only.  Terms above one threshold are generalised,
 terms above a higher one are removed.
+
+Most protected values stand in a handful of documents.  So ``p(e|t)`` is smoothed towards
+``p(e)`` instead of asking for many occurrences: the rarer a term, the less its count says.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ KINDS = tuple(PATTERNS)
 IP_VALUE = r"^0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2}|)(?:\.0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2}|)){3}$"
 AROUND = 80
 TERM = r"\p{L}{4,}"
+# Weight of p(e) in the estimate of p(e|t), in documents.
+PRIOR_DOCS = 0.5
 
 
 def digits(value: Column) -> Column:
@@ -124,15 +129,16 @@ def disclosing_terms(docs: DataFrame, nearby: DataFrame, min_contexts: int,
     total = docs.agg(F.count("*").alias("n_docs"))
     scored = together.join(holders, "entity").join(n_term, "term") \
         .join(F.broadcast(total), F.lit(True)).filter(F.col("n_docs") > F.col("n_entity"))
-    share = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
-    disclosure = 1 - F.log(share) / F.log(F.col("n_entity") / F.col("n_docs"))
+    prior = F.col("n_entity") / F.col("n_docs")
+    share = (F.col("n_both") + PRIOR_DOCS * prior) / (F.col("n_term") + PRIOR_DOCS)
+    disclosure = 1 - F.log(F.least(share, F.lit(1.0))) / F.log(prior)
     return scored.select("entity", "term", disclosure.alias("disclosure")) \
         .filter(F.col("disclosure") >= generalise_at) \
         .withColumn("action", F.when(F.col("disclosure") >= remove_at, "removed")
                     .otherwise("generalised"))
 
 
-def sanitise_plan(docs: DataFrame, min_contexts: int = 5, generalise_at: float = 0.8,
+def sanitise_plan(docs: DataFrame, min_contexts: int = 2, generalise_at: float = 0.8,
                   remove_at: float = 0.95) -> DataFrame:
     """One row per document: ``doc_id``, ``spans`` and ``n_terms``.
 

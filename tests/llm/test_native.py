@@ -97,6 +97,18 @@ def test_nickname_beside_an_address_is_disclosing(spark):
     assert got[100].n_terms == 0
 
 
+def test_two_contexts_are_enough_but_copies_are_not(spark):
+    # The addresses are made up for this test.
+    rows = [(1, "alpha says zebulon at zed@mail.example.org about boats"),
+            (2, "bravo asks zebulon at zed@mail.example.org about trains"),
+            (3, "delta says yolanda at yo@mail.example.org about boats"),
+            (4, "delta says yolanda at yo@mail.example.org about boats")]
+    rows += [(100 + i, f"delta says and bravo asks about the weather number {i}") for i in range(60)]
+    got = {r.doc_id: r for r in personal_data.sanitise_plan(documents(spark, rows)).collect()}
+    assert [[s.value for s in got[i].spans if s.kind not in PERSONAL] for i in (1, 2, 3, 4)] == [
+        ["zebulon"], ["zebulon"], [], []]
+
+
 def S_written(spans):
     return [f"{s.kind}:{s.start}:{s.end}" for s in spans]
 
