@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.llm import (decontaminate, html_text, language_mixture, packing, personal_data,
-                         quality_model, quality_rules, secret_scan, simhash)
+                         quality_model, quality_rules, ranked_search, repeated_passages, secret_scan,
+                         simhash)
 from jobmart.llm import spans as S
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
@@ -92,3 +93,15 @@ def text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.main_text(table(spark, folder, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages of 35 words that the corpus repeats."""
+    return repeated_passages.without_repeats(table(spark, folder, "documents"), min_words=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.top_documents(table(spark, folder, "documents"),
+                                       table(spark, folder, "benchmark"), "item_id", top=20)
