@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -20,10 +21,14 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+DEFINITION = "byte_bpe_50k.json"
+# The split pattern cannot read longer runs of white space.
+LONG_SPACE = re.compile(r"\s{100000}")
 END_OF_TEXT = "<|endoftext|>"
 END_ID = 1
 SEQUENCES_PER_TASK = 1 << 40
@@ -38,6 +43,18 @@ def tokenizer(ranks: bytes) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: len(vocabulary)})
 
 
+@functools.lru_cache(maxsize=2)
+def slow_tokenizer(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
+
+
+def encode(text: str, ranks: bytes, definition: str) -> list[int]:
+    """The ids of a text.  Both tokenizers give the same; the second takes any text, but longer."""
+    if len(text) >= 100_000 and LONG_SPACE.search(text):
+        return slow_tokenizer(definition).encode(text, add_special_tokens=False).ids
+    return tokenizer(ranks).encode(text, allowed_special="all")
+
+
 class Packer:
     """Places documents into windows of ``size`` ids and hands out the pieces.
 
@@ -125,18 +142,19 @@ def pack(docs: DataFrame, vocabulary_folder: str | None = None, size: int = 2048
     read on the Spark driver only.  Null ids and repeated rows are packed like any other row.
     """
     folder = vocabulary_folder or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, RANKS), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(os.path.join(folder, RANKS), "rb") as ranks, \
+            open(os.path.join(folder, DEFINITION), encoding="utf-8") as definition:
+        vocabulary = docs.sparkSession.sparkContext.broadcast((ranks.read(), definition.read()))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")) \
-        .mapInPandas(_packing_task(lambda: ranks.value, size, with_ids),
+        .mapInPandas(_packing_task(lambda: vocabulary.value, size, with_ids),
                      f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
                      "sequence_id long, offset long" + ", ids array<int>" * with_ids)
 
 
-def _packing_task(ranks: Callable[[], bytes], size: int, with_ids: bool) -> Callable:
+def _packing_task(vocabulary: Callable[[], tuple[bytes, str]], size: int, with_ids: bool) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = functools.partial(tokenizer(ranks()).encode, allowed_special="all")
+        files = vocabulary()
         packer, first = Packer(size), TaskContext.get().partitionId() * SEQUENCES_PER_TASK
 
         def rows(pieces: list[tuple]) -> pd.DataFrame:
@@ -155,7 +173,7 @@ def _packing_task(ranks: Callable[[], bytes], size: int, with_ids: bool) -> Call
         waiting = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encode(text), END_ID], dtype="<u4")
+                ids = np.array([*encode(text, *files), END_ID], dtype="<u4")
                 done += packer.add((None if pd.isna(doc_id) else int(doc_id)
                                     if isinstance(doc_id, float) else doc_id, len(ids)), ids)
                 waiting += len(ids)

@@ -7,8 +7,11 @@ fingerprints that list the same variant are near-duplicates.
 A 64-bit fingerprint has 2,081 variants within two bits, too many for every document.  So the
 variants are listed in two steps.  With the 64 bits in three blocks, four differing bits leave
 some two blocks with at most two of them, and those 43 bits have a common variant within one
-bit (44 variants for each pair of blocks).  Only where fingerprints meet there does the third
-block's part of their variants follow.  No link is lost.
+bit (44 variants for each pair of blocks).
+
+Where fingerprints meet there, each is compared with the smallest one.  That alone connects most
+groups of near copies, so the third block's part of the variants follows only where fingerprints
+met that are still unconnected.  No link between groups is lost.
 """
 
 from __future__ import annotations
@@ -88,9 +91,10 @@ def spread(df: DataFrame, column: str) -> DataFrame:
 
 
 def meetings(prints: DataFrame, max_bits: int) -> DataFrame:
-    """``(fingerprint, part, variant)`` wherever two blocks of fingerprints share a variant.
+    """``(part, variant, fingerprint, low)`` wherever two blocks of fingerprints share a variant.
 
-    ``part`` is the block left out.  Two fingerprints within ``max_bits`` meet at least once.
+    ``part`` is the block left out and ``low`` the smallest fingerprint that lists the variant.
+    Two fingerprints within ``max_bits`` meet at least once.
     """
     fewest = -(-max_bits // len(BLOCKS))  # some block holds at least this many differences
     reach = -(-(max_bits - fewest) // 2)
@@ -107,8 +111,19 @@ def meetings(prints: DataFrame, max_bits: int) -> DataFrame:
     # Only the smallest and largest fingerprint per variant travel, however many meet there.
     shared = materialize(met.groupBy("part", "variant").agg(
         F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-        .filter("low < high").select("part", "variant"))
-    return met.join(bounded_broadcast(shared), ["part", "variant"], "left_semi")
+        .filter("low < high").select("part", "variant", "low"))
+    return met.join(bounded_broadcast(shared), ["part", "variant"]) \
+        .select("part", "variant", "fingerprint", "low")
+
+
+def unconnected(near: DataFrame, edges: DataFrame) -> DataFrame:
+    """The meetings of fingerprints that ``edges`` do not connect."""
+    roots = materialize(components(edges))
+    rooted = materialize(near.join(bounded_broadcast(roots), F.col("fingerprint") == F.col("node"), "left")
+                         .select("part", "variant", "fingerprint", F.coalesce("root", "fingerprint").alias("root")))
+    open_ = rooted.groupBy("part", "variant").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
+        .filter("low < high").select("part", "variant")
+    return rooted.join(bounded_broadcast(materialize(open_)), ["part", "variant"], "left_semi")
 
 
 def links(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -116,12 +131,16 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
 
     ``prints`` has distinct fingerprints.  Those that share a full variant are within
     ``max_bits`` of each other, so each is linked to the smallest one only.  However large the
-    table, at most 2,081 fingerprints can share a variant when the distance is 4.
+    table, at most 2,081 fingerprints can share a variant when the distance is 4.  Variants are
+    listed in full only where the first comparisons leave fingerprints unconnected.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even: an odd distance has no value in its middle")
     half = max_bits // 2
     near = materialize(meetings(prints, max_bits))
+    compared = materialize(near.filter("fingerprint > low").filter(
+        F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("low"))) <= max_bits)
+        .select(F.col("fingerprint").alias("a"), F.col("low").alias("b")).distinct())
     listed = F.lit(None).cast("array<bigint>")
     for part, block in enumerate(BLOCKS):
         kept = F.lit(signed(sum(1 << b for j, other in enumerate(BLOCKS) if j != part
@@ -131,10 +150,10 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
             listed = F.when((F.col("part") == part) & (used == spent), F.transform(
                 variants(F.col("fingerprint"), list(block), half - spent),
                 lambda v: v.bitwiseOR(F.col("variant")))).otherwise(listed)
-    groups = spread(near, "fingerprint").select("fingerprint", F.explode(listed).alias("full")) \
+    groups = spread(unconnected(near, compared), "fingerprint").select("fingerprint", F.explode(listed).alias("full")) \
         .groupBy("full").agg(F.collect_set("fingerprint").alias("met")).filter(F.size("met") > 1)
-    return groups.select(F.array_min("met").alias("b"), F.explode("met").alias("a")) \
-        .filter("a > b").select("a", "b").distinct()
+    return compared.unionByName(groups.select(F.array_min("met").alias("b"), F.explode("met").alias("a"))
+                                .filter("a > b").select("a", "b").distinct())
 
 
 def components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
@@ -195,8 +214,11 @@ def keep_one_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) ->
     gone = classes.filter("doc_id != component_id").select(F.col("doc_id").alias("gone")).distinct()
     gone = bounded_broadcast(materialize(gone))
     kept = docs.join(gone, row_key() == gone["gone"], "left_anti")
-    repeated = classes.filter("doc_id = component_id") \
-        .groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
+    repeated = materialize(classes.filter("doc_id = component_id").groupBy("doc_id")
+                           .agg(F.count("*").alias("n")).filter("n > 1").select(F.col("doc_id").alias("again")))
     if repeated.isEmpty():
         return kept
-    return kept.withColumn("_row_key", row_key()).dropDuplicates(["_row_key"]).drop("_row_key")
+    again = bounded_broadcast(repeated)
+    once = kept.join(again, row_key() == again["again"], "left_anti")
+    return once.unionByName(kept.join(again, row_key() == again["again"], "left_semi")
+                            .withColumn("_row_key", row_key()).dropDuplicates(["_row_key"]).drop("_row_key"))

@@ -53,6 +53,17 @@ def test_links_equal_all_pairs(spark):
     assert {p: got.get(p, p) for p in prints} == {p: top(p) for p in prints}
 
 
+def test_large_groups_of_near_copies_need_few_variants(spark):
+    rng = random.Random(8)
+    prints = {7 ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(4))) for _ in range(3000)}
+    df = spark.createDataFrame([(simhash.signed(p),) for p in prints], "fingerprint long")
+    near = simhash.materialize(simhash.meetings(df, 4))
+    compared = near.filter("fingerprint > low and bit_count(fingerprint ^ low) <= 4") \
+        .select(F.col("fingerprint").alias("a"), F.col("low").alias("b")).distinct()
+    assert simhash.unconnected(near, compared).count() < len(prints)
+    assert simhash.components(simhash.links(df, 4)).select("root").distinct().count() == 1
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark)
     groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
@@ -111,6 +122,36 @@ def test_packing_returns_every_id_once_without_padding(spark):
     assert packing.pack(documents(spark).limit(0)).count() == 0
 
 
+def test_packed_ids_equal_those_of_the_slow_tokenizer(spark):
+    texts = [t or "" for _, t in ODD] + [" " * 1_000_000 + "end", "a" + "\n" * 1_000_000, "it's  <|endoftext|>\t\n x",
+                                         "\u00a0\u2003 \u0301a 12,5 \U0001f600"]
+    pieces = packing.pack(documents(spark, list(enumerate(texts)))).collect()
+    with open(f"{packing.os.environ['TOKENIZER_DIR']}/{packing.DEFINITION}", encoding="utf-8") as file:
+        slow = packing.slow_tokenizer(file.read())
+    for i, text in enumerate(texts):
+        ids = [x for p in sorted(pieces, key=lambda p: p.start) if p.doc_id == i for x in p.ids]
+        assert ids == [*slow.encode(text, add_special_tokens=False).ids, packing.END_ID], text[:20]
+
+
+def test_a_document_goes_where_squared_counts_grow_least():
+    rng = random.Random(2)
+    packer = packing.Packer(12)
+    for _ in range(300):
+        length = rng.randrange(1, 12)
+        counts = packer.counts.copy()
+
+        def cost(level):
+            after = counts.copy()
+            after[level] -= level > 0
+            after[level + length] += level + length < 12
+            return int((after[1:12] ** 2).sum())
+
+        levels = [0] + [n for n in range(1, 13 - length) if counts[n]]
+        chosen = packer.level_for(length)
+        assert chosen in levels and cost(chosen) == min(map(cost, levels))
+        list(packer.add(None, np.arange(length)))
+
+
 def test_language_mixtures(spark):
     words = {"en": "the and of house water people thing with from".split(),
              "de": "der und die haus wasser leute nicht mit zwischen".split(),
