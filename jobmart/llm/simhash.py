@@ -9,9 +9,10 @@ variants are listed in two steps.  With the 64 bits in three blocks, four differ
 some two blocks with at most two of them, and those 43 bits have a common variant within one
 bit (44 variants for each pair of blocks).
 
-Where fingerprints meet there, each is compared with the smallest one.  That alone connects most
-groups of near copies, so the third block's part of the variants follows only where fingerprints
-met that are still unconnected.  No link between groups is lost.
+Where fingerprints meet there, each is compared with the smallest and the largest one, then with
+members of the groups that are still apart.  That settles nearly all meetings: either all who met
+are connected, or all pairs that could connect them have been compared.  The third block's part of
+the variants follows for the others only.  No link between groups is lost.
 """
 
 from __future__ import annotations
@@ -91,10 +92,10 @@ def spread(df: DataFrame, column: str) -> DataFrame:
 
 
 def meetings(prints: DataFrame, max_bits: int) -> DataFrame:
-    """``(part, variant, fingerprint, low)`` wherever two blocks of fingerprints share a variant.
+    """``(part, variant, fingerprint, low, high)`` where two blocks of fingerprints share a variant.
 
-    ``part`` is the block left out and ``low`` the smallest fingerprint that lists the variant.
-    Two fingerprints within ``max_bits`` meet at least once.
+    ``part`` is the block left out; ``low`` and ``high`` are the smallest and largest fingerprint
+    that list the variant.  Two fingerprints within ``max_bits`` meet at least once.
     """
     fewest = -(-max_bits // len(BLOCKS))  # some block holds at least this many differences
     reach = -(-(max_bits - fewest) // 2)
@@ -111,19 +112,48 @@ def meetings(prints: DataFrame, max_bits: int) -> DataFrame:
     # Only the smallest and largest fingerprint per variant travel, however many meet there.
     shared = materialize(met.groupBy("part", "variant").agg(
         F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-        .filter("low < high").select("part", "variant", "low"))
+        .filter("low < high"))
     return met.join(bounded_broadcast(shared), ["part", "variant"]) \
-        .select("part", "variant", "fingerprint", "low")
+        .select("part", "variant", "fingerprint", "low", "high")
+
+
+def compared(met: DataFrame, others: list[str], max_bits: int) -> DataFrame:
+    """Links ``(a, b)``, a > b, between each fingerprint and those in the columns ``others``."""
+    pairs = met.select("fingerprint", F.explode(F.array(*others)).alias("other"))
+    return pairs.filter((F.col("fingerprint") != F.col("other")) & (
+        F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits)).select(
+        F.greatest("fingerprint", "other").alias("a"), F.least("fingerprint", "other").alias("b")).distinct()
 
 
 def unconnected(near: DataFrame, edges: DataFrame) -> DataFrame:
     """The meetings of fingerprints that ``edges`` do not connect."""
     roots = materialize(components(edges))
+    near = near.select("part", "variant", "fingerprint")
     rooted = materialize(near.join(bounded_broadcast(roots), F.col("fingerprint") == F.col("node"), "left")
                          .select("part", "variant", "fingerprint", F.coalesce("root", "fingerprint").alias("root")))
-    open_ = rooted.groupBy("part", "variant").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
-        .filter("low < high").select("part", "variant")
-    return rooted.join(bounded_broadcast(materialize(open_)), ["part", "variant"], "left_semi")
+    apart = materialize(rooted.groupBy("part", "variant").agg(
+        F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+        .select("part", "variant"))
+    return rooted.join(bounded_broadcast(apart), ["part", "variant"], "left_semi")
+
+
+def unsettled(near: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Links found by comparing, and the meetings in which pairs that matter are left to compare."""
+    edges = materialize(compared(near, ["low", "high"], max_bits))
+    apart = materialize(unconnected(near, edges))
+    groups = apart.groupBy("part", "variant", "root").agg(
+        F.count("*").alias("n"), F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
+    ends = F.struct("root", "low", "high")
+    # Up to three fingerprints have all been compared with one another by now.
+    groups = materialize(groups.groupBy("part", "variant").agg(
+        F.sum("n").alias("n"), F.count("*").alias("groups"), F.count_if(F.col("n") > 2).alias("large"),
+        F.min(ends).alias("first"), F.max(ends).alias("last")).filter("n > 3"))
+    more = compared(apart.join(bounded_broadcast(groups), ["part", "variant"]),
+                    ["first.low", "first.high", "last.low", "last.high"], max_bits)
+    edges = materialize(edges.unionByName(more).distinct())
+    # Of two groups, one with at most two members has been compared in full.
+    left = materialize(groups.filter("groups > 2 or large > 1").select("part", "variant"))
+    return edges, unconnected(apart.join(bounded_broadcast(left), ["part", "variant"], "left_semi"), edges)
 
 
 def links(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -132,15 +162,13 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     ``prints`` has distinct fingerprints.  Those that share a full variant are within
     ``max_bits`` of each other, so each is linked to the smallest one only.  However large the
     table, at most 2,081 fingerprints can share a variant when the distance is 4.  Variants are
-    listed in full only where the first comparisons leave fingerprints unconnected.
+    listed in full only where comparing has not settled a meeting.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even: an odd distance has no value in its middle")
     half = max_bits // 2
     near = materialize(meetings(prints, max_bits))
-    compared = materialize(near.filter("fingerprint > low").filter(
-        F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("low"))) <= max_bits)
-        .select(F.col("fingerprint").alias("a"), F.col("low").alias("b")).distinct())
+    edges, left = unsettled(near, max_bits)
     listed = F.lit(None).cast("array<bigint>")
     for part, block in enumerate(BLOCKS):
         kept = F.lit(signed(sum(1 << b for j, other in enumerate(BLOCKS) if j != part
@@ -150,10 +178,10 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
             listed = F.when((F.col("part") == part) & (used == spent), F.transform(
                 variants(F.col("fingerprint"), list(block), half - spent),
                 lambda v: v.bitwiseOR(F.col("variant")))).otherwise(listed)
-    groups = spread(unconnected(near, compared), "fingerprint").select("fingerprint", F.explode(listed).alias("full")) \
+    groups = spread(left, "fingerprint").select("fingerprint", F.explode(listed).alias("full")) \
         .groupBy("full").agg(F.collect_set("fingerprint").alias("met")).filter(F.size("met") > 1)
-    return compared.unionByName(groups.select(F.array_min("met").alias("b"), F.explode("met").alias("a"))
-                                .filter("a > b").select("a", "b").distinct())
+    return edges.unionByName(groups.select(F.array_min("met").alias("b"), F.explode("met").alias("a"))
+                             .filter("a > b").select("a", "b").distinct())
 
 
 def components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:

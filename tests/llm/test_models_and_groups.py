@@ -27,9 +27,14 @@ def test_fingerprints_equal_the_definition():
         assert simhash.fingerprint(text, 4) == plain_fingerprint(text, 4)
 
 
-def test_links_equal_all_pairs(spark):
-    rng = random.Random(5)
+@pytest.mark.parametrize("seed", [5, 6])
+def test_links_equal_all_pairs(spark, seed):
+    rng = random.Random(seed)
     prints = {0, (1 << 64) - 1}
+    # Loose groups within 18 bits, so that many meet who are not linked.
+    spots = [rng.sample(range(43, 64), 18) for _ in range(3)]
+    for place in spots:
+        prints |= {sum(1 << b for b in place if rng.random() < 0.5) for _ in range(80)}
     for _ in range(40):
         base = rng.getrandbits(64)
         for _ in range(12):
@@ -58,9 +63,7 @@ def test_large_groups_of_near_copies_need_few_variants(spark):
     prints = {7 ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(4))) for _ in range(3000)}
     df = spark.createDataFrame([(simhash.signed(p),) for p in prints], "fingerprint long")
     near = simhash.materialize(simhash.meetings(df, 4))
-    compared = near.filter("fingerprint > low and bit_count(fingerprint ^ low) <= 4") \
-        .select(F.col("fingerprint").alias("a"), F.col("low").alias("b")).distinct()
-    assert simhash.unconnected(near, compared).count() < len(prints)
+    assert simhash.unsettled(near, 4)[1].count() < len(prints) / 10
     assert simhash.components(simhash.links(df, 4)).select("root").distinct().count() == 1
 
 
