@@ -191,6 +191,52 @@ def replay_first(source: DataFrame, keys: Sequence[str], cols: Sequence[str] = (
                     F.col("_v")[DAY].alias(out_date)))
 
 
+def replay_versions(source: DataFrame, keys: Sequence[str], tracked: Sequence[str], *,
+                    date_col: str = "delivered_on", target: DataFrame | None = None) -> DataFrame:
+    """Every version of a key, with ``valid_from`` and ``valid_to`` (NULL for the current one).
+
+    A key's first delivery starts a version, and so does each later one whose tracked values
+    differ NULL-safely from the delivery before.  ``target`` is the stored history that newer
+    deliveries extend: its closed versions stay as they are.
+    """
+    current = None if target is None else target.filter("valid_to is null")
+    seq = _greatest_per_day(_sequence(source, keys, tracked, date_col, current, "valid_from"), keys, tracked)
+    w = Window.partitionBy(*keys).orderBy(ORD, DAY)
+    starts = (F.row_number().over(w) == 1) | differs(
+        [F.lag(c).over(w) for c in tracked], [F.col(c) for c in tracked])
+    versions = seq.withColumn("_starts", starts).filter("_starts").select(
+        *keys, *tracked, F.col(DAY).alias("valid_from"), F.lead(DAY).over(w).alias("valid_to"))
+    return versions if target is None else versions.unionByName(target.filter("valid_to is not null"))
+
+
+def merge_outcomes(source: DataFrame, keys: Sequence[str], tracked: Sequence[str] = (), *,
+                   overwrite: str, date_col: str = "delivered_on",
+                   target: DataFrame | None = None, target_date: str = "ingest_date") -> DataFrame:
+    """What a replayed merge does with every delivered row, counted per delivery.
+
+    Of the rows that share a key within one delivery one is kept; the others are ``repeated``.
+    A kept row is ``inserted`` if its key is not stored yet, else ``updated`` or ``unchanged``:
+    ``overwrite`` says whether the merge overwrites a stored row ``"always"``, ``"never"`` or
+    when a tracked value is ``"changed"``.  Returns ``date_col``, ``delivered`` and these four.
+    """
+    if overwrite not in ("always", "never", "changed"):
+        raise ValueError(f"overwrite must be always, never or changed, not {overwrite!r}")
+    compare = list(tracked) if overwrite == "changed" else []
+    seq = _sequence(source, keys, compare, date_col, target, target_date)
+    greatest = [F.max(F.struct(*compare)).alias("_g")] if compare else []
+    seq = seq.groupBy(*keys, ORD, DAY).agg(F.count(F.lit(1)).alias("_n"), *greatest)
+    w = Window.partitionBy(*keys).orderBy(ORD, DAY)
+    new = F.row_number().over(w) == 1
+    updated = {"always": F.lit(True), "never": F.lit(False)}.get(overwrite)
+    if updated is None:
+        updated = ~F.lag("_g").over(w).eqNullSafe(F.col("_g"))
+    outcome = F.when(new, "inserted").when(updated, "updated").otherwise("unchanged")
+    kept = seq.withColumn("_outcome", outcome).filter(F.col(ORD) == 1)
+    return kept.groupBy(F.col(DAY).alias(date_col)).agg(
+        F.sum("_n").alias("delivered"), F.sum(F.col("_n") - 1).alias("repeated"),
+        *[F.count_if(F.col("_outcome") == o).alias(o) for o in ("inserted", "updated", "unchanged")])
+
+
 # ------------------------------------------------------------ single-step merges
 
 def insert_new(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,6 +14,8 @@ greatest row instead of being inserted twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,13 +75,26 @@ def load_companies(feed: DataFrame, target: DataFrame | None = None,
     return conform(out, schemas.BV_COMPANIES)
 
 
+def company_history(feed: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    """Every version of each company's record with the days it was valid.
+
+    The open versions (NULL ``valid_to``) are the companies table, dated by ``valid_from``.
+    ``target`` is the stored history, which newer deliveries extend.
+    """
+    attrs = _attrs(schemas.BV_COMPANIES, ["company_id"])
+    return merge.replay_versions(clean_companies(feed), ["company_id"], attrs, target=target)
+
+
 # ------------------------------------------------------------ pair accumulations
 
+def clean_pairs(feed: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return fill_text(feed.select(_id(id_col), F.col(text_col).cast("string"), DELIVERED), NA,
+                     [text_col])
+
+
 def _pairs(feed: DataFrame, id_col: str, text_col: str, schema,
            target: DataFrame | None) -> DataFrame:
-    src = fill_text(feed.select(_id(id_col), F.col(text_col).cast("string"), DELIVERED), NA,
-                    [text_col])
-    out = merge.replay_first(src, [id_col, text_col], target=target)
+    out = merge.replay_first(clean_pairs(feed, id_col, text_col), [id_col, text_col], target=target)
     return conform(out, schema)
 
 
@@ -239,3 +254,34 @@ def load_job_postings(feed: DataFrame, target: DataFrame | None = None) -> DataF
 def stamp_delivery(df: DataFrame, run_date: str) -> DataFrame:
     """Tag the rows of one landed file with its delivery (run) date."""
     return df.withColumn(DELIVERED, F.lit(run_date).cast("date"))
+
+
+# ------------------------------------------------------------ reconciliation
+
+def delivery_reconciliation(feeds: dict[str, DataFrame], industry_lookup: DataFrame) -> DataFrame:
+    """What became of every delivered row: one row per feed and delivery day.
+
+    ``delivered`` is the sum of ``rejected``, ``repeated``, ``inserted``, ``updated`` and
+    ``unchanged`` rows.  A feed's inserted rows, over all days, are the rows of its table.
+    """
+    industries, rejects = split_job_industries(feeds["job_industry_feed"], industry_lookup)
+    overwritten = {
+        "company_feed": (clean_companies, "changed"), "benefit_feed": (clean_benefits, "changed"),
+        "salary_feed": (clean_salaries, "changed"), "posting_feed": (clean_postings, "always")}
+    cleaned = {
+        "company_industry_feed": lambda f: clean_pairs(f, "company_id", "industry"),
+        "company_speciality_feed": lambda f: clean_pairs(f, "company_id", "speciality"),
+        "job_skill_feed": lambda f: clean_pairs(f, "job_id", "skill_abr"),
+        "headcount_feed": clean_employee_counts, "job_industry_feed": lambda f: industries}
+    parts = [rejects.groupBy(DELIVERED).agg(F.count(F.lit(1)).alias("rejected"))
+             .withColumn("feed", F.lit("job_industry_feed"))]
+    for table, (schema, keys) in schemas.BUSINESS_TABLES.items():
+        feed = schemas.TABLE_FEED[table]
+        clean, overwrite = overwritten.get(feed) or (cleaned[feed], "never")
+        parts.append(merge.merge_outcomes(clean(feeds[feed]), keys, _attrs(schema, keys), overwrite=overwrite)
+                     .withColumn("feed", F.lit(feed)))
+    counts = ["rejected", "repeated", "inserted", "updated", "unchanged"]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    summed = rows.groupBy("feed", DELIVERED).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["delivered", *counts]])
+    return summed.withColumn("delivered", F.col("delivered") + F.col("rejected"))

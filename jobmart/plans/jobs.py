@@ -26,6 +26,7 @@ from jobmart.operators.tables import Warehouse, same_rows, shared_folder
 from jobmart.plans import business as B
 from jobmart.plans import layers as LY
 from jobmart.plans import lookups as LK
+from jobmart.plans import market as M
 from jobmart.plans import reports as R
 from jobmart.plans import usage as U
 from jobmart.sources import files
@@ -685,3 +686,44 @@ def posting_salary_coverage(spark, folder):
 def late_headcount_snapshots(spark, folder, late_days: int = 7):
     """Per delivery day, snapshots stored and those recorded over a week earlier."""
     return R.late_headcount_snapshots(_load_employee_counts_rows(spark, folder), late_days)
+
+
+def company_history(spark, folder):
+    """Every version of each company's record with the days it was valid."""
+    return B.company_history(feed(spark, folder, "company_feed"))
+
+
+def delivery_reconciliation(spark, folder):
+    """Per feed and day, what the loads did with every delivered row."""
+    return B.delivery_reconciliation(feeds(spark, folder), _industry_lookup(spark, folder))
+
+
+# -------------------------------------------------------------- labour market
+
+def repost_chains(spark, folder):
+    """Openings that a company posts again under new job ids, as chains of jobs."""
+    return M.repost_chains(_load_job_postings_rows(spark, folder))
+
+
+def open_jobs_by_day(spark, folder):
+    """Jobs open and jobs newly listed on each delivery day, per industry."""
+    days = feed(spark, folder, "posting_feed").select(F.col("delivered_on").alias("day")).distinct()
+    return M.open_jobs_by_day(_load_job_postings_rows(spark, folder), _dim_job_industries(spark, folder), days)
+
+
+def industry_salary_trend(spark, folder):
+    """Median yearly salary per industry and delivery week, archives included."""
+    def both(*names):
+        tables = [feed(spark, folder, name) for name in names]
+        return tables[0].unionByName(tables[1])
+    return M.industry_salary_trend(both("salary_archive", "salary_feed"),
+                                   both("job_industry_archive", "job_industry_feed"),
+                                   feed(spark, folder, "industry_list"))
+
+
+def job_profile(spark, folder):
+    """One wide row per stored posting: company, industries, skills, benefits and salary."""
+    return M.job_profiles(
+        _load_job_postings_rows(spark, folder), _dim_companies(spark, folder), _dim_job_industries(spark, folder),
+        _load_job_skills_rows(spark, folder), _load_job_benefits_rows(spark, folder),
+        _load_job_salaries_rows(spark, folder))
