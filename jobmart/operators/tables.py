@@ -210,12 +210,10 @@ class Warehouse:
             self._log_rows = list(rows)
         return list(self._log_rows)
 
-    def state(self, upto_seq: int | None = None) -> dict[tuple[str, str], TableState]:
-        """(layer, table) -> committed state, from the commit log (up to a commit number)."""
+    def state(self) -> dict[tuple[str, str], TableState]:
+        """(layer, table) -> committed state, from the commit log."""
         out: dict[tuple[str, str], TableState] = {}
         for r in sorted(self.log(), key=lambda r: r["seq"]):
-            if upto_seq is not None and r["seq"] > upto_seq:
-                continue
             key = (r["layer"], r["table"])
             prev = out.get(key)
             paths = (r["path"],) if r["kind"] == "full" or prev is None else prev.paths + (r["path"],)
@@ -231,17 +229,6 @@ class Warehouse:
         st = state or self.state().get((layer, table))
         return None if st is None else self.spark.read.parquet(*st.paths)
 
-    def state_before(self, layer: str, table: str, day: dt.date) -> TableState | None:
-        """The table's last committed state that holds only deliveries before ``day``."""
-        best = None
-        for r in self.log():
-            if (r["layer"], r["table"]) == (layer, table) and r["last_delivery"] is not None \
-                    and r["last_delivery"] < day:
-                best = r["seq"]
-        if best is None:
-            return None
-        return self.state(upto_seq=best).get((layer, table))
-
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
 

@@ -655,8 +655,8 @@ def resume_after_stop(spark, folder, stop_day: str = "2024-03-07", stop_after_wr
 def backfill_late_delivery(spark, folder, late_day: str = "2024-03-05"):
     """Load all days but one in order, then the late day; compare with an in-order load.
 
-    The late day is loaded by :meth:`BusinessLayer.backfill`, which restarts each
-    table from its version before that day.  Returns the rows that differ from a
+    The late day is loaded by :meth:`BusinessLayer.backfill`, which computes the day's
+    keys anew.  Returns the rows that differ from a
     load of all days in order, per table.
     """
     wh = new_warehouse(spark)

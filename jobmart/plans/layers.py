@@ -4,8 +4,8 @@
 files, then brings each of the nine business tables up to the run date from the
 delivered rows it has not applied yet, publishing each table atomically with
 the last delivery it holds.  Because every load is a replay, a table that fell
-behind (a stopped run, a skipped day) catches up in one pass, and a table can be
-rebuilt from any earlier version plus the deliveries after it (a backfill).
+behind (a stopped run, a skipped day) catches up in one pass.  Deliveries that come
+after later ones were loaded change only their own keys, which are computed anew.
 
 ``UsageLayer.run`` rebuilds the seven usage tables from the current business
 tables and lookups, merging into the stored usage tables, and serves the salary
@@ -18,6 +18,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,17 +130,7 @@ class BusinessLayer:
                 if last >= day:
                     return False
                 todo = todo.filter(F.col("delivered_on") > F.lit(last))
-            target = self.wh.read(BV, table, st) if st else None
-            if table in INSERT_ONLY and st is not None:
-                loaded, rejects = self.load_table(table, todo, None)
-                keys = schemas.BUSINESS_TABLES[table][1]
-                self._write_rejects(rejects, f"run_date={day.isoformat()}")
-                self.wh.append(BV, table, merge.insert_new(target.select(*keys), loaded, keys),
-                               last_delivery=done, max_folders=self.max_folders)
-            else:
-                nxt, rejects = self.load_table(table, todo, target)
-                self._write_rejects(rejects, f"run_date={day.isoformat()}")
-                self.wh.publish(BV, table, nxt, last_delivery=done)
+            self.add(table, todo, done, f"run_date={day.isoformat()}")
             return True
 
         order = tables or BUSINESS_ORDER
@@ -153,6 +144,39 @@ class BusinessLayer:
                     raise StopRequested(f"stopped after {writes} table writes")
         return self.counts()
 
+    def add(self, table: str, new: DataFrame, newest: dt.date, label: str) -> None:
+        """Merge deliveries that follow those the table holds; ``newest`` is their last day.
+
+        Rejected rows are written to a folder named ``label``.
+        """
+        target = self.wh.read(BV, table)
+        if table in INSERT_ONLY and target is not None:
+            loaded, rejects = self.load_table(table, new, None)
+            keys = schemas.BUSINESS_TABLES[table][1]
+            self._write_rejects(rejects, label)
+            self.wh.append(BV, table, merge.insert_new(target.select(*keys), loaded, keys),
+                           last_delivery=newest, max_folders=self.max_folders)
+        else:
+            nxt, rejects = self.load_table(table, new, target)
+            self._write_rejects(rejects, label)
+            self.wh.publish(BV, table, nxt, last_delivery=newest)
+
+    def add_late(self, table: str, late: DataFrame, known: DataFrame, newest: dt.date, label: str) -> None:
+        """Merge deliveries older than some that the table holds, as if all had come in order.
+
+        Only keys in ``late`` can change.  Their rows are computed anew from ``known``: all
+        deliveries loaded so far, the late ones included.  Every other stored row stays.
+        """
+        keys = schemas.BUSINESS_TABLES[table][1]
+        touched, rejects = self.load_table(table, late, None)
+        touched = touched.select(*[F.col(k).alias(f"late_{k}") for k in keys])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"late_{k}")) for k in keys])
+        redone = self.load_table(table, known, None)[0].join(touched, same, "left_semi")
+        stored = self.wh.read(BV, table)
+        self._write_rejects(rejects, label)
+        self.wh.publish(BV, table, redone if stored is None else
+                        stored.join(touched, same, "left_anti").unionByName(redone), last_delivery=newest)
+
     def _write_rejects(self, rejects: DataFrame | None, folder: str) -> None:
         """Rejected rows as header CSV, in a new folder per run under the day's folder."""
         if rejects is not None and self.rejects_path:
@@ -167,25 +191,17 @@ class BusinessLayer:
                  ) -> DataFrame:
         """Load a delivery that arrived after later days were loaded.
 
-        Each table restarts from its last version holding only deliveries before
-        ``late_day`` and applies every delivery after that version's own last one, up to
-        ``run_date`` or the newest day the table holds.
+        Days after the newest one that a table holds are loaded too, up to ``run_date``.
         """
-        late = dt.date.fromisoformat(str(late_day))
         current = self.wh.state()
+        delivered = F.col("delivered_on")
         for table in tables or BUSINESS_ORDER:
             st = current.get((BV, table))
-            day = max(dt.date.fromisoformat(str(run_date)),
-                      st.last_delivery if st and st.last_delivery else late)
-            base = self.wh.state_before(BV, table, late)
-            todo = self.feeds[schemas.TABLE_FEED[table]].filter(
-                F.col("delivered_on") <= F.lit(day))
-            if base is not None:
-                todo = todo.filter(F.col("delivered_on") > F.lit(base.last_delivery))
-            nxt, rejects = self.load_table(
-                table, todo, self.wh.read(BV, table, base) if base else None)
-            self._write_rejects(rejects, f"backfill={late.isoformat()}")
-            self.wh.publish(BV, table, nxt, last_delivery=day)
+            run, held = dt.date.fromisoformat(str(run_date)), st.last_delivery if st else None
+            newest = max(run, held or run)
+            known = self.feeds[schemas.TABLE_FEED[table]].filter(delivered <= F.lit(newest))
+            new = (delivered == F.lit(late_day).cast("date")) | (delivered > F.lit(held) if held else F.lit(True))
+            self.add_late(table, known.filter(new), known, newest, f"backfill={late_day}")
         return self.counts()
 
 
