@@ -211,3 +211,42 @@ def test_site_template_and_page_furniture_go(spark):
     assert got[3] == "Title & more\n\nFirst line\n\nShared line\n\nOwn 3"
     assert got[50] == "Title & more\n\nFirst line\n\nShared line\n\nAuthor card of this site\n\nOwn 50"
     assert (got[51], got[52], got[53], got[54]) == ("", "", "loose text <b>", "a\n\nb\n\nc\n\nd")
+
+
+def texts_of(spark, pages):
+    table = spark.createDataFrame([(i, url, page, "x", 1) for i, (url, page) in enumerate(pages)],
+                                  "page_id long, url string, html string, host string, row_id int")
+    return [r.text for r in html_text.main_text(table).orderBy("page_id").collect()]
+
+
+def test_names_hide_asides_but_no_part_of_the_article(spark):
+    page = """<div class='post social-science'><h2 id='related-work'>Related work</h2><h2 id="search">Search</h2>
+    <p class='share-price'>Up.</p><div class="related">More</div><div id=site-footer>Foot</div>
+    <div class="comments-area">{}</div></div>"""
+    assert texts_of(spark, [("u", page.format("Long comment. " * 50)), ("u", "<div class=related><p>All of it</div>")]) == [
+        "Related work\n\nSearch\n\nUp.", "All of it"]
+
+
+def test_copied_articles_stay_and_rare_boxes_of_large_sites_go(spark):
+    copy = "<body><p>Intro</p><div><p>The body of an article that was copied.</p></div>"
+    plain = ["<div><p>Story {0} is long enough to be the text.</p></div><p>End {0}</p>".format(i) for i in range(60)]
+    promo = [p + "<div>Join our club</div>" for p in plain[:6]]
+    got = texts_of(spark, [("http://a.example/", copy)] * 8 + [("http://a.example/", p) for p in promo + plain[6:]])
+    assert set(got[:8]) == {"Intro\n\nThe body of an article that was copied."}
+    assert got[8:] == [f"Story {i} is long enough to be the text.\n\nEnd {i}" for i in range(60)]
+
+
+def test_template_boxes_equal_a_count_over_different_pages(spark):
+    rng = random.Random(3)
+    boxes = [f"<div>box {i}</div>" for i in range(12)]
+    pages = [(rng.choice(["http://a.example/1", "http://b.example/2"]), f"<p>{'word ' * 20}{rng.randrange(25)}</p>"
+              + "".join(sorted(rng.sample(boxes, rng.randrange(4))))) for _ in range(60)]
+    read = [(url, *html_text.parse(page)) for url, page in pages]
+    seen = defaultdict(set)
+    for url, blocks, _, hashes in read:
+        for h in hashes:
+            seen[url, h].add(tuple(blocks))
+    want = ["\n\n".join(t for t, around in zip(blocks, arounds) if all(len(seen[url, hashes[b]]) < 5 for b in around))
+            for url, blocks, arounds, hashes in read]
+    assert texts_of(spark, pages) == want and any(len(v) >= 5 for v in seen.values())
+    assert texts_of(spark, [("u", None)][:0]) == []
