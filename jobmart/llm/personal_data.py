@@ -5,7 +5,10 @@ The corpus shows how strongly a term reveals a protected value: with ``p(e)`` th
 documents that hold value ``e`` and ``p(e|t)`` the same share among documents with term ``t``,
 ``t`` discloses ``1 - log p(e|t) / log p(e)`` of the information in ``e``: 0 for an unrelated
 term, 1 for a term that occurs with ``e`` only.  Terms above one threshold are generalised,
-terms above a higher one are removed.
+terms above a higher one are removed, wherever they stand.
+
+Terms are suspected where they stand beside a protected value.  How often they share a document
+with it is then counted over whole documents.
 
 Most protected values stand in a handful of documents.  So ``p(e|t)`` is smoothed towards
 ``p(e)`` instead of asking for many occurrences: the rarer a term, the less its count says.
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from jobmart.llm import spans as S
 from jobmart.llm.common import materialize, text_or_empty
+from jobmart.operators.lookup import bounded_broadcast
 
 # Where a run can start is fixed by what stands before it, so long runs are read once only.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"
@@ -70,96 +74,135 @@ def entity(span: Column) -> Column:
                       .otherwise(F.lower(span["value"])))
 
 
+def text_key() -> Column:
+    """Equal texts hold the same data, so results are kept per text."""
+    return F.xxhash64(text_or_empty())
+
+
+def terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
 def find_personal(docs: DataFrame) -> DataFrame:
-    """``row_id``, ``doc_id`` and ``spans`` of each whole text; a null text has none."""
-    seen = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id",
-                       text_or_empty().alias("text"))
+    """``doc_id``, ``text_key``, ``spans`` and ``terms`` of each whole text.
+
+    A null text has no spans, and only texts with a pattern match list their terms.
+    """
+    seen = docs.select("doc_id", text_key().alias("text_key"), text_or_empty().alias("text"))
     seen = seen.select("*", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(f"m_{k}")
                               for k, p in PATTERNS.items()])
     found = [S.find_spans(F.col("text"), F.col(f"m_{k}"), p, k, i,
                           lambda v, k=k: holds(k, v), AROUND)
              for i, (k, p) in enumerate(PATTERNS.items())]
-    return seen.select("row_id", "doc_id", S.merged(found).alias("spans"))
+    some = F.size(F.concat(*[f"m_{k}" for k in PATTERNS])) > 0
+    return seen.select("doc_id", "text_key", S.merged(found).alias("spans"),
+                       F.when(some, terms(F.col("text"))).alias("terms"))
 
 
 def nearby_terms(span: Column) -> Column:
-    """Terms beside a span with their places in the text: ``array<struct<term, start, end>>``.
-
-    A word cut off at the window's edge is left out.
-    """
-    before = F.regexp_replace(span["before"], r"^\p{L}+", "")
-    after = F.regexp_replace(span["after"], r"\p{L}+$", "")
-
-    def placed(text: Column, shift: Column) -> Column:
-        found = S.find_spans(text, F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), TERM, "term",
-                             len(KINDS), lambda v: F.lit(True))
-        return F.transform(found, lambda t: F.struct(
-            F.lower(t["value"]).alias("term"), (t["start"] + shift).alias("start"),
-            (t["end"] + shift).alias("end")))
+    """Terms just before or after a span; a word cut off at the window's edge is left out."""
+    around = F.concat_ws(" ", F.regexp_replace(span["before"], r"^\p{L}+", ""),
+                         F.regexp_replace(span["after"], r"\p{L}+$", ""))
+    return terms(around)
 
-    return F.concat(placed(before, span["start"] - F.length(before)), placed(after, span["end"]))
 
-
-def disclosing_terms(docs: DataFrame, nearby: DataFrame, min_contexts: int,
+def disclosing_terms(docs: DataFrame, found: DataFrame, min_contexts: int,
                      generalise_at: float, remove_at: float) -> DataFrame:
-    """Pairs ``(entity, term, disclosure, action)`` at or above the lower threshold.
+    """``term`` and ``action`` of all terms at or above the lower threshold for some value.
 
-    ``nearby`` has one row per protected value found: ``row_id``, ``entity``, ``context`` and
-    ``terms``.  A term counts only where it stands beside the value in ``min_contexts``
-    different contexts, so copies of one text prove nothing.
+    ``found`` is the result of :func:`find_personal`.  A term counts only if it stands beside the
+    value in ``min_contexts`` different contexts, so copies of one text prove nothing.
     """
-    contexts = nearby.groupBy("entity", "context").agg(F.first("terms").alias("terms"))
-    pairs = contexts.select("entity", F.explode(F.array_distinct(
-        F.transform("terms", lambda t: t["term"]))).alias("term")) \
-        .groupBy("entity", "term").agg(F.count("*").alias("n_contexts")) \
-        .filter(F.col("n_contexts") >= min_contexts)
-    pairs = materialize(pairs)
-    together = nearby.select("row_id", "entity", F.explode(F.array_distinct(
-        F.transform("terms", lambda t: t["term"]))).alias("term")) \
-        .join(pairs, ["entity", "term"], "left_semi").distinct() \
+    values = materialize(found.filter(F.size("spans") > 0).select("text_key", "terms", F.explode("spans").alias("s"))
+                         .select("text_key", "terms", entity(F.col("s")).alias("entity"),
+                                 F.xxhash64("s.before", "s.after").alias("context"),
+                                 nearby_terms(F.col("s")).alias("nearby")))
+    pairs = materialize(values.select("entity", "context", F.explode("nearby").alias("term")).distinct()
+                        .groupBy("entity", "term").agg(F.count("*").alias("n")).filter(F.col("n") >= min_contexts)
+                        .select("entity", "term"))
+    repeated = bounded_broadcast(materialize(pairs.select("entity").distinct()))
+    holding = values.join(repeated, "entity", "left_semi").select("entity", "text_key", "terms")
+    together = holding.select("entity", "text_key", F.explode("terms").alias("term")) \
+        .join(bounded_broadcast(pairs), ["entity", "term"], "left_semi").distinct() \
         .groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    holders = nearby.groupBy("entity", "row_id").agg(F.lit(1).alias("one")) \
-        .groupBy("entity").agg(F.count("*").alias("n_entity"))
+    holders = holding.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     # Counting before joining keeps a frequent term to one row per task; hashes keep it short.
-    n_term = docs.select(F.explode(F.transform(F.array_distinct(F.regexp_extract_all(
-        F.lower(text_or_empty()), F.lit(TERM), F.lit(0))), lambda t: F.xxhash64(t))).alias("key")) \
-        .groupBy("key").agg(F.count("*").alias("n_term"))
-    n_term = pairs.select("term", F.xxhash64("term").alias("key")).distinct().join(n_term, "key") \
-        .select("term", "n_term")
-    total = docs.agg(F.count("*").alias("n_docs"))
+    asked = materialize(pairs.select("term", F.xxhash64("term").alias("key")).distinct())
+    n_term = places(docs, asked.select("key")).distinct().groupBy("key").agg(F.count("*").alias("n_term")) \
+        .join(asked, "key").select("term", "n_term")
+    total = found.select("text_key").distinct().agg(F.count("*").alias("n_docs"))
     scored = together.join(holders, "entity").join(n_term, "term") \
         .join(F.broadcast(total), F.lit(True)).filter(F.col("n_docs") > F.col("n_entity"))
     prior = F.col("n_entity") / F.col("n_docs")
     share = (F.col("n_both") + PRIOR_DOCS * prior) / (F.col("n_term") + PRIOR_DOCS)
     disclosure = 1 - F.log(F.least(share, F.lit(1.0))) / F.log(prior)
-    return scored.select("entity", "term", disclosure.alias("disclosure")) \
-        .filter(F.col("disclosure") >= generalise_at) \
-        .withColumn("action", F.when(F.col("disclosure") >= remove_at, "removed")
-                    .otherwise("generalised"))
-
-
-def sanitise_plan(docs: DataFrame, min_contexts: int = 2, generalise_at: float = 0.8,
+    return scored.groupBy("term").agg(F.max(disclosure).alias("most")).filter(F.col("most") >= generalise_at) \
+        .select("term", F.when(F.col("most") >= remove_at, "removed").otherwise("generalised").alias("action"))
+
+
+def places(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``(text_key, key)`` for every text that holds a term whose hash is among ``keys``."""
+    return docs.select(text_key().alias("text_key"), F.explode(F.transform(
+        terms(text_or_empty()), lambda t: F.xxhash64(t))).alias("key")) \
+        .join(bounded_broadcast(keys), "key", "left_semi")
+
+
+def term_spans(docs: DataFrame, telling: DataFrame) -> DataFrame:
+    """``text_key`` and ``added``: every occurrence of a disclosing term, once per text."""
+    telling = telling.withColumn("key", F.xxhash64("term"))
+    held = materialize(places(docs, telling.select("key")).distinct().join(bounded_broadcast(telling), "key")
+                       .groupBy("text_key").agg(F.collect_list("term").alias("all"), F.collect_list(
+                           F.when(F.col("action") == "removed", F.col("term"))).alias("removed")))
+    # Only a text's own disclosing terms are looked for, as whole words.
+    own = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("all", "|"), F.lit(r")(?!\p{L})"))
+    texts = docs.select(text_key().alias("text_key"), text_or_empty().alias("text")) \
+        .join(bounded_broadcast(held, 100_000), "text_key").withColumn("own", own) \
+        .withColumn("m", F.regexp_extract_all("text", "own", F.lit(0)))
+    found = S.find_spans(F.col("text"), F.col("m"), F.col("own"), "generalised", len(KINDS),
+                         lambda v: F.array_contains("all", F.lower(v)))
+    named = F.transform(found, lambda s: s.withField("kind", F.when(
+        F.array_contains("removed", F.lower(s["value"])), "removed").otherwise("generalised")))
+    return texts.select("text_key", named.alias("added")).groupBy("text_key").agg(F.first("added").alias("added"))
+
+
+def sanitise_plan(docs: DataFrame, min_contexts: int = 2, generalise_at: float = 0.9,
                   remove_at: float = 0.95) -> DataFrame:
-    """One row per document: ``doc_id``, ``spans`` and ``n_terms``.
+    """One row per document: ``doc_id``, ``text_key``, ``spans`` and ``n_terms``.
 
-    ``spans`` lists every protected value, and the terms beside one that disclose it, with
-    kind ``removed`` or ``generalised``.  Null ids and texts, repeated rows and an empty table
-    are allowed; a repeated row is reported as often as it occurs.  Other columns are ignored.
+    ``spans`` lists every protected value and every occurrence of a term that discloses one, with
+    kind ``removed`` or ``generalised``, in whichever document it stands.  Null ids and texts,
+    repeated rows and an empty table are allowed; a repeated row is reported as often as it
+    occurs.  Other columns are ignored.
     """
     found = materialize(find_personal(docs))
-    nearby = materialize(found.filter(F.size("spans") > 0)
-                         .select("row_id", F.explode("spans").alias("s"))
-                         .select("row_id", entity(F.col("s")).alias("entity"),
-                                 F.xxhash64("s.before", "s.after").alias("context"),
-                                 nearby_terms(F.col("s")).alias("terms")))
-    telling = materialize(disclosing_terms(docs, nearby, min_contexts, generalise_at, remove_at))
-    added = nearby.select("row_id", "entity", F.explode("terms").alias("t")) \
-        .select("row_id", "entity", "t.*").join(telling, ["entity", "term"]) \
-        .groupBy("row_id").agg(F.collect_set(F.struct(
-            F.col("start"), F.lit(len(KINDS)).alias("place"), F.col("end"),
-            F.col("action").alias("kind"), F.col("term").alias("value"), F.lit("").alias("before"),
-            F.lit("").alias("after"))).alias("added"))
-    return found.join(added, "row_id", "left").select(
-        "doc_id", S.merged([F.col("spans"), F.coalesce("added", F.array().cast(S.SPANS))])
-        .alias("spans"),
-        F.size(F.coalesce("added", F.array().cast(S.SPANS))).cast("long").alias("n_terms"))
+    telling = materialize(disclosing_terms(docs, found, min_contexts, generalise_at, remove_at))
+    added = bounded_broadcast(materialize(term_spans(docs, telling)), 100_000)
+    more = F.coalesce("added", F.array().cast(S.SPANS))
+    return found.join(added, "text_key", "left").select(
+        "doc_id", "text_key", S.merged([F.col("spans"), more]).alias("spans"),
+        F.size(more).cast("long").alias("n_terms"))
+
+
+def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:
+    """``docs`` with personal data replaced in ``text``; all other columns stay.
+
+    Protected values become their kind, as in ``[email]``, generalised terms become ``[term]``, and
+    removed terms leave nothing.  Where spans overlap, the first one counts.  A null text stays
+    null.  ``thresholds`` are those of :func:`sanitise_plan`.
+    """
+    plan = materialize(sanitise_plan(docs, **thresholds).filter(F.size("spans") > 0)
+                       .groupBy("text_key").agg(F.first("spans").alias("_spans")))
+    told = docs.withColumn("_key", text_key()).join(
+        bounded_broadcast(plan, 100_000), F.col("_key") == plan["text_key"], "left").drop(plan["text_key"])
+
+    def replaced(done: Column, span: Column) -> Column:
+        instead = F.when(span["kind"] == "removed", "").when(span["kind"] == "generalised", "[term]") \
+            .otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
+        upto = F.substring("text", done["at"] + 1, span["start"] - done["at"])
+        return F.when(span["start"] < done["at"], done).otherwise(F.struct(
+            F.concat(done["text"], upto, instead).alias("text"), span["end"].alias("at")))
+
+    text = F.aggregate("_spans", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")), replaced,
+                       lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))))
+    return told.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(text)) \
+        .select(docs.columns)

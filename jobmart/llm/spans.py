@@ -40,7 +40,7 @@ def running_totals(numbers: Column) -> Column:
         F.array().cast("array<bigint>"))
 
 
-def find_spans(text: Column, matches: Column, pattern: str, kind: str, place: int,
+def find_spans(text: Column, matches: Column, pattern: str | Column, kind: str, place: int,
                keep: Callable[[Column], Column], around: int = 0) -> Column:
     """Spans of the leftmost non-overlapping matches of ``pattern`` that satisfy ``keep``.
 

@@ -109,6 +109,25 @@ def test_two_contexts_are_enough_but_copies_are_not(spark):
         ["zebulon"], ["zebulon"], [], []]
 
 
+def test_a_disclosing_term_is_marked_wherever_it_stands(spark):
+    # The addresses are made up for this test.
+    far = "words " * 60
+    rows = [(1, f"alpha says zebulon at zed@mail.example.org about boats {far} Zebulon again"),
+            (2, "bravo asks zebulon at zed@mail.example.org about trains"), (3, "é only zebulon is here"),
+            (4, None), (5, "call +1 (212) 555-0100 now")]
+    rows += [(100 + i, f"delta says and bravo asks about the weather number {i}") for i in range(60)]
+    docs = documents(spark, rows)
+    spans = {r.doc_id: [s.value for s in r.spans] for r in personal_data.sanitise_plan(docs).collect()}
+    assert spans[1] == ["zebulon", "zed@mail.example.org", "Zebulon"] and spans[3] == ["zebulon"]
+    clean = personal_data.sanitise(docs, generalise_at=0.5, remove_at=2.0)
+    texts = {r.doc_id: r.text for r in clean.collect()}
+    assert clean.columns == docs.columns and len(texts) == len(rows)
+    assert texts[1] == f"alpha says [term] at [email] about boats {far} [term] again"
+    assert (texts[3], texts[4], texts[5], texts[100]) == ("é only [term] is here", None, "call [phone] now", rows[5][1])
+    removed = {r.doc_id: r.text for r in personal_data.sanitise(docs, remove_at=0.5).collect()}
+    assert removed[3] == "é only  is here"
+
+
 def S_written(spans):
     return [f"{s.kind}:{s.start}:{s.end}" for s in spans]
 
