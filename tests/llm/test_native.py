@@ -117,7 +117,7 @@ def test_a_disclosing_term_is_marked_wherever_it_stands(spark):
             (4, None), (5, "call +1 (212) 555-0100 now")]
     rows += [(100 + i, f"delta says and bravo asks about the weather number {i}") for i in range(60)]
     docs = documents(spark, rows)
-    spans = {r.doc_id: [s.value for s in r.spans] for r in personal_data.sanitise_plan(docs).collect()}
+    spans = {r.doc_id: [s.value for s in r.spans] for r in personal_data.sanitise_plan(docs, generalise_at=0.8).collect()}
     assert spans[1] == ["zebulon", "zed@mail.example.org", "Zebulon"] and spans[3] == ["zebulon"]
     clean = personal_data.sanitise(docs, generalise_at=0.5, remove_at=2.0)
     texts = {r.doc_id: r.text for r in clean.collect()}
