@@ -124,7 +124,7 @@ def test_a_disclosing_term_is_marked_wherever_it_stands(spark):
     assert clean.columns == docs.columns and len(texts) == len(rows)
     assert texts[1] == f"alpha says [term] at [email] about boats {far} [term] again"
     assert (texts[3], texts[4], texts[5], texts[100]) == ("é only [term] is here", None, "call [phone] now", rows[5][1])
-    removed = {r.doc_id: r.text for r in personal_data.sanitise(docs, remove_at=0.5).collect()}
+    removed = {r.doc_id: r.text for r in personal_data.sanitise(docs, generalise_at=0.5, remove_at=0.5).collect()}
     assert removed[3] == "é only  is here"
 
 
