@@ -727,3 +727,24 @@ def job_profile(spark, folder):
         _load_job_postings_rows(spark, folder), _dim_companies(spark, folder), _dim_job_industries(spark, folder),
         _load_job_skills_rows(spark, folder), _load_job_benefits_rows(spark, folder),
         _load_job_salaries_rows(spark, folder))
+
+
+def vacancy_duration(spark, folder):
+    """How long vacancies stay open per experience level, those still open included."""
+    cutoff = feed(spark, folder, "posting_feed").agg(F.max("delivered_on")).first()[0]
+    return M.vacancy_duration(_load_job_postings_rows(spark, folder), cutoff or dt.date.fromisoformat(LAST_DAY))
+
+
+def retire_ended_postings(spark, folder, as_of: str | None = None, keep_days: int = 30):
+    """Load the job tables, then move jobs that ended long ago to archive tables."""
+    wh = new_warehouse(spark)
+    bl, _ = _layers(spark, folder, wh)
+    newest = newest_delivery(bl.feeds)
+    bl.run(newest, tables=["job_postings", "job_benefits", "job_industries", "job_skills", "job_salaries"])
+    last = feed(spark, folder, "posting_feed").agg(F.max("delivered_on")).first()[0]
+    return LY.retire_jobs(wh, dt.date.fromisoformat(as_of) if as_of else last, keep_days)
+
+
+def feed_profile(spark, folder):
+    """Per delivery and column: missing values, numbers, distinct values and the most frequent one."""
+    return R.feed_profile(feeds(spark, folder))

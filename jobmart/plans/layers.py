@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from jobmart import schemas
 from jobmart.operators import merge
-from jobmart.operators.tables import Warehouse, same_rows
+from jobmart.operators.tables import Warehouse, same_rows, stored_once
 from jobmart.plans import business as B
 from jobmart.plans import usage as U
+from jobmart.plans.market import retired_jobs
 from jobmart.plans.reports import arrival_gate
 from jobmart.sources.files import write_csv
 
@@ -205,6 +206,32 @@ class BusinessLayer:
         return self.counts()
 
 
+def retire_jobs(wh: Warehouse, as_of: dt.date, keep_days: int = 30) -> DataFrame:
+    """Move all rows of jobs that ended long ago from the business tables to archive tables.
+
+    Returns ``kept_rows`` and ``archived_rows`` per table.  Rows reach the archive before they leave
+    the business table, and a row is archived once.  So a run that stopped half-way can be
+    repeated, and a second run moves nothing.
+    """
+    retired = stored_once(retired_jobs(wh.read(BV, "job_postings"), as_of, keep_days))
+    found = []
+    # Postings go last: they say which jobs have ended.
+    for table in ["job_benefits", "job_industries", "job_skills", "job_salaries", "job_postings"]:
+        keys, rows = schemas.BUSINESS_TABLES[table][1], wh.read(BV, table)
+        moved, held = rows.join(retired, "job_id", "left_semi").select(rows.columns), wh.read(BV, f"{table}_archive")
+        if not moved.isEmpty():
+            last = wh.state()[BV, table].last_delivery
+            wh.append(BV, f"{table}_archive", moved if held is None else merge.insert_new(
+                held.select(*keys), moved, keys))
+            wh.publish(BV, table, rows.join(retired, "job_id", "left_anti").select(rows.columns), last)
+        elif held is None:
+            wh.publish(BV, f"{table}_archive", rows.limit(0))
+        found.append(row_counts(wh.spark, {table: wh.read(BV, table)}).withColumnRenamed("row_count", "kept_rows").join(
+            row_counts(wh.spark, {table: wh.read(BV, f"{table}_archive")}).withColumnRenamed(
+                "row_count", "archived_rows"), "table_name"))
+    return reduce(DataFrame.unionByName, found)
+
+
 class UsageLayer:
     """Refreshes the usage tables and views of ``warehouse`` from its business tables."""
 

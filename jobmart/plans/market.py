@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +94,38 @@ def open_jobs_by_day(postings: DataFrame, job_industries: DataFrame, days: DataF
         F.coalesce("l.listed_jobs", F.lit(0)).alias("listed_jobs"))
 
 
+def vacancy_duration(postings: DataFrame, cutoff: dt.date) -> DataFrame:
+    """How long vacancies stay open per experience level (Kaplan-Meier estimate).
+
+    A job still open on ``cutoff``, or last seen open when it expired, counts as open for as long
+    as it was seen, so that long vacancies are not left out.  One row per level and duration after
+    which a job closed: jobs ``at_risk``, jobs ``closed`` and the ``share_open`` after that time.
+    """
+    last = F.lit(cutoff)
+    jobs = postings.withColumn("listed", utc_date("original_listed_time")).filter("listed is not null") \
+        .groupBy("job_id").agg(F.max(F.struct("ingest_date", "work_type", "experience_level", "listed",
+                                              utc_date("closed_time").alias("closed"),
+                                              utc_date("expiry").alias("expiry"))).alias("j")).select("j.*")
+    ended = F.coalesce(F.col("closed") <= last, F.lit(False))
+    seen = F.when(ended, F.col("closed")).otherwise(F.least("expiry", last))
+    lengths = jobs.select("experience_level", F.date_diff(seen, "listed").alias("days_open"), ended.alias("ended")) \
+        .filter("days_open >= 0").groupBy("experience_level", "days_open").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if("ended").alias("closed"))
+    # One row per level and number of days from here on.
+    level = Window.partitionBy("experience_level")
+    rows = lengths.withColumn("at_risk", F.sum("n").over(level.orderBy(F.desc("days_open")))).filter("closed > 0")
+    return rows.select("experience_level", "days_open", "at_risk", "closed", F.product(
+        1 - F.col("closed") / F.col("at_risk")).over(level.orderBy("days_open")).alias("share_open"))
+
+
+def retired_jobs(postings: DataFrame, as_of: dt.date, keep_days: int = 30) -> DataFrame:
+    """``job_id`` of jobs whose postings all ended more than ``keep_days`` before ``as_of``."""
+    never = F.lit("9999-12-31").cast("date")
+    ends = F.coalesce(utc_date("closed_time"), utc_date("expiry"), never)
+    return postings.groupBy("job_id").agg(F.max(ends).alias("ends")) \
+        .filter(F.col("ends") < F.date_sub(F.lit(as_of), keep_days)).select("job_id")
+
+
 def industry_salary_trend(salaries: DataFrame, job_industries: DataFrame, industry_list: DataFrame) -> DataFrame:
     """Exact median yearly salary per industry and delivery week.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -449,3 +450,28 @@ def late_headcount_snapshots(employee_counts: DataFrame, late_days: int = 7) ->
                  F.count_distinct(F.when(lag > late_days, F.col("company_id")))
                  .alias("late_companies"),
                  F.max(lag).cast("int").alias("max_lag_days")))
+
+
+def feed_profile(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Profile every column of each delivery on its raw values, before any cleaning.
+
+    Per feed, day and column: ``rows``, ``nulls``, ``numbers``, ``distinct_values`` and the most
+    frequent value with its count; of equally frequent ones the smallest by code point.  Equal
+    values are counted together first, so a value that fills a column costs a row per task.
+    """
+    parts = []
+    for feed, df in feeds.items():
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                    for c in df.columns if c != "delivered_on"])).alias("cell")
+        parts.append(df.select(F.lit(feed).alias("feed"), "delivered_on", cells)
+                     .select("feed", "delivered_on", "cell.*"))
+    key = ["feed", "delivered_on", "column_name"]
+    counts = reduce(DataFrame.unionByName, parts).groupBy(*key, "value").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("value").isNotNull()
+    some = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    return counts.groupBy(*key).agg(
+        F.sum("n").alias("rows"), some(~known).alias("nulls"),
+        some(number_value("value").isNotNull()).alias("numbers"), F.count("value").alias("distinct_values"),
+        F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "value"))).alias("top")).select(
+        *key, "rows", "nulls", "numbers", "distinct_values", F.col("top.value").alias("top_value"),
+        F.coalesce(-F.col("top.n"), F.lit(0)).alias("top_count"))

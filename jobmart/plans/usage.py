@@ -76,6 +76,8 @@ def dim_job_industries(job_industries: DataFrame, industry_lookup: DataFrame,
     lookup = industry_lookup.select(F.col("industry_id").cast("bigint").alias("industry_id"),
                                     "industry_name")
     src = lookup_enrich(job_industries, lookup, "industry_id", ["industry_name"])
+    if target is None:  # the pairs are unique already
+        return conform(src, schemas.UV_DIM_JOB_INDUSTRIES)
     keys = ["job_id", "industry_id"]
     out = merge.replay_scd1(src, keys, ["industry_name"], date_col="ingest_date", target=target)
     return conform(out, schemas.UV_DIM_JOB_INDUSTRIES)
@@ -86,6 +88,8 @@ def dim_job_skills(job_skills: DataFrame, skill_lookup: DataFrame,
     """Job-skill pairs with the skill name (NULL for unknown codes, matched exactly)."""
     lookup = name_per_code(skill_lookup, "skill_abr", "skill_name")
     src = lookup_enrich(job_skills, lookup, "skill_abr", ["skill_name"])
+    if target is None:
+        return conform(src, schemas.UV_DIM_JOB_SKILLS)
     keys = ["job_id", "skill_abr"]
     out = merge.replay_scd1(src, keys, ["skill_name"], date_col="ingest_date", target=target)
     return conform(out, schemas.UV_DIM_JOB_SKILLS)
@@ -148,25 +152,17 @@ def fact_employee_growth_literal(employee_counts: DataFrame, refreshes: DataFram
                 .join(days, "refresh_date", "left_semi"))
     inserted = once.select(ec.columns + ["refresh_date"]).unionByName(
         repeated.select(ec.columns + ["refresh_date"]))
-    # Running maxima per company as of each refresh: per (company, day) maxima,
-    # a window over days (one row per company and delivery day), joined back.
-    daily = ec.groupBy("company_id", "ingest_date").agg(
+    # Snapshots and refreshes of a company form one sequence with a row per day.  Its running
+    # maxima are those as of each refresh, so no snapshot is compared with a range of days.
+    asked = inserted.select("company_id", "refresh_date").distinct()
+    daily = ec.groupBy("company_id", F.col("ingest_date").alias("refresh_date")).agg(
         F.max("employee_count").alias("_e"), F.max("follower_count").alias("_f"))
-    w = Window.partitionBy("company_id").orderBy("ingest_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    running = daily.select(
-        "company_id", F.col("ingest_date").alias("_from"),
-        F.max("_e").over(w).alias("total_employees_as_of_now"),
-        F.max("_f").over(w).alias("total_followers_as_of_now"),
-        F.lead("ingest_date").over(Window.partitionBy("company_id").orderBy("ingest_date"))
-        .alias("_to"))
-    out = inserted.join(
-        running,
-        (inserted["company_id"] == running["company_id"])
-        & (running["_from"] <= inserted["refresh_date"])
-        & (running["_to"].isNull() | (running["_to"] > inserted["refresh_date"])),
-        "left").drop(running["company_id"])
-    return conform(out, schemas.UV_FACT_EMPLOYEE_GROWTH)
+    w = Window.partitionBy("company_id").orderBy("refresh_date")
+    running = daily.unionByName(asked, allowMissingColumns=True).groupBy("company_id", "refresh_date").agg(
+        F.max("_e").alias("_e"), F.max("_f").alias("_f")).select(
+        "company_id", "refresh_date", F.max("_e").over(w).alias("total_employees_as_of_now"),
+        F.max("_f").over(w).alias("total_followers_as_of_now"))
+    return conform(inserted.join(running, ["company_id", "refresh_date"], "left"), schemas.UV_FACT_EMPLOYEE_GROWTH)
 
 
 # ------------------------------------------------------- incremental refreshes

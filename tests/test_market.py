@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -13,7 +14,9 @@ from jobmart.operators import merge
 from jobmart.operators.tables import same_rows
 from jobmart.plans import business as B
 from jobmart.plans import jobs
+from jobmart.plans import layers as LY
 from jobmart.plans import market as M
+from jobmart.plans import reports as R
 
 DAY = dt.timedelta(days=1)
 START = dt.date(2024, 3, 1)
@@ -185,3 +188,70 @@ def test_one_profile_per_stored_posting(spark, folder):
     for r in found:
         own = pay.get(r.job_id)
         assert r.med_salary == (own and own.med_salary) and r.pay_period == (own and own.pay_period)
+
+
+def test_vacancy_durations_equal_a_plain_estimate(spark):
+    rng = random.Random(9)
+    cutoff = START + 20 * DAY
+    time = lambda most: rng.choice([None, "x", *[ms(START + rng.randrange(most) * DAY)] * 4])
+    rows = [(job, rng.choice(["a", "b", None]), START + rng.randrange(3) * DAY, rng.choice(["x", "y"]), time(15), time(30), time(30))
+            for job in range(200) for _ in range(2)]
+    date = lambda text: None if text in (None, "x") else dt.date(1970, 1, 1) + int(float(text) // M.DAY_MS) * DAY
+    best = {}
+    for job, kind, day, level, *times in rows:
+        listed, closed, expiry = map(date, times)
+        if listed:
+            order = (day, kind or "", level, listed, closed or dt.date.min, expiry or dt.date.min)
+            best[job] = max(best.get(job, (order,)), (order, level, listed, closed, expiry))
+    spans = defaultdict(list)
+    for _, level, listed, closed, expiry in best.values():
+        ended = closed is not None and closed <= cutoff
+        days = ((closed if ended else min(expiry or cutoff, cutoff)) - listed).days
+        if days >= 0:
+            spans[level].append((days, ended))
+    want = []
+    for level, found in spans.items():
+        share = 1.0
+        for days in sorted({d for d, ended in found if ended}):
+            at_risk, closed = sum(d >= days for d, _ in found), sum(d == days and e for d, e in found)
+            share *= 1 - closed / at_risk
+            want.append((level, days, at_risk, closed, pytest.approx(share)))
+    found = M.vacancy_duration(spark.createDataFrame(
+        rows, "job_id long, work_type string, ingest_date date, experience_level string, original_listed_time string, "
+              "closed_time string, expiry string"), cutoff)
+    assert sorted(map(tuple, found.collect())) == sorted(want, key=lambda r: r[:2])
+
+
+def test_retired_jobs_move_once_and_whole(spark, folder):
+    wh = jobs.new_warehouse(spark)
+    layer, _ = jobs._layers(spark, folder, wh)
+    tables = ["job_postings", "job_benefits", "job_industries", "job_skills", "job_salaries"]
+    layer.run("2024-03-14", tables=tables)
+    before = {t: wh.read("bv", t) for t in tables}
+    as_of = dt.date(2024, 4, 20)
+    first = in_any_order(LY.retire_jobs(wh, as_of).collect())
+    gone = {r.job_id for r in M.retired_jobs(before["job_postings"], as_of).collect()}
+    assert gone and {r[0] for r in first} == set(tables)
+    for table, kept, archived in first:
+        now, archive = wh.read("bv", table), wh.read("bv", f"{table}_archive")
+        assert same_rows(now.unionByName(archive), before[table]).isEmpty()
+        assert (kept, archived) == (now.count(), archive.count())
+        assert {r.job_id for r in archive.collect()} <= gone and not gone & {r.job_id for r in now.collect()}
+    assert in_any_order(LY.retire_jobs(wh, as_of).collect()) == first
+
+
+def test_feed_profile_equals_counting(spark, folder):
+    feeds = {n: df for n, df in jobs.feeds(spark, folder).items() if n in ("salary_feed", "company_industry_feed", "posting_feed")}
+    want = []
+    for feed, df in feeds.items():
+        cells = defaultdict(Counter)
+        for row in df.collect():
+            for column, value in row.asDict().items():
+                if column != "delivered_on":
+                    cells[row.delivered_on, column][None if value is None else str(value)] += 1
+        for (day, column), counts in cells.items():
+            known = {v: n for v, n in counts.items() if v is not None}
+            numbers = sum(n for v, n in known.items() if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", v, re.ASCII))
+            top = min(known.items(), key=lambda x: (-x[1], x[0]), default=(None, 0))
+            want.append((feed, day, column, counts.total(), counts[None], numbers, len(known), *top))
+    assert in_any_order(R.feed_profile(feeds).collect()) == in_any_order(want)
