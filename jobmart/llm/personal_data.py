@@ -113,24 +113,26 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, min_contexts: int,
     ``found`` is the result of :func:`find_personal`.  A term counts only if it stands beside the
     value in ``min_contexts`` different contexts, so copies of one text prove nothing.
     """
-    values = materialize(found.filter(F.size("spans") > 0).select("text_key", "terms", F.explode("spans").alias("s"))
-                         .select("text_key", "terms", entity(F.col("s")).alias("entity"),
-                                 F.xxhash64("s.before", "s.after").alias("context"),
-                                 nearby_terms(F.col("s")).alias("nearby")))
-    pairs = materialize(values.select("entity", "context", F.explode("nearby").alias("term")).distinct()
+    some = found.filter(F.size("spans") > 0)
+    values = some.select(F.explode("spans").alias("s")).select(
+        entity(F.col("s")).alias("entity"), F.xxhash64("s.before", "s.after").alias("context"),
+        F.explode(nearby_terms(F.col("s"))).alias("term"))
+    pairs = materialize(values.distinct()
                         .groupBy("entity", "term").agg(F.count("*").alias("n")).filter(F.col("n") >= min_contexts)
                         .select("entity", "term"))
     repeated = bounded_broadcast(materialize(pairs.select("entity").distinct()))
-    holding = values.join(repeated, "entity", "left_semi").select("entity", "text_key", "terms")
-    together = holding.select("entity", "text_key", F.explode("terms").alias("term")) \
-        .join(bounded_broadcast(pairs), ["entity", "term"], "left_semi").distinct() \
+    # One row per document and value, and one per document and term: counts need no distinct rows.
+    holding = some.select("terms", F.explode(F.array_distinct(F.transform("spans", entity))).alias("entity")) \
+        .join(repeated, "entity", "left_semi")
+    together = holding.select("entity", F.explode("terms").alias("term")) \
+        .join(bounded_broadcast(pairs), ["entity", "term"], "left_semi") \
         .groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    holders = holding.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    holders = holding.groupBy("entity").agg(F.count("*").alias("n_entity"))
     # Counting before joining keeps a frequent term to one row per task; hashes keep it short.
     asked = materialize(pairs.select("term", F.xxhash64("term").alias("key")).distinct())
-    n_term = places(docs, asked.select("key")).distinct().groupBy("key").agg(F.count("*").alias("n_term")) \
+    n_term = places(docs, asked.select("key")).groupBy("key").agg(F.count("*").alias("n_term")) \
         .join(asked, "key").select("term", "n_term")
-    total = found.select("text_key").distinct().agg(F.count("*").alias("n_docs"))
+    total = found.agg(F.count("*").alias("n_docs"))
     scored = together.join(holders, "entity").join(n_term, "term") \
         .join(F.broadcast(total), F.lit(True)).filter(F.col("n_docs") > F.col("n_entity"))
     prior = F.col("n_entity") / F.col("n_docs")
