@@ -3,7 +3,7 @@
 ``STAGES`` lists the steps in order.  Each takes the documents that the step before kept and
 returns those that it keeps, with the columns of ``documents``; the last one returns packed
 training sequences.  Every step's result is written as Parquet and read again by the next, so
-a failed run can go on from the last finished step.
+a lost executor never costs more than the step that is running.
 """
 
 from __future__ import annotations
