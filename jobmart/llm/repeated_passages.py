@@ -27,7 +27,7 @@ from jobmart.llm.common import materialize, text_or_empty
 from jobmart.operators.lookup import bounded_broadcast
 
 ANCHOR_WORDS = 8
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 250_000
 # Odd multipliers that spread a hash over its 64 bits.
 STEP = np.array([0x9E3779B97F4A7C15], np.uint64)
 MIX = np.uint64(0xD6E8FEB86659FD93)
