@@ -163,6 +163,11 @@ def load_job_benefits(feed: DataFrame, target: DataFrame | None = None,
     return conform(out, schemas.BV_JOB_BENEFITS)
 
 
+def first_benefits(feed: DataFrame) -> DataFrame:
+    """Job-benefit pairs dated by the first delivery holding them; the benefits table moves that date."""
+    return merge.replay_first(clean_benefits(feed), ["job_id", "type"])
+
+
 # ------------------------------------------------------------- job industries
 
 def split_job_industries(feed: DataFrame, lookup: DataFrame,
@@ -217,6 +222,12 @@ def load_job_salaries(feed: DataFrame, target: DataFrame | None = None) -> DataF
     return conform(out, schemas.BV_JOB_SALARIES)
 
 
+def salary_history(feed: DataFrame) -> DataFrame:
+    """Every version of each salary with the days it was valid."""
+    keys = ["salary_id", "job_id"]
+    return merge.replay_versions(clean_salaries(feed), keys, _attrs(schemas.BV_JOB_SALARIES, keys))
+
+
 # ------------------------------------------------------------------ postings
 
 # Posting feed columns the business table does not keep.
@@ -251,6 +262,12 @@ def load_job_postings(feed: DataFrame, target: DataFrame | None = None) -> DataF
     return conform(out, schemas.BV_JOB_POSTINGS)
 
 
+def posting_history(feed: DataFrame) -> DataFrame:
+    """Every version of each posting with the days it was valid."""
+    keys = ["job_id", "work_type"]
+    return merge.replay_versions(clean_postings(feed), keys, _attrs(schemas.BV_JOB_POSTINGS, keys))
+
+
 def stamp_delivery(df: DataFrame, run_date: str) -> DataFrame:
     """Tag the rows of one landed file with its delivery (run) date."""
     return df.withColumn(DELIVERED, F.lit(run_date).cast("date"))

@@ -28,6 +28,7 @@ from jobmart.plans import layers as LY
 from jobmart.plans import lookups as LK
 from jobmart.plans import market as M
 from jobmart.plans import reports as R
+from jobmart.plans import skills as S
 from jobmart.plans import usage as U
 from jobmart.sources import files
 from jobmart.sources import jdbc
@@ -729,6 +730,25 @@ def job_profile(spark, folder):
         _load_job_salaries_rows(spark, folder))
 
 
+def search_index_updates(spark, folder):
+    """Per delivery day, the job profiles that are new or changed, for a job search index."""
+    return M.profile_updates(
+        B.posting_history(feed(spark, folder, "posting_feed")), company_history(spark, folder),
+        _dim_job_industries(spark, folder), _load_job_skills_rows(spark, folder),
+        B.first_benefits(feed(spark, folder, "benefit_feed")), B.salary_history(feed(spark, folder, "salary_feed")))
+
+
+def skill_bundles(spark, folder, min_share: float = 0.001):
+    """Sets of skills that jobs ask for together."""
+    return S.skill_bundles(_load_job_skills_rows(spark, folder), min_share)
+
+
+def skill_pay_premium(spark, folder):
+    """How much each skill raises or lowers a job's yearly pay, its other skills being equal."""
+    return S.skill_pay_premium(_load_job_salaries_rows(spark, folder), _load_job_skills_rows(spark, folder),
+                               feed(spark, folder, "skill_list"))
+
+
 def vacancy_duration(spark, folder):
     """How long vacancies stay open per experience level, those still open included."""
     cutoff = feed(spark, folder, "posting_feed").agg(F.max("delivered_on")).first()[0]

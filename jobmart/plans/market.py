@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart import schemas
-from jobmart.functions.cleanse import NA, number_value
+from jobmart.functions.cleanse import NA, number_value, size_band
 from jobmart.operators import merge
 from jobmart.operators.lookup import bounded_broadcast, lookup_enrich
 from jobmart.plans.business import DELIVERED, clean_salaries
@@ -182,3 +182,49 @@ def job_profiles(postings: DataFrame, companies: DataFrame, job_industries: Data
     lists = [F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("industries", "skills", "benefits")]
     return wide.select("job_id", "work_type", "title", "company_id", "company_name", "formatted_company_size",
                        "locations", "experience_level", "remote_allowed", *lists, *[f"pay.{c}" for c in pay])
+
+
+def profile_updates(postings: DataFrame, companies: DataFrame, job_industries: DataFrame, job_skills: DataFrame,
+                    job_benefits: DataFrame, job_salaries: DataFrame) -> DataFrame:
+    """Job profiles that are new or changed, per delivery day, to keep a search index current.
+
+    ``postings``, ``companies`` and ``job_salaries`` are histories with ``valid_from`` and ``valid_to``;
+    the others hold pairs dated by their first delivery.  Storing each day's rows by ``job_id`` and
+    ``work_type`` leaves exactly that day's :func:`job_profiles`.
+
+    Each job carries the dated values of its parts.  A profile is made only for days on which one of
+    them changed, so the work follows the changes and not the number of days.
+    """
+    def dated(df: DataFrame, key: str, day: str, value: Column, name: str) -> DataFrame:
+        return df.filter(value.isNotNull()).groupBy(key).agg(
+            F.collect_set(F.struct(F.col(day).alias("day"), value.alias("value"))).alias(name))
+
+    pay = ["pay_period", "currency", "min_salary", "med_salary", "max_salary"]
+    # Of the salaries that changed on one day, the one with the greatest id counts.
+    salaries = job_salaries.groupBy("job_id", "valid_from").agg(F.max_by(F.struct(*pay), "salary_id").alias("pay"))
+    company = F.struct(F.col("name").alias("company_name"), size_band("company_size").alias("formatted_company_size"))
+    wide = postings.join(dated(companies, "company_id", "valid_from", company, "company"), "company_id", "left")
+    for part in (dated(job_industries, "job_id", "ingest_date", F.col("industry_name"), "industries"),
+                 dated(job_skills, "job_id", "ingest_date", F.col("skill_abr"), "skills"),
+                 dated(job_benefits, "job_id", "ingest_date", F.col("type"), "benefits"),
+                 dated(salaries, "job_id", "valid_from", F.col("pay"), "salary")):
+        wide = wide.join(part, "job_id", "left")
+    lists, singles = ["industries", "skills", "benefits"], ["company", "salary"]
+    wide = wide.withColumns({c: F.coalesce(c, F.array().cast(wide.schema[c].dataType)) for c in lists + singles})
+    later = F.filter(F.concat(*[F.col(f"{c}.day") for c in lists + singles]), lambda day: (
+        day > F.col("valid_from")) & F.coalesce(day < F.col("valid_to"), F.lit(True)))
+    wide = wide.withColumn("run_date", F.explode(F.array_union(F.array("valid_from"), later)))
+
+    def known(c: str) -> Column:
+        return F.filter(c, lambda part: part["day"] <= F.col("run_date"))
+
+    wide = wide.withColumns(
+        {c: F.array_sort(F.array_distinct(F.transform(known(c), lambda part: part["value"]))) for c in lists}
+        | {c: F.array_max(known(c))["value"] for c in singles})
+    columns = ["title", "company_id", "company.company_name", "company.formatted_company_size", "locations",
+               "experience_level", "remote_allowed", *lists, *[f"salary.{c}" for c in pay]]
+    w = Window.partitionBy("job_id", "work_type").orderBy("run_date")
+    profile = wide.select("run_date", "job_id", "work_type", F.struct(*columns).alias("profile")) \
+        .withColumn("before", F.lag("profile").over(w)).filter(~F.col("profile").eqNullSafe(F.col("before")))
+    change = F.when(F.col("before").isNull(), "new").otherwise("changed")
+    return profile.select("run_date", change.alias("change"), "job_id", "work_type", "profile.*")
