@@ -746,7 +746,7 @@ def skill_bundles(spark, folder, min_share: float = 0.001):
 def skill_pay_premium(spark, folder):
     """How much each skill raises or lowers a job's yearly pay, its other skills being equal."""
     return S.skill_pay_premium(_load_job_salaries_rows(spark, folder), _load_job_skills_rows(spark, folder),
-                               feed(spark, folder, "skill_list"))
+                               feed(spark, folder, "skill_list").select("skills.*"))
 
 
 def vacancy_duration(spark, folder):

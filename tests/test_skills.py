@@ -86,6 +86,16 @@ def test_pay_premiums_equal_least_squares(spark):
         S.skill_pay_premium(table, job_skills, listed, max_skills=2)
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_pay_premiums_of_all_feeds(spark, data_dir, name):
+    folder = f"{data_dir}/{name}"
+    salaries = jobs._load_job_salaries_rows(spark, folder).select("job_id", "pay_period", "med_salary").collect()
+    pairs = jobs._load_job_skills_rows(spark, folder).select("job_id", "skill_abr").collect()
+    codes = [r[0] for r in jobs.feed(spark, folder, "skill_list").select("skills.skill_abr").collect()]
+    found = {r.skill_abr: (r.jobs, r.pay_factor) for r in jobs.skill_pay_premium(spark, folder).collect()}
+    assert len(found) > 30 and found == premiums(salaries, pairs, codes)
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_an_index_kept_by_updates_equals_the_profiles(spark, data_dir, name, monkeypatch):
     """Every day's updates are exactly the profiles that differ from the day before."""
