@@ -1,13 +1,10 @@
-"""Stored layer tables: versioned atomic publishing, catalog registration, views, DDL.
-
-A layer table is an external Parquet table.  Publishing never rewrites files a
-reader may be scanning: the next state is written to a fresh version folder and
-the catalog entry is then pointed at it (one metadata switch), so readers see
-either the old or the new state.  Every publish also appends one small record to
-the warehouse's commit log (one small JSON folder per commit, so concurrent
-writers never share an output folder): the table, its version folder and the
-last delivery it contains.  The log is the durable pointer a new session or a restarted job
-uses to find current versions and to resume where it stopped.
+"""Stored layer tables: external Parquet tables, registration in the catalog, views and DDL.
+
+A full write goes to a new folder of its table, and the catalog entry is then pointed at it, so
+readers see either the old or the new rows.  Added rows go to one more folder beside those
+that the table has.  A folder belongs to the table once Spark has finished writing it, which its
+``_SUCCESS`` file shows; what a failed attempt left behind is never read.  Folder names say up to
+which delivery the table is loaded, so a new session or a restarted job goes on from there.
 """
 
 from __future__ import annotations
@@ -19,26 +16,17 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_LOG = "_commits"
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("layer", T.StringType()), T.StructField("table", T.StringType()),
-    T.StructField("version", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("location", T.StringType()), T.StructField("path", T.StringType()),
-    T.StructField("last_delivery", T.DateType()), T.StructField("seq", T.LongType()),
-])
-
 
 @dataclass(frozen=True)
 class TableState:
-    """A table as committed: its registered folder, the data folders in it, its last delivery."""
+    """A stored table: its registered folder, the data folders in it, its last delivery."""
     location: str
     paths: tuple[str, ...]
     last_delivery: dt.date | None
-    seq: int
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,8 +68,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.databases = {"bv": f"bv{suffix}", "uv": f"uv{suffix}", "ref": f"ref{suffix}"}
-        self._seq = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
-        self._log_rows: list | None = None
+        self._newest = 0
+        self._schemas: dict[str, T.StructType] = {}
         self._databases_ready = False
         self._lock = threading.RLock()
 
@@ -99,56 +87,49 @@ class Warehouse:
 
     # ---------------------------------------------------------- publish
 
-    def _next_seq(self) -> int:
+    def _folder(self, name: str = "load", last_delivery: dt.date | str | None = None) -> str:
+        """A new folder name that sorts after all earlier ones."""
         with self._lock:
-            self._seq += 1
-            return self._seq
-
-    def _version(self) -> str:
-        return f"v{self._next_seq()}-{uuid.uuid4().hex[:8]}"
+            now = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
+            self._newest = max(now, self._newest + 1)
+            return f"{self._newest:020d}_{uuid.uuid4().hex[:8]}_{last_delivery or ''}_{name}"
 
     def publish(self, layer: str, table: str, df: DataFrame,
                 last_delivery: dt.date | str | None = None, replace_schema: bool = False,
-                name: str | None = None) -> str:
-        """Write ``df`` as the table's next full version and switch the table to it.
+                name: str = "load") -> str:
+        """Write ``df`` as the table's whole contents and switch the table to them.
 
-        ``name`` tags the commit (a stream batch, say) so a retry can see it is done.
-        Every attempt writes a new folder and nothing is ever overwritten; a folder
-        whose commit was never logged is not part of the table.
+        ``name`` tags the write (a stream batch, say) so a retry can see it is done.
         """
-        version = name or self._version()
-        location = f"{self.root}/{layer}/{table}/{version}-{uuid.uuid4().hex[:8]}"
-        path = f"{location}/base"
         if not replace_schema:
             df = self._as_stored(layer, table, df)
-        df.write.mode("errorifexists").parquet(path)
+        location = f"{self.root}/{layer}/{table}/{self._folder()}"
+        path = self._write(df, location, name, last_delivery)
         self.register(layer, table, df.schema, location, replace_schema)
-        self._log(layer, table, version, "full", location, path, last_delivery)
         return path
 
     def append(self, layer: str, table: str, df: DataFrame,
-               last_delivery: dt.date | str | None = None, name: str | None = None,
+               last_delivery: dt.date | str | None = None, name: str = "load",
                max_folders: int = 32) -> str:
-        """Add ``df``'s rows to the table as one more folder of its current version.
+        """Add ``df``'s rows to the table as one more folder; only the new rows are written.
 
-        Only the new rows are written.  The folder counts as part of the table once
-        its commit is logged, so a failed append is invisible to the library's
-        readers and is simply redone in a new folder; ``name`` tags the commit.
-        A table of ``max_folders`` folders is written anew as one full version instead.
+        A table of ``max_folders`` folders is written anew as a whole instead.
         """
-        cur = self.state().get((layer, table))
+        cur = self.stored(layer, table)
         if cur is None:
             return self.publish(layer, table, df, last_delivery, name=name)
-        if len(cur.paths) >= max_folders:
-            rows = self.read(layer, table, cur).unionByName(self._as_stored(layer, table, df))
-            return self.publish(layer, table, rows, last_delivery, name=name)
-        version = name or self._version()
-        path = f"{cur.location}/append-{version}-{uuid.uuid4().hex[:8]}"
         df = self._as_stored(layer, table, df)
-        df.write.mode("errorifexists").parquet(path)
+        if len(cur.paths) >= max_folders:
+            return self.publish(layer, table, self.read(layer, table, cur).unionByName(df), last_delivery, name=name)
+        path = self._write(df, cur.location, name, last_delivery)
         # A new session's catalog may not know the table yet.
         self.register(layer, table, df.schema, cur.location)
-        self._log(layer, table, version, "append", cur.location, path, last_delivery)
+        return path
+
+    def _write(self, df: DataFrame, location: str, name: str, last_delivery: dt.date | str | None) -> str:
+        path = f"{location}/{self._folder(name, last_delivery)}"
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self._schemas.setdefault(location, df.schema)
         return path
 
     def _as_stored(self, layer: str, table: str, df: DataFrame) -> DataFrame:
@@ -177,57 +158,50 @@ class Warehouse:
                            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'")
         self.spark.catalog.refreshTable(name)
 
-    def _log(self, layer, table, version, kind, location, path, last_delivery) -> None:
-        day = (dt.date.fromisoformat(str(last_delivery)) if last_delivery is not None else None)
-        row = Row(layer=layer, table=table, version=version, kind=kind, location=location,
-                  path=path, last_delivery=day, seq=self._next_seq())
-        rec = self.spark.createDataFrame([tuple(row)], COMMIT_SCHEMA)
-        rec.coalesce(1).write.mode("errorifexists").json(
-            f"{self.root}/{COMMIT_LOG}/{row['seq']:020d}-{uuid.uuid4().hex[:8]}")
-        with self._lock:
-            if self._log_rows is not None:
-                self._log_rows.append(row)
-
     # ------------------------------------------------------------- read
 
-    def log(self) -> list:
-        """All commit records, oldest first (read once, then kept up to date in memory).
-
-        One small record per table write; a warehouse has a single writer.
-        """
-        with self._lock:
-            return self._read_log()
-
-    def _read_log(self) -> list:
-        if self._log_rows is None:
-            try:
-                rows = (self.spark.read.schema(COMMIT_SCHEMA)
-                        .json(f"{self.root}/{COMMIT_LOG}/*").orderBy("seq").collect())
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                    raise
-                rows = []
-            self._log_rows = list(rows)
-        return list(self._log_rows)
+    def _listed(self, folder: str) -> list[str]:
+        """Names of what lies in ``folder``, sorted; none if there is no such folder."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        store = path.getFileSystem(context._jsc.hadoopConfiguration())
+        return sorted(f.getPath().getName() for f in store.listStatus(path)) if store.exists(path) else []
+
+    def _written(self, location: str) -> list[str]:
+        """The data folders in ``location`` that Spark finished writing, oldest first."""
+        return [name for name in self._listed(location) if "_SUCCESS" in self._listed(f"{location}/{name}")]
+
+    def stored(self, layer: str, table: str) -> TableState | None:
+        """The table's current folders, or None if it was never written."""
+        folder = f"{self.root}/{layer}/{table}"
+        for version in reversed(self._listed(folder)):
+            found = self._written(f"{folder}/{version}")
+            if found:
+                day = found[-1].split("_")[2]
+                return TableState(f"{folder}/{version}", tuple(f"{folder}/{version}/{name}" for name in found),
+                                  dt.date.fromisoformat(day) if day else None)
+        return None
 
     def state(self) -> dict[tuple[str, str], TableState]:
-        """(layer, table) -> committed state, from the commit log."""
-        out: dict[tuple[str, str], TableState] = {}
-        for r in sorted(self.log(), key=lambda r: r["seq"]):
-            key = (r["layer"], r["table"])
-            prev = out.get(key)
-            paths = (r["path"],) if r["kind"] == "full" or prev is None else prev.paths + (r["path"],)
-            out[key] = TableState(r["location"], paths, r["last_delivery"], r["seq"])
-        return out
-
-    def current_paths(self) -> dict[tuple[str, str], tuple[tuple[str, ...], dt.date | None]]:
-        """(layer, table) -> (data folders, last delivery) of every committed table."""
-        return {k: (v.paths, v.last_delivery) for k, v in self.state().items()}
+        """(layer, table) -> its current folders, for every table written so far."""
+        found = {(layer, table): self.stored(layer, table)
+                 for layer in self.databases for table in self._listed(f"{self.root}/{layer}")}
+        return {key: state for key, state in found.items() if state is not None}
+
+    def has_write(self, layer: str, table: str, name: str) -> bool:
+        """Whether a write tagged ``name`` ever reached the table."""
+        folder = f"{self.root}/{layer}/{table}"
+        return any(found.split("_", 3)[3] == name for version in reversed(self._listed(folder))
+                   for found in self._written(f"{folder}/{version}"))
 
     def read(self, layer: str, table: str, state: TableState | None = None) -> DataFrame | None:
-        """Current rows of a table from its committed folders, or None if never published."""
-        st = state or self.state().get((layer, table))
-        return None if st is None else self.spark.read.parquet(*st.paths)
+        """Current rows of a table, or None if it was never written."""
+        st = state or self.stored(layer, table)
+        if st is None:
+            return None
+        if st.location not in self._schemas:
+            self._schemas[st.location] = self.spark.read.parquet(st.paths[0]).schema
+        return self.spark.read.schema(self._schemas[st.location]).parquet(*st.paths)
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
@@ -238,7 +212,7 @@ class Warehouse:
         """(Re)register typed external tables over their current storage, re-runnably.
 
         ``tables`` maps a table name to (layer, schema).  A table already published
-        is registered over its current version; others over an empty folder.  Data
+        is registered over its current folder; others over an empty one.  Data
         survives the drop because the tables are external.
         """
         self.create_databases()
@@ -259,12 +233,12 @@ class Warehouse:
                        f"SELECT * FROM {self.name(source_layer, source_table)}")
 
     def clear(self, layer: str, table: str, schema: T.StructType) -> str:
-        """Delete every row, keeping the schema and registration (publishes an empty version)."""
+        """Delete every row, keeping the schema and registration (publishes an empty table)."""
         return self.publish(layer, table, self.spark.createDataFrame([], schema), None)
 
     def widen(self, layer: str, table: str, columns: dict[str, str]) -> str:
         """Change stored column types to wider ones: rewrite, re-register, refresh metadata."""
-        cur = self.state().get((layer, table))
+        cur = self.stored(layer, table)
         if cur is None:
             raise ValueError(f"{layer}.{table} has never been published")
         df = self.read(layer, table, cur)

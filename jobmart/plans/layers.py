@@ -84,7 +84,7 @@ class BusinessLayer:
     ``industry_lookup`` is the current industry lookup; rejected job-industry rows
     are written as header CSV under ``rejects_path``, one folder per run date.
     Insert-only tables append their new rows as one folder per load; once a table
-    has ``max_folders`` folders its next load writes a full, compacted version.
+    has ``max_folders`` folders its next load writes it anew as a whole.
     """
 
     def __init__(self, warehouse: Warehouse, feeds: Mapping[str, DataFrame],
@@ -306,13 +306,13 @@ class UsageLayer:
 
 
 def snapshot(wh: Warehouse) -> dict[str, DataFrame]:
-    """Current business and usage tables, read from their version folders."""
+    """Current business and usage tables, read from their folders."""
     return {table: wh.read(layer, table, st) for (layer, table), st in wh.state().items()
             if layer in (BV, UV)}
 
 
 def changed_rows(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, rows present in only one of two versions."""
+    """Per table, rows present in only one of two states."""
     spark = next(iter(after.values())).sparkSession
     return row_counts(spark, {t: same_rows(before[t], after[t]) for t in after if t in before}
                       ).withColumnRenamed("row_count", "changed_rows")

@@ -8,14 +8,13 @@ table with the same replay used by the daily batch loads, so a micro-batch may
 hold one delivery or several, in date order.
 
 Exactly-once: the stream's checkpoint records which files were read, and every
-batch writes its result under its own batch id before it is recorded in the
-warehouse's commit log.  A batch re-run after a failure overwrites its own output
-and never reads it as prior state, so no row is lost or stored twice.
+batch's write carries its batch id.  A batch that runs again after a failure is skipped where
+its write was finished and done anew where it was not, so no row is lost or stored twice.
 
 * Insert-only tables (headcount snapshots, job skills, accepted job industries)
   append only their new rows, one folder per batch.
-* Overwriting tables (postings, companies and their dimension) publish a new
-  version of the whole table per batch.
+* Overwriting tables (postings, companies and their dimension) write the
+  whole table anew per batch.
 """
 
 from __future__ import annotations
@@ -56,8 +55,8 @@ def read_feed_stream(spark: SparkSession, landing: str, feed: str,
 class BatchTable:
     """A warehouse table fed by micro-batches, each written once under its batch id.
 
-    Insert-only tables append the batch's new rows as one folder; others publish a
-    new version of the whole table.  A batch whose commit is already in the log
+    Insert-only tables append the batch's new rows as one folder; others write the
+    whole table anew.  A batch that was written already
     (a re-run after a restart) is skipped.
     """
 
@@ -66,6 +65,7 @@ class BatchTable:
         self.wh, self.layer, self.name = wh, layer, name
         self.schema, self.keys, self.append_only = schema, list(keys), append_only
         self.checkpoint = checkpoint
+        self.started = False
 
     @functools.cached_property
     def query(self) -> str:
@@ -76,9 +76,9 @@ class BatchTable:
         return f"{self.name}-{self.query}-b{batch_id}"
 
     def done(self, batch_id: int) -> bool:
-        tag = self.tag(batch_id)
-        return any(r["version"] == tag and (r["layer"], r["table"]) == (self.layer, self.name)
-                   for r in self.wh.log())
+        """Whether an earlier run wrote the batch.  Only the first batch after a start can repeat."""
+        first, self.started = not self.started, True
+        return first and self.wh.has_write(self.layer, self.name, self.tag(batch_id))
 
     def state(self) -> DataFrame | None:
         return self.wh.read(self.layer, self.name)

@@ -1,4 +1,4 @@
-"""Warehouse tables: atomic versions, views, clearing, widening, commit log, layer jobs."""
+"""Warehouse tables: whole writes, added rows, views, clearing, widening, layer jobs."""
 
 import datetime as dt
 import re
@@ -36,6 +36,23 @@ def test_publish_switches_versions_and_view_follows(spark, wh):
     assert again.read("bv", "job_skills").count() == 2
 
 
+def test_unfinished_writes_are_never_read(spark, wh):
+    d = dt.date(2024, 3, 1)
+    assert wh.read("bv", "job_skills") is None and not wh.has_write("bv", "job_skills", "batch-1")
+    wh.publish("bv", "job_skills", skills(spark, [(1, "IT", d)]), d)
+    whole = wh.stored("bv", "job_skills")
+    # Executors that were lost leave part files, but not the file that Spark writes last.
+    unfinished = skills(spark, [(9, "lost", d)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(f"{whole.location}/{wh._folder('batch-1', d)}")
+    unfinished.parquet(f"{wh.root}/bv/job_skills/{wh._folder()}/{wh._folder('batch-1', d)}")
+    again = Warehouse(spark, wh.root, suffix="_unfinished")
+    assert again.stored("bv", "job_skills") == whole and not again.has_write("bv", "job_skills", "batch-1")
+    again.append("bv", "job_skills", skills(spark, [(2, "HR", d)]), "2024-03-02", name="batch-1")
+    assert again.has_write("bv", "job_skills", "batch-1")
+    assert again.stored("bv", "job_skills").last_delivery == dt.date(2024, 3, 2)
+    assert {r.job_id for r in wh.read("bv", "job_skills").collect()} == {1, 2}
+
+
 def test_clear_keeps_schema_and_registration(spark, wh):
     wh.publish("bv", "job_skills", skills(spark, [(1, "IT", dt.date(2024, 3, 1))]))
     wh.clear("bv", "job_skills", schemas.BV_JOB_SKILLS)
@@ -164,10 +181,13 @@ def test_insert_only_tables_append_then_compact(spark, data_dir, wh):
     folder = f"{data_dir}/sf0.001"
     ind = LK.industry_lookup(files.read_table(spark, folder, "industry_list"), "2024-03-14")
     bl = LY.BusinessLayer(wh, jobs.feeds(spark, folder), ind, max_folders=3)
+    states = []
     for day in ("2024-03-02", "2024-03-04", "2024-03-06", "2024-03-14"):
         bl.run(day, tables=["job_skills"])
-    kinds = [r["kind"] for r in wh.log() if r["table"] == "job_skills"]
-    assert kinds == ["full", "append", "append", "full"]
+        states.append(wh.stored("bv", "job_skills"))
+        assert states[-1].last_delivery == dt.date.fromisoformat(day)
+    assert [len(s.paths) for s in states] == [1, 2, 3, 1]
+    assert states[0].location == states[2].location != states[3].location
     want = jobs._load_job_skills_rows(spark, folder)
     assert same_rows(wh.read("bv", "job_skills"), want).count() == 0
 
