@@ -32,6 +32,7 @@ from jobmart.operators.lookup import bounded_broadcast
 SEED = 42
 BLOCKS = (range(0, 21), range(21, 42), range(42, 64))
 HASHES_AT_ONCE = 65_536
+ROWS_PER_TASK = 100_000
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -91,6 +92,14 @@ def spread(df: DataFrame, column: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
 
 
+def stored(df: DataFrame, rows: int) -> DataFrame:
+    """A step over about ``rows`` short rows, stored by as many tasks as they need.
+
+    Joining groups takes many steps, which on few rows cost little but their tasks.
+    """
+    return materialize(df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_TASK)))
+
+
 def meetings(prints: DataFrame, max_bits: int) -> DataFrame:
     """``(part, variant, fingerprint, low, high)`` where two blocks of fingerprints share a variant.
 
@@ -119,47 +128,52 @@ def meetings(prints: DataFrame, max_bits: int) -> DataFrame:
 
 def compared(met: DataFrame, others: list[str], max_bits: int) -> DataFrame:
     """Links ``(a, b)``, a > b, between each fingerprint and those in the columns ``others``."""
-    pairs = met.select("fingerprint", F.explode(F.array(*others)).alias("other"))
-    return pairs.filter((F.col("fingerprint") != F.col("other")) & (
-        F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits)).select(
+    near = F.filter(F.array_distinct(F.array(*others)), lambda other: (F.col("fingerprint") != other) & (
+        F.bit_count(F.col("fingerprint").bitwiseXOR(other)) <= max_bits))
+    return met.select("fingerprint", F.explode(near).alias("other")).select(
         F.greatest("fingerprint", "other").alias("a"), F.least("fingerprint", "other").alias("b")).distinct()
 
 
-def unconnected(near: DataFrame, edges: DataFrame) -> DataFrame:
-    """The meetings of fingerprints that ``edges`` do not connect."""
-    roots = materialize(components(edges))
+def unconnected(near: DataFrame, roots: DataFrame, rows: int) -> DataFrame:
+    """The meetings of fingerprints that have different ``roots``, each with its root."""
     near = near.select("part", "variant", "fingerprint")
-    rooted = materialize(near.join(bounded_broadcast(roots), F.col("fingerprint") == F.col("node"), "left")
-                         .select("part", "variant", "fingerprint", F.coalesce("root", "fingerprint").alias("root")))
-    apart = materialize(rooted.groupBy("part", "variant").agg(
+    rooted = stored(near.join(bounded_broadcast(roots), F.col("fingerprint") == F.col("node"), "left")
+                    .select("part", "variant", "fingerprint", F.coalesce("root", "fingerprint").alias("root")), rows)
+    apart = stored(rooted.groupBy("part", "variant").agg(
         F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-        .select("part", "variant"))
-    return rooted.join(bounded_broadcast(apart), ["part", "variant"], "left_semi")
+        .select("part", "variant"), rows)
+    return stored(rooted.join(bounded_broadcast(apart), ["part", "variant"], "left_semi"), rows)
 
 
 def unsettled(near: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
-    """Links found by comparing, and the meetings in which pairs that matter are left to compare."""
-    edges = materialize(compared(near, ["low", "high"], max_bits))
-    apart = materialize(unconnected(near, edges))
+    """Links ``(a, b)`` from each fingerprint to the smallest one it is connected to by comparing, and
+    the meetings in which pairs that matter are left to compare."""
+    rows = near.count()
+    roots = components(stored(compared(near, ["low", "high"], max_bits), rows))
+    apart = unconnected(near, roots, rows)
+    edges = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
     groups = apart.groupBy("part", "variant", "root").agg(
         F.count("*").alias("n"), F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
     ends = F.struct("root", "low", "high")
     # Up to three fingerprints have all been compared with one another by now.
-    groups = materialize(groups.groupBy("part", "variant").agg(
+    groups = stored(groups.groupBy("part", "variant").agg(
         F.sum("n").alias("n"), F.count("*").alias("groups"), F.count_if(F.col("n") > 2).alias("large"),
-        F.min(ends).alias("first"), F.max(ends).alias("last")).filter("n > 3"))
+        F.min(ends).alias("first"), F.max(ends).alias("last")).filter("n > 3"), rows)
+    if groups.isEmpty():
+        return edges, apart.limit(0)
     more = compared(apart.join(bounded_broadcast(groups), ["part", "variant"]),
                     ["first.low", "first.high", "last.low", "last.high"], max_bits)
-    edges = materialize(edges.unionByName(more).distinct())
+    roots = components(edges.unionByName(stored(more, rows)))
     # Of two groups, one with at most two members has been compared in full.
-    left = materialize(groups.filter("groups > 2 or large > 1").select("part", "variant"))
-    return edges, unconnected(apart.join(bounded_broadcast(left), ["part", "variant"], "left_semi"), edges)
+    left = groups.filter("groups > 2 or large > 1").select("part", "variant")
+    return (roots.select(F.col("node").alias("a"), F.col("root").alias("b")),
+            unconnected(apart.join(bounded_broadcast(left), ["part", "variant"], "left_semi"), roots, rows))
 
 
 def links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``(a, b)``, a > b, that connect all fingerprints within ``max_bits`` of each other.
 
-    ``prints`` has distinct fingerprints.  Those that share a full variant are within
+    A link may stand for a chain of near fingerprints.  ``prints`` has distinct fingerprints.  Those that share a full variant are within
     ``max_bits`` of each other, so each is linked to the smallest one only.  However large the
     table, at most 2,081 fingerprints can share a variant when the distance is 4.  Variants are
     listed in full only where comparing has not settled a meeting.
@@ -169,6 +183,8 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     half = max_bits // 2
     near = materialize(meetings(prints, max_bits))
     edges, left = unsettled(near, max_bits)
+    if left.isEmpty():
+        return edges
     listed = F.lit(None).cast("array<bigint>")
     for part, block in enumerate(BLOCKS):
         kept = F.lit(signed(sum(1 << b for j, other in enumerate(BLOCKS) if j != part
@@ -180,8 +196,9 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
                 lambda v: v.bitwiseOR(F.col("variant")))).otherwise(listed)
     groups = spread(left, "fingerprint").select("fingerprint", F.explode(listed).alias("full")) \
         .groupBy("full").agg(F.collect_set("fingerprint").alias("met")).filter(F.size("met") > 1)
-    return edges.unionByName(groups.select(F.array_min("met").alias("b"), F.explode("met").alias("a"))
-                             .filter("a > b").select("a", "b").distinct())
+    full = groups.select(F.array_min("met").alias("b"), F.explode("met").alias("a")) \
+        .filter("a > b").select("a", "b").distinct()
+    return edges.unionByName(stored(full, left.count()))
 
 
 def components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
@@ -191,20 +208,24 @@ def components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     neighbour, then every smaller neighbour too.  Rounds grow with the logarithm of the longest
     chain, and each round's links are stored, so no single task ever holds a component.
     """
+    def content(df: DataFrame):
+        return df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
     edges = materialize(edges.select("a", "b"))
-    before = None
+    before = content(edges)
+    rows = before[0]
     for _ in range(max_rounds):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # Stored, so that the rows of a node with very many neighbours can be split in the join.
-        low = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
+        low = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), rows)
         large = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"),
                                                            F.col("low").alias("b"))
-        large = materialize(large.filter("a > b").distinct())
-        low = materialize(large.groupBy("a").agg(F.min("b").alias("low")))
+        large = stored(large.filter("a > b").distinct(), rows)
+        low = stored(large.groupBy("a").agg(F.min("b").alias("low")), rows)
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = materialize(small.unionByName(low.withColumnRenamed("low", "b"))
-                            .filter("a > b").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        edges = stored(small.unionByName(low.withColumnRenamed("low", "b"))
+                       .filter("a > b").distinct(), rows)
+        now = content(edges)
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = now

@@ -67,6 +67,14 @@ def test_large_groups_of_near_copies_need_few_variants(spark):
     assert simhash.components(simhash.links(df, 4)).select("root").distinct().count() == 1
 
 
+def test_groups_that_are_joined_already_take_one_round(spark, monkeypatch):
+    tables, write = [], simhash.materialize
+    monkeypatch.setattr(simhash, "materialize", lambda df: tables.append(write(df)) or tables[-1])
+    edges = spark.createDataFrame([(n, n % 5) for n in range(5, 60)], "a long, b long")
+    assert {(r.node, r.root) for r in simhash.components(edges).collect()} == {(n, n % 5) for n in range(5, 60)}
+    assert len(tables) <= 5
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark)
     groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
