@@ -31,6 +31,24 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(ODD, key=str)
 
 
+@pytest.mark.parametrize("share", [40, 700, 5000])
+def test_a_large_file_with_quoted_newlines_is_read_by_many_tasks(spark, share):
+    """Made-up text whose records cross the tasks' shares, one of them longer than several shares."""
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "companies.csv")
+    rows = [(str(n), *row[1:]) for n in range(60) for row in ODD] + [("99", "x", 'long "text"\n\n,\r\n' * 300, "", None)]
+    files.write_csv(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in COLS)).coalesce(1), path)
+    whole = files.read_csv_text(spark, path, COLS)
+    assert whole.rdd.getNumPartitions() == 1
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", share)
+    try:
+        split = files.read_csv_text(spark, path, COLS)
+        assert split.rdd.getNumPartitions() > 2
+        assert sorted(map(tuple, split.collect()), key=str) == sorted(rows, key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 def test_missing_header_column_fails(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "x.csv")
     files.write_csv(spark.createDataFrame([("1",)], "company_id string"), path)
