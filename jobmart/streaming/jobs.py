@@ -34,7 +34,7 @@ from jobmart.plans import usage as U
 from jobmart.functions.cleanse import utc_date
 from jobmart.plans.reports import zone_of
 from jobmart.sources.files import CSV_READ, text_schema
-from jobmart.sources.landing import delivery_day, landing_glob
+from jobmart.sources.landing import delivery_day, landing_glob, read_landed_files
 
 def read_feed_stream(spark: SparkSession, landing: str, feed: str,
                      files_per_batch: int | None = None) -> DataFrame:
@@ -52,6 +52,25 @@ def read_feed_stream(spark: SparkSession, landing: str, feed: str,
     return df.select(*cols, delivery_day().alias("delivered_on"))
 
 
+def read_file_stream(spark: SparkSession, landing: str, feed: str,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Stream the names of a feed's landed files.
+
+    A stream of multi-line CSV would read each file in one task.  So the batches name the files that
+    landed, and :func:`landed_rows` reads them in as many tasks as they need.
+    """
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length long, content binary")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(landing_glob(landing, feed)).select("path")
+
+
+def landed_rows(batch: DataFrame, feed: str) -> DataFrame:
+    """The rows of the files that a batch names, as text plus ``delivered_on``."""
+    return read_landed_files(batch.sparkSession, [r["path"] for r in batch.collect()], feed)
+
+
 class BatchTable:
     """A warehouse table fed by micro-batches, each written once under its batch id.
 
@@ -177,9 +196,10 @@ def stream_job_postings_upsert(spark, wh, landing, checkpoint, files_per_batch=N
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if not tbl.done(batch_id):
-            tbl.write(batch_id, B.load_job_postings(batch, tbl.state()), _last_day(batch))
+            rows = landed_rows(batch, "posting_feed")
+            tbl.write(batch_id, B.load_job_postings(rows, tbl.state()), _last_day(rows))
 
-    run_stream(read_feed_stream(spark, landing, "posting_feed", files_per_batch), on_batch,
+    run_stream(read_file_stream(spark, landing, "posting_feed", files_per_batch), on_batch,
                checkpoint)
     return tbl.read()
 
@@ -192,13 +212,14 @@ def stream_company_dimension(spark, wh, landing, checkpoint, files_per_batch=Non
                     checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        day = _last_day(batch)
+        rows = landed_rows(batch, "company_feed")
+        day = _last_day(rows)
         if not bv.done(batch_id):
-            bv.write(batch_id, B.load_companies(batch, bv.state()), day)
+            bv.write(batch_id, B.load_companies(rows, bv.state()), day)
         if not uv.done(batch_id):
             uv.write(batch_id, U.dim_companies(bv.read(), uv.state()), day)
 
-    run_stream(read_feed_stream(spark, landing, "company_feed", files_per_batch), on_batch,
+    run_stream(read_file_stream(spark, landing, "company_feed", files_per_batch), on_batch,
                checkpoint)
     return uv.read()
 

@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from jobmart import schemas
 from jobmart.operators.tables import Warehouse
 from jobmart.plans import business as B
 from jobmart.sources import files
@@ -74,3 +75,25 @@ def test_a_delivery_split_over_files_is_merged_as_one(spark):
     out = streams.stream_employee_counts(spark, Warehouse(spark, f"{root}/wh", suffix="_s4"),
                                          f"{root}/landing", f"{root}/checkpoint")
     assert [(r.company_id, r.employee_count) for r in out.collect()] == [(1, 30)]
+
+
+def test_a_large_landed_file_is_read_by_many_tasks(spark):
+    """Made-up companies whose descriptions span lines."""
+    landing = tempfile.mkdtemp(prefix="stream-")
+    cols = schemas.FEED_COLUMNS["company_feed"]
+    rows = [(str(n), "x", f"first, {n}\nsecond", *[None] * (len(cols) - 3)) for n in range(200)]
+    path = f"{landing}/z/2024-03-01/companies.csv"
+    files.write_csv(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols)).coalesce(1), path)
+    seen, usual = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def on_batch(batch, _):
+        found = streams.landed_rows(batch, "company_feed")
+        seen.append((found.rdd.getNumPartitions(), sorted(r.description for r in found.collect())))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        streams.run_stream(streams.read_file_stream(spark, landing, "company_feed"), on_batch, f"{landing}/checkpoint")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert len(seen) == 1 and seen[0][0] > 2
+    assert seen[0][1] == sorted(r[2] for r in rows)
