@@ -3,9 +3,13 @@
 import datetime as dt
 import json
 import os
+import subprocess
+import sys
 import tempfile
 
+import pyspark
 import pytest
+from pyspark import cloudpickle
 
 from jobmart import schemas
 from jobmart.plans import lookups
@@ -49,6 +53,19 @@ def test_a_large_file_with_quoted_newlines_is_read_by_many_tasks(spark, share):
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
 
 
+def test_lines_are_joined_to_records_where_this_package_is_not_installed():
+    """A Python process outside the project stands for an executor; the lines are made up."""
+    work = tempfile.mkdtemp(prefix="bare-")
+    with open(f"{work}/join", "wb") as fh:
+        fh.write(cloudpickle.dumps(files.whole_records({("f", 0): False}, parts=False)))
+    script = ("import pyarrow as pa; from pyspark import cloudpickle; join = cloudpickle.load(open('join', 'rb'))\n"
+              "lines = pa.RecordBatch.from_pydict({'value': ['a', '1', '\"x', 'y\"', '2'], 'file': ['f'] * 5, 'block': [0] * 5})\n"
+              "print([r for b in join(iter([lines])) for r in b['record'].to_pylist()])")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"} | {"PYTHONPATH": os.path.dirname(os.path.dirname(pyspark.__file__))}
+    done = subprocess.run([sys.executable, "-c", script], cwd=work, env=env, capture_output=True, text=True)
+    assert done.stdout.strip() == str(["a", "1", '"x\ny"', "2"]), done.stderr
+
+
 def test_missing_header_column_fails(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "x.csv")
     files.write_csv(spark.createDataFrame([("1",)], "company_id string"), path)
